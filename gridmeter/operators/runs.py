@@ -61,13 +61,16 @@ def _with_buckets(rows: DataFrame, rows_per_bucket: int) -> DataFrame:
     return tagged.withColumn("_slice", slice_).drop("_k")
 
 
-def _labelled(
+def label_runs(
     readings: DataFrame,
     watts: float,
     max_gap=None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """Clean rows with over_thresh, run_grp and (with max_gap) the gap-aware _run_key."""
+    """Clean rows with over_thresh and run_grp; with max_gap also the gap-aware _run_key.
+
+    ``rows_per_bucket`` bounds the readings one window task numbers.
+    """
     clean = clean_readings(readings).select(
         "device_id",
         "timestamp",
@@ -140,11 +143,11 @@ def _labelled(
 
 def run_groups(readings: DataFrame, watts: float = schemas.THRESHOLD_WATTS) -> DataFrame:
     """Each clean reading with its high-load flag and run group."""
-    return _labelled(readings, watts)
+    return label_runs(readings, watts)
 
 
 def _runs(readings, watts, min_readings, max_gap, rows_per_bucket=ROWS_PER_BUCKET) -> DataFrame:
-    labelled = _labelled(readings, watts, max_gap, rows_per_bucket)
+    labelled = label_runs(readings, watts, max_gap, rows_per_bucket)
     key = "run_grp" if max_gap is None else "_run_key"
     agg = (
         labelled.where(F.col("over_thresh") == 1)

@@ -265,3 +265,19 @@ def approx_device_wattage_p95(spark, data_dir):
 
 def approx_active_devices_per_day(spark, data_dir):
     return approx.approx_active_devices_per_day(_r(spark, data_dir))
+
+
+# Learned models
+
+
+def anomaly_classifier(spark, data_dir):
+    from gridmeter.operators import learn
+    from gridmeter.session import run_location
+
+    return learn.anomaly_classifier(_r(spark, data_dir), run_location(spark, "anomaly_classifier") + "/model")
+
+
+def load_shape_clusters(spark, data_dir):
+    from gridmeter.operators import learn
+
+    return learn.load_shape_clusters(_r(spark, data_dir))
