@@ -18,7 +18,9 @@ from gridmeter.operators.enrich import enrich
 from gridmeter.operators.summary import table_counts
 from gridmeter.session import run_location
 from gridmeter.sources import lines as landed
+from gridmeter.functions.sqltext import DOW, HOUR, ISO_WEEK, KWH, MONTH
 from gridmeter.sources import sinks, tables
+from gridmeter.sources.lines import VALID_LINES_SQL, VALIDATED_LINES_SQL
 
 
 class LoadRejected(RuntimeError):
@@ -304,3 +306,52 @@ def late_reading_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_file_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.resent_file_report(tables.reading_lines(spark, data_dir))
+
+
+# The same results stated in plain SQL (DuckDB dialect) over the meter tables,
+# used by the test suite as an independent check.
+
+_ENRICHED = f"""
+SELECT timestamp, device_id, voltage, current, wattage, is_anomaly,
+       {HOUR} AS hour_of_day, {DOW} AS day_of_week, {ISO_WEEK} AS iso_week, CAST({KWH} AS DOUBLE) AS kwh
+FROM meter_readings
+"""
+
+READINGS_FULL_REFRESH_SQL = _ENRICHED
+
+READINGS_MONTH_PARTITIONED_WRITE_SQL = f"""
+SELECT *, CAST(date_trunc('month', timestamp) AS DATE) AS month FROM ({_ENRICHED})
+"""
+
+READINGS_CSV_EXPORT_SQL = """
+SELECT date_trunc('second', timestamp) AS timestamp, device_id, voltage, current, wattage, is_anomaly
+FROM meter_readings
+"""
+
+STACKED_READINGS_SQL = """
+SELECT timestamp, device_id, voltage, current, wattage, is_anomaly FROM meter_readings
+UNION ALL
+SELECT timestamp, device_id, voltage, current, wattage, is_anomaly FROM meter_readings
+"""
+
+READINGS_LOAD_WITH_QUARANTINE_SQL = f"""
+SELECT CASE WHEN reason IS NULL THEN 'readings' ELSE 'quarantine' END AS target, reason,
+       COUNT(*) AS line_count
+FROM ({VALIDATED_LINES_SQL}) GROUP BY 1, 2
+"""
+
+READINGS_INCREMENTAL_LOAD_SQL = f"""
+SELECT file_name, MAX(landed_at) AS landed_at,
+       COUNT(*) FILTER (WHERE reason IS NULL) AS valid_lines,
+       COUNT(*) FILTER (WHERE reason IS NOT NULL) AS invalid_lines
+FROM ({VALIDATED_LINES_SQL}) GROUP BY 1
+"""
+
+READINGS_KEY_MERGE_SQL = f"""
+SELECT device_id, timestamp, voltage, current, wattage, is_anomaly, file_name, line_no, landed_at
+FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY device_id, timestamp
+                               ORDER BY landed_at DESC, file_name DESC, line_no DESC) AS rn
+  FROM ({VALID_LINES_SQL})
+) WHERE rn = 1
+"""

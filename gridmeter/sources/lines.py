@@ -213,3 +213,81 @@ def resent_file_report(lines: DataFrame) -> DataFrame:
         .where(F.col("_matched") == F.col("line_count"))
         .select("file_name", "original_file", "landed_at", "original_landed_at", "line_count")
     )
+
+
+# The same parsing stated in plain SQL (DuckDB dialect, RE2 regular
+# expressions) over reading_lines, used by the test suite as an independent check.
+_WS = r"[\s\pZ\x{0B}\x{1C}-\x{1F}\x{85}]"
+
+
+def _trim_sql(col: str) -> str:
+    return f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _ts_sql(col: str) -> str:
+    t = _trim_sql(col)
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
+        f"(\\.[0-9]{{1,6}})?') THEN TRY_CAST(replace({t}, 'T', ' ') AS TIMESTAMP) END)"
+    )
+
+
+def _num_sql(col: str) -> str:
+    t = _trim_sql(col)
+    return f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST({t} AS DOUBLE) END)"
+
+
+def _dev_sql(col: str) -> str:
+    return f"NULLIF({_trim_sql(col)}, '')"
+
+
+def _flag_sql(col: str) -> str:
+    t = _trim_sql(col)
+    return f"(CASE WHEN {t} = '0' THEN 0 WHEN {t} = '1' THEN 1 END)"
+
+
+PARSED_LINES_SQL = f"""
+SELECT file_name, line_no, landed_at,
+       {_ts_sql("timestamp")} AS timestamp, {_dev_sql("device_id")} AS device_id,
+       {_num_sql("voltage")} AS voltage, {_num_sql("current")} AS current,
+       {_num_sql("wattage")} AS wattage, CAST({_flag_sql("is_anomaly")} AS INTEGER) AS is_anomaly
+FROM reading_lines
+"""
+
+PARSE_READING_LINES_SQL = f"""
+SELECT file_name, line_no, timestamp, device_id, voltage, current, wattage, is_anomaly
+FROM ({PARSED_LINES_SQL})
+"""
+
+VALIDATED_LINES_SQL = f"""
+SELECT *, CASE WHEN timestamp IS NULL THEN 'bad_timestamp' WHEN device_id IS NULL THEN 'bad_device_id'
+               WHEN voltage IS NULL THEN 'bad_voltage' WHEN current IS NULL THEN 'bad_current'
+               WHEN wattage IS NULL THEN 'bad_wattage' WHEN is_anomaly IS NULL THEN 'bad_flag' END AS reason
+FROM ({PARSED_LINES_SQL})
+"""
+
+VALID_LINES_SQL = f"SELECT * FROM ({VALIDATED_LINES_SQL}) WHERE reason IS NULL"
+
+LATE_READING_REPORT_SQL = f"""
+SELECT file_name, MAX(landed_at) AS landed_at, COUNT(*) AS lines, COUNT(timestamp) AS timed_lines,
+       COUNT(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(timestamp) > 172800000000) AS late_lines,
+       MAX(epoch_us(landed_at) - epoch_us(timestamp)) / 3600000000.0 AS max_delay_hours
+FROM ({PARSED_LINES_SQL}) GROUP BY 1
+"""
+
+RESENT_FILE_REPORT_SQL = """
+WITH f AS (
+  SELECT file_name, MAX(landed_at) AS landed_at, COUNT(*) AS line_count,
+         list_sort(list(struct_pack(a := line_no, b := timestamp, c := device_id, d := voltage,
+                                    e := current, g := wattage, h := is_anomaly))) AS content
+  FROM reading_lines GROUP BY 1
+), ranked AS (
+  SELECT *, FIRST_VALUE(file_name) OVER w AS original_file,
+         FIRST_VALUE(landed_at) OVER w AS original_landed_at
+  FROM f
+  WINDOW w AS (PARTITION BY content ORDER BY landed_at, file_name
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+)
+SELECT file_name, original_file, landed_at, original_landed_at, line_count
+FROM ranked WHERE file_name <> original_file
+"""

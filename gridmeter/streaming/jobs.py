@@ -20,7 +20,9 @@ from gridmeter.functions.energy import kwh_exact
 from gridmeter.functions.numeric import exact, mean_double, pct
 from gridmeter.operators import runs as run_ops
 from gridmeter.sources import lines as landed
+from gridmeter.functions.sqltext import KWH, W, sql_mean, sql_pct
 from gridmeter.sources import sinks
+from gridmeter.sources.lines import VALID_LINES_SQL
 
 WATERMARK_DELAY = "48 hours 1 millisecond"
 
@@ -327,3 +329,73 @@ def _alert_schema():
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return sinks.read_latest(spark, f"{out_dir.rstrip('/')}/alerts", _alert_schema())
+
+
+# Final results of the streams stated in plain SQL (DuckDB dialect) over
+# reading_lines, used by the test suite as an independent check.
+
+STREAM_INGEST_SQL = f"""
+SELECT file_name, line_no, timestamp, device_id, voltage, current, wattage, is_anomaly,
+       CAST(hour(timestamp) AS INTEGER) AS hour_of_day, CAST(isodow(timestamp) - 1 AS INTEGER) AS day_of_week,
+       CAST(week(timestamp) AS INTEGER) AS iso_week, CAST({KWH} AS DOUBLE) AS kwh
+FROM ({VALID_LINES_SQL})
+"""
+
+HOURLY_LOAD_SQL = f"""
+SELECT device_id, date_trunc('hour', timestamp) AS window_start,
+       date_trunc('hour', timestamp) + INTERVAL 1 HOUR AS window_end,
+       COUNT(*) AS line_count, COUNT(*) FILTER (WHERE is_anomaly = 0) AS clean_lines,
+       {sql_mean(f"SUM(CASE WHEN is_anomaly = 0 THEN {W} END)", "COUNT(CASE WHEN is_anomaly = 0 THEN wattage END)")} AS avg_wattage,
+       COUNT(*) FILTER (WHERE is_anomaly = 1) AS anomaly_count
+FROM ({VALID_LINES_SQL}) GROUP BY 1, 2, 3
+"""
+
+ANOMALY_BY_WEEK_STREAM_SQL = f"""
+SELECT CAST(isoyear(timestamp) AS INTEGER) AS iso_year, CAST(week(timestamp) AS INTEGER) AS iso_week,
+       COUNT(*) AS total_lines, COUNT(*) FILTER (WHERE is_anomaly = 1) AS anomaly_count,
+       {sql_pct("COUNT(*) FILTER (WHERE is_anomaly = 1)", "COUNT(*)")} AS anomaly_pct
+FROM ({VALID_LINES_SQL}) GROUP BY 1, 2
+"""
+
+DEVICE_TOTALS_SQL = f"""
+SELECT device_id, COUNT(*) AS valid_lines, COUNT(*) FILTER (WHERE is_anomaly = 0) AS clean_lines,
+       CAST(SUM(CASE WHEN is_anomaly = 0 THEN {KWH} END) AS DOUBLE) AS clean_kwh,
+       MIN(timestamp) AS first_ts, MAX(timestamp) AS last_ts, MAX(landed_at) AS last_landed_at
+FROM ({VALID_LINES_SQL}) GROUP BY 1
+"""
+
+DAILY_ENERGY_WATERMARK_SQL = f"""
+WITH v AS ({VALID_LINES_SQL}),
+files AS (
+  SELECT file_name, MAX(landed_at) AS landed_at FROM reading_lines GROUP BY 1
+),
+file_max AS (
+  SELECT f.file_name, f.landed_at, MAX(v.timestamp) AS max_ts
+  FROM files f LEFT JOIN v USING (file_name) GROUP BY 1, 2
+),
+marks AS (
+  SELECT file_name,
+         MAX(max_ts) OVER (ORDER BY landed_at, file_name
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 48 HOUR AS watermark
+  FROM file_max
+)
+SELECT v.device_id, CAST(v.timestamp AS DATE) AS date, COUNT(*) AS line_count,
+       CAST(SUM({KWH.replace("wattage", "v.wattage")}) AS DOUBLE) AS daily_kwh
+FROM v JOIN marks m USING (file_name)
+WHERE v.is_anomaly = 0 AND (m.watermark IS NULL OR v.timestamp >= m.watermark)
+GROUP BY 1, 2
+"""
+
+HIGH_LOAD_ALERTS_SQL = f"""
+WITH f AS (
+  SELECT device_id, timestamp, wattage, CASE WHEN wattage > 800 THEN 1 ELSE 0 END AS over_thresh
+  FROM ({VALID_LINES_SQL}) WHERE is_anomaly = 0
+), g AS (
+  SELECT *, SUM(1 - over_thresh) OVER (PARTITION BY device_id ORDER BY timestamp
+            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp
+  FROM f
+)
+SELECT device_id, MIN(timestamp) AS window_start, MAX(timestamp) AS window_end,
+       COUNT(*) AS line_count, MAX(wattage) AS max_wattage
+FROM g WHERE over_thresh = 1 GROUP BY device_id, grp HAVING COUNT(*) >= 3
+"""

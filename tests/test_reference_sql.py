@@ -1,0 +1,84 @@
+"""Each report against its plain-SQL statement, on the sf0.01 and odd tables."""
+
+import pytest
+
+from gridmeter.operators import anomalies, billing, devices, enrich, profiles, quality, runs, summary
+from gridmeter.plans import reports
+from gridmeter.sources import lines
+from gridmeter.plans import loads
+from tests.compare import mismatches
+
+CASES = [
+    (reports.enriched_readings, enrich.ENRICH_READINGS_SQL),
+    (reports.derived_current, enrich.DERIVE_CURRENT_SQL),
+    (reports.clean, enrich.CLEAN_READINGS_SQL),
+    (reports.with_devices, devices.READINGS_WITH_DEVICES_SQL),
+    (reports.peak_by_hour, profiles.PEAK_BY_HOUR_SQL),
+    (reports.load_curve, profiles.LOAD_CURVE_SQL),
+    (reports.device_load_profile, profiles.DEVICE_LOAD_PROFILE_SQL),
+    (reports.device_peak_hour, profiles.DEVICE_PEAK_HOUR_SQL),
+    (reports.weekend_uplift_by_device, profiles.WEEKEND_UPLIFT_BY_DEVICE_SQL),
+    (reports.daily_energy, profiles.DAILY_ENERGY_SQL),
+    (reports.cumulative_energy, profiles.CUMULATIVE_ENERGY_SQL),
+    (reports.weekly_energy_by_device, profiles.WEEKLY_ENERGY_BY_DEVICE_SQL),
+    (reports.monthly_energy_by_device, profiles.MONTHLY_ENERGY_BY_DEVICE_SQL),
+    (reports.hourly_device_energy, profiles.HOURLY_DEVICE_ENERGY_SQL),
+    (reports.top_consumers, profiles.TOP_CONSUMERS_SQL),
+    (reports.peak_by_hour_by_property_type, profiles.PEAK_BY_HOUR_BY_PROPERTY_TYPE_SQL),
+    (reports.load_curve_by_property_type, profiles.LOAD_CURVE_BY_PROPERTY_TYPE_SQL),
+    (reports.anomaly_by_week, anomalies.ANOMALY_BY_WEEK_SQL),
+    (reports.anomaly_by_iso_year_week, anomalies.ANOMALY_BY_ISO_YEAR_WEEK_SQL),
+    (reports.device_week_anomalies, anomalies.DEVICE_WEEK_ANOMALIES_SQL),
+    (reports.anomaly_rate_by_device, anomalies.ANOMALY_RATE_BY_DEVICE_SQL),
+    (reports.anomaly_rate_by_property_type, anomalies.ANOMALY_RATE_BY_PROPERTY_TYPE_SQL),
+    (reports.tariff_hour_map, billing.TARIFF_HOUR_MAP_SQL),
+    (reports.priced_readings, billing.PRICED_READINGS_SQL),
+    (reports.cost_by_device, billing.COST_BY_DEVICE_SQL),
+    (reports.device_comparison, billing.DEVICE_COMPARISON_SQL),
+    (reports.cost_by_property_type, billing.COST_BY_PROPERTY_TYPE_SQL),
+    (reports.energy_by_tariff_band, billing.ENERGY_BY_TARIFF_BAND_SQL),
+    (reports.daily_cost_by_device, billing.DAILY_COST_BY_DEVICE_SQL),
+    (reports.cumulative_cost, billing.CUMULATIVE_COST_SQL),
+    (reports.monthly_cost_by_device, billing.MONTHLY_COST_BY_DEVICE_SQL),
+    (reports.run_groups, runs.RUN_GROUPS_SQL),
+    (reports.sustained_runs, runs.SUSTAINED_RUNS_SQL),
+    (reports.sustained_runs_with_gap, runs.SUSTAINED_RUNS_WITH_GAP_SQL),
+    (reports.high_consumption, runs.HIGH_CONSUMPTION_SQL),
+    (reports.run_summary_by_device, runs.RUN_SUMMARY_BY_DEVICE_SQL),
+    (reports.sustained_runs_by_week, runs.SUSTAINED_RUNS_BY_WEEK_SQL),
+    (reports.reading_constraint_check, quality.READING_CONSTRAINT_CHECK_SQL),
+    (reports.device_register_check, quality.DEVICE_REGISTER_CHECK_SQL),
+    (reports.duplicate_reading_keys, quality.DUPLICATE_READING_KEYS_SQL),
+    (reports.distinct_readings, quality.DISTINCT_READINGS_SQL),
+    (reports.orphan_device_readings, quality.ORPHAN_DEVICE_READINGS_SQL),
+    (reports.devices_without_readings, quality.DEVICES_WITHOUT_READINGS_SQL),
+    (reports.voltage_quality_by_device, quality.VOLTAGE_QUALITY_BY_DEVICE_SQL),
+    (reports.current_consistency_check, quality.CURRENT_CONSISTENCY_CHECK_SQL),
+    (reports.reading_gaps, quality.READING_GAPS_SQL),
+    (reports.daily_completeness, quality.DAILY_COMPLETENESS_SQL),
+    (reports.table_counts, summary.TABLE_COUNTS_SQL),
+    (reports.dataset_summary, summary.DATASET_SUMMARY_SQL),
+    (reports.sorted_readings, summary.SORTED_READINGS_SQL),
+    (loads.parse_reading_lines_job, lines.PARSE_READING_LINES_SQL),
+    (loads.late_reading_report_job, lines.LATE_READING_REPORT_SQL),
+    (loads.resent_file_report_job, lines.RESENT_FILE_REPORT_SQL),
+    (loads.readings_full_refresh_job, loads.READINGS_FULL_REFRESH_SQL),
+    (loads.readings_month_partitioned_write_job, loads.READINGS_MONTH_PARTITIONED_WRITE_SQL),
+    (loads.readings_csv_export_job, loads.READINGS_CSV_EXPORT_SQL),
+    (loads.readings_load_with_quarantine_job, loads.READINGS_LOAD_WITH_QUARANTINE_SQL),
+    (loads.readings_incremental_load_job, loads.READINGS_INCREMENTAL_LOAD_SQL),
+    (loads.readings_key_merge_job, loads.READINGS_KEY_MERGE_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, data_root, folder, job, sql):
+    data_dir = f"{data_root}/{folder}"
+    assert mismatches(job(spark, data_dir), data_dir, sql) == []
+
+
+def test_sorted_readings_order(spark, sf001):
+    got = reports.sorted_readings(spark, sf001).select("timestamp", "device_id").collect()
+    keys = [(r[0], r[1].encode()) for r in got]
+    assert keys == sorted(keys)
