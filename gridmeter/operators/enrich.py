@@ -48,10 +48,9 @@ def rounded_quotient(num, den, digits: int):
     """round(num / den, digits) half away from zero on exact decimals; null if den is 0."""
     n = exact(num).cast(WIDE)
     d = exact(den).cast(WIDE)
-    scaled = F.abs(n) * F.lit(10**digits)
-    magnitude = exact_div(scaled * F.lit(2) + F.abs(d), F.abs(d) * F.lit(2))
+    magnitude = exact_div(F.abs(n) * F.lit(2 * 10**digits) + F.abs(d), F.abs(d) * F.lit(2))
     negative = (n < 0) != (d < 0)
-    signed = F.when(negative & (magnitude != 0), -magnitude).otherwise(magnitude)
+    signed = F.when(negative, -magnitude).otherwise(magnitude)
     return F.when(d != 0, signed.cast("double") / F.lit(float(10**digits)))
 
 
@@ -63,11 +62,17 @@ def expected_current(wattage="wattage", voltage="voltage"):
 def derive_current(readings: DataFrame) -> DataFrame:
     """Replace ``current`` with wattage / voltage rounded to 4 decimals.
 
-    Null when wattage or voltage is null or voltage is 0.
+    Null when wattage or voltage is null or voltage is 0.  The exact
+    decimals are formed once per row in an inner projection.
     """
-    return readings.select(
+    inner = readings.select(
+        *schemas.READING_COLUMNS,
+        exact("wattage").cast(WIDE).alias("_w"),
+        exact("voltage").cast(WIDE).alias("_v"),
+    )
+    return inner.select(
         *[
-            expected_current().alias("current") if c == "current" else F.col(c)
+            rounded_quotient(F.col("_w"), F.col("_v"), 4).alias("current") if c == "current" else F.col(c)
             for c in schemas.READING_COLUMNS
         ]
     )

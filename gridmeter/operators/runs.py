@@ -45,16 +45,26 @@ def _gap_micros(max_gap) -> int:
 
 
 def _with_buckets(rows: DataFrame, rows_per_bucket: int) -> DataFrame:
-    """Add ``_day`` and ``_slice``: the time bucket of each row."""
+    """Add ``_day`` and ``_slice``: the time bucket of each row.
+
+    Meter-days above ``rows_per_bucket`` readings are found with one small
+    aggregation.  When there are few of them (the usual case: none) their
+    list is brought to the driver and broadcast; otherwise it is joined by
+    a shuffle.
+    """
+    spark = rows.sparkSession
     rows = rows.withColumn("_day", cal.calendar_date("timestamp"))
     per_day = rows.groupBy("device_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
     split = per_day.where(F.col("_n") > rows_per_bucket).select(
         "device_id", "_day", F.ceil(F.col("_n") / F.lit(rows_per_bucket)).cast("long").alias("_k")
     )
-    if split.count() <= MAX_BROADCAST_SPLIT_DAYS:
-        split = F.broadcast(split)
-    tagged = rows.join(split, ["device_id", "_day"], "left")
+    found = split.limit(MAX_BROADCAST_SPLIT_DAYS + 1).collect()
     micros_of_day = cal.epoch_micros("timestamp") - cal.epoch_micros(F.col("_day").cast("timestamp_ntz"))
+    if not found:
+        return rows.withColumn("_slice", F.lit(0).cast("long"))
+    if len(found) <= MAX_BROADCAST_SPLIT_DAYS:
+        split = F.broadcast(spark.createDataFrame(found, split.schema))
+    tagged = rows.join(split, ["device_id", "_day"], "left")
     slice_ = F.coalesce(
         F.floor(micros_of_day * F.col("_k") / F.lit(DAY_MICROS)).cast("long"), F.lit(0).cast("long")
     )
@@ -86,7 +96,9 @@ def label_runs(
 
     if max_gap is None:
         rows = rows.withColumn("_low_local", F.sum(low).over(local))
-        totals = rows.groupBy(*bucket).agg(F.sum(low).alias("_lows"))
+        # The last running count of a bucket is its total; taking it from the
+        # window output reuses the window's partitioning (no second shuffle).
+        totals = rows.groupBy(*bucket).agg(F.max("_low_local").alias("_lows"))
         offsets = totals.select(*bucket, F.coalesce(F.sum("_lows").over(before), F.lit(0)).alias("_low_off"))
         out = rows.join(offsets, bucket, "inner")
         return out.select(
@@ -109,8 +121,8 @@ def label_runs(
         "_brk_local", F.sum("_brk").over(local)
     )
     totals = rows.groupBy(*bucket).agg(
-        F.sum(low).alias("_lows"),
-        F.sum("_brk").alias("_brks"),
+        F.max("_low_local").alias("_lows"),
+        F.max("_brk_local").alias("_brks"),
         F.min("timestamp").alias("_first"),
         F.max("timestamp").alias("_last"),
     )
