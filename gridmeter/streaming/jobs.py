@@ -159,24 +159,48 @@ def daily_energy_watermarked(stream: DataFrame, table_dir: str, checkpoint: str)
     The watermark follows the greatest reading time of valid lines (clean
     or not) in earlier batches.  Spark's event time must be a TIMESTAMP, so
     the wall-clock reading time is mapped one-to-one onto the instant with
-    the same digits in UTC (``event_time``); differences and day windows on
-    it equal those on the wall clock under any session zone.  Spark drops a
-    line at or before the watermark, so the delay carries one extra
-    millisecond to keep a line that lands exactly 48 hours behind.
+    the same digits in UTC (``event_time``); differences on it equal those
+    on the wall clock under any session zone.
+
+    The state is keyed by (meter, event time), so Spark's late-data rule
+    applies to each line's own time; a day window as the key would keep
+    late lines until the whole day closed.  Spark drops a line at or before
+    the watermark, so the delay carries one extra millisecond to keep a
+    line exactly 48 hours behind.  :func:`read_daily_energy` sums the kept
+    groups per day; state for times behind the watermark is dropped.
     """
     v = valid_lines(stream).withColumn("event_time", F.timestamp_micros(cal.epoch_micros("timestamp")))
     v = v.withWatermark("event_time", WATERMARK_DELAY)
-    clean = v.where(F.col("is_anomaly") == 0)
-    agg = clean.groupBy(
-        "device_id", F.window("event_time", "1 day").alias("w"), cal.calendar_date("timestamp").alias("date")
-    ).agg(F.count(F.lit(1)).alias("line_count"), F.sum(kwh_exact("wattage")).alias("_kwh"))
-    out = agg.select(
-        "device_id",
-        "date",
-        F.col("line_count").cast("long"),
-        F.col("_kwh").cast("double").alias("daily_kwh"),
+    # Clean lines are counted conditionally: a filter here would be pushed
+    # below the watermark, which must follow every valid line.
+    clean = F.col("is_anomaly") == 0
+    agg = v.groupBy("device_id", "event_time", cal.calendar_date("timestamp").alias("date")).agg(
+        F.count_if(clean).cast("long").alias("line_count"),
+        F.sum(F.when(clean, kwh_exact("wattage"))).cast("decimal(38,6)").alias("kwh"),
+    )
+    # Judge late lines against the watermark of all earlier batches, not the
+    # one before last (Spark's rule when several stateful operators may be
+    # chained; this query has one).  The stream copies the setting at start.
+    spark = stream.sparkSession
+    key = "spark.sql.streaming.statefulOperator.allowMultiple"
+    saved = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        return _start(agg, checkpoint, batch_folder_sink(table_dir))
+    finally:
+        if saved is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, saved)
+
+
+def read_daily_energy(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Daily clean kWh per meter from the watermarked stream's table."""
+    groups = read_updates(spark, table_dir, ["device_id", "event_time"]).where(F.col("line_count") > 0)
+    return groups.groupBy("device_id", "date").agg(
+        F.sum("line_count").cast("long").alias("line_count"),
+        F.sum("kwh").cast("double").alias("daily_kwh"),
     )
-    return _start(out, checkpoint, batch_folder_sink(table_dir))
 
 
 # Per-meter totals merged batch by batch
