@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -21,7 +21,10 @@ from gridmeter.functions.numeric import exact, mean_double
 from gridmeter.operators.enrich import clean_readings
 
 HOLDOUT_PERCENT = 20
-FEATURES = ["ratio_hour", "ratio_device", "log_ratio_hour", "wattage", "voltage", "hour_of_day", "weekend"]
+# Spikes are several times a meter's usual load for the hour and dropouts
+# near zero, so the model sees how far above (spike) and below (dip) the
+# hourly median a reading lies, on a log scale.
+FEATURES = ["spike", "dip", "log_ratio_hour", "ratio_hour"]
 
 
 def holdout_flag(seed: int) -> F.Column:
@@ -54,20 +57,23 @@ def _features(rows: DataFrame, hourly: DataFrame, overall: DataFrame) -> DataFra
     base_h = F.coalesce(F.col("hour_median"), F.col("device_median"), F.col("wattage"))
     base_d = F.coalesce(F.col("device_median"), F.col("wattage"))
     eps = F.lit(1.0)
+    ratio = F.col("wattage") / F.greatest(F.abs(base_h), eps)
+    log_ratio = F.log(F.greatest(ratio, F.lit(1e-6)))
     return joined.select(
         "*",
-        (F.col("wattage") / F.greatest(F.abs(base_h), eps)).alias("ratio_hour"),
+        ratio.alias("ratio_hour"),
         (F.col("wattage") / F.greatest(F.abs(base_d), eps)).alias("ratio_device"),
-        F.log1p(F.greatest(F.col("wattage"), F.lit(0.0)) / F.greatest(F.abs(base_h), eps)).alias("log_ratio_hour"),
-        cal.is_weekend("timestamp").cast("double").alias("weekend"),
-    ).fillna(0.0, subset=["voltage"])
+        F.log1p(F.greatest(ratio, F.lit(0.0))).alias("log_ratio_hour"),
+        F.greatest(log_ratio, F.lit(0.0)).alias("spike"),
+        F.greatest(-log_ratio, F.lit(0.0)).alias("dip"),
+    )
 
 
-def train_anomaly_model(train: DataFrame, hourly: DataFrame, overall: DataFrame, seed: int = 7) -> PipelineModel:
+def train_anomaly_model(train: DataFrame, hourly: DataFrame, overall: DataFrame) -> PipelineModel:
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=25, maxDepth=4, seed=seed)
+    model = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50)
     data = _features(train, hourly, overall).withColumn("label", F.col("is_anomaly").cast("double"))
-    return Pipeline(stages=[assembler, gbt]).fit(data)
+    return Pipeline(stages=[assembler, model]).fit(data)
 
 
 def score_readings(model: PipelineModel, rows: DataFrame, hourly: DataFrame, overall: DataFrame) -> DataFrame:
