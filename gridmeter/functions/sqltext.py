@@ -33,6 +33,17 @@ def sql_ratio(num: str, den: str, digits: int) -> str:
     )
 
 
+def sql_quotient(num: str, den: str, digits: int) -> str:
+    """round(num / den, digits) half away from zero; both exact with scale <= 6."""
+    n = f"CAST(({num}) * 1000000 AS HUGEINT)"
+    d = f"CAST(({den}) * 1000000 AS HUGEINT)"
+    p = 10**digits
+    return (
+        f"(CASE WHEN {d} <> 0 THEN CAST(SIGN({n}) * SIGN({d}) * ((2 * ABS({n}) * {p} + ABS({d})) "
+        f"// (2 * ABS({d}))) AS DOUBLE) / {p}.0 END)"
+    )
+
+
 def sql_pct(part: str, whole: str) -> str:
     return sql_ratio(f"CAST({part} AS HUGEINT) * 100", whole, 2)
 

@@ -18,9 +18,10 @@ from gridmeter.functions import calendar as cal
 from gridmeter.functions.energy import kwh_exact, pence_to_gbp, rate_exact, rounded_gbp
 from gridmeter.functions.numeric import MEASURE, round_exact, round_ratio
 from gridmeter.operators.devices import device_join
-from gridmeter.operators.enrich import clean_readings
+from gridmeter.operators.enrich import clean_readings, rounded_quotient
 from gridmeter.functions.sqltext import (
-    BAND_JOIN, CLEAN, DATE, HOUR, KWH, MONTH, PAIRS, RATE, sql_gbp, sql_ratio, sql_round, sql_rounded_gbp,
+    BAND_JOIN, CLEAN, DATE, HOUR, KWH, MONTH, PAIRS, RATE, sql_gbp, sql_quotient, sql_ratio, sql_round,
+    sql_rounded_gbp,
 )
 
 # A tariff with at most this many bands is broadcast to every task; its
@@ -247,6 +248,29 @@ def monthly_cost_by_device(readings: DataFrame, tariffs: DataFrame, devices: Dat
     )
 
 
+
+
+def tariff_band_share(readings: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Share of each meter's priced clean energy drawn in each band.
+
+    A meter whose load sits in dear bands pays more per kWh than its
+    neighbours; ``share_pct`` is 100 x band kWh / the meter's kWh over all
+    bands, rounded half away from zero to two decimals on the exact value
+    (null when the meter's total is not positive).
+    """
+    per_band = _priced(_hourly_clean(readings), tariffs).groupBy("device_id", "tier_name").agg(
+        F.sum("kwh").alias("kwh")
+    )
+    totals = per_band.groupBy("device_id").agg(F.sum("kwh").alias("_total"))
+    joined = per_band.join(totals, "device_id", "inner")
+    share = rounded_quotient(F.col("kwh") * F.lit(100), F.col("_total"), 2)
+    return joined.select(
+        "device_id",
+        "tier_name",
+        F.col("kwh").cast("double").alias("band_kwh"),
+        F.when(F.col("_total") > 0, share).alias("share_pct"),
+    )
+
 # The same results stated in plain SQL (DuckDB dialect) over meter_readings,
 # tariff_rates and devices, used by the test suite as an independent check.
 
@@ -333,3 +357,11 @@ SELECT m.device_id, p.property_type, m.month, {sql_round("m.kwh", 2)} AS total_k
        {sql_rounded_gbp("m.pence")} AS total_cost_gbp
 FROM m JOIN {PAIRS} p USING (device_id)
 """
+
+TARIFF_BAND_SHARE_SQL = f"""
+WITH b AS (SELECT device_id, tier_name, SUM(kwh) AS kwh FROM ({_PRICED}) GROUP BY 1, 2),
+t AS (SELECT device_id, SUM(kwh) AS total FROM b GROUP BY 1)
+SELECT b.device_id, b.tier_name, CAST(b.kwh AS DOUBLE) AS band_kwh,
+       CASE WHEN t.total > 0 THEN {sql_quotient("b.kwh * 100", "t.total", 2)} END AS share_pct
+FROM b JOIN t USING (device_id)
+"""

@@ -279,6 +279,28 @@ def load_curve_by_property_type(readings: DataFrame, devices: DataFrame) -> Data
     )
 
 
+
+def peak_demand_by_device(readings: DataFrame) -> DataFrame:
+    """Each meter's highest clock-hour mean demand per calendar month.
+
+    Capacity charges bill the largest hourly demand, so readings are first
+    resampled to clock hours (mean clean wattage per hour, any reporting
+    rate) and the greatest hourly mean of the month is kept with its hour
+    (the earliest on a tie).
+    """
+    hourly = hourly_device_energy(readings).where(F.col("avg_wattage").isNotNull())
+    best = F.max(F.struct(F.col("avg_wattage"), F.lit(0) - cal.epoch_micros("hour_start"), F.col("hour_start")))
+    per_month = hourly.groupBy("device_id", F.trunc(F.to_date("hour_start"), "month").alias("month")).agg(
+        best.alias("_b"), F.count(F.lit(1)).cast("long").alias("hours_with_readings")
+    )
+    return per_month.select(
+        "device_id",
+        "month",
+        F.col("_b.avg_wattage").alias("peak_demand_w"),
+        F.col("_b.hour_start").alias("peak_hour_start"),
+        "hours_with_readings",
+    )
+
 # The same results stated in plain SQL (DuckDB dialect) over the tables
 # meter_readings and devices, used by the test suite as an independent check.
 
@@ -403,3 +425,18 @@ FROM meter_readings r JOIN {PAIRS} p USING (device_id)
 WHERE {CLEAN}
 GROUP BY 1, 2, 3
 """
+
+PEAK_DEMAND_BY_DEVICE_SQL = f"""
+WITH h AS (
+  SELECT device_id, date_trunc('hour', timestamp) AS hour_start,
+         {sql_mean(f"SUM({W})", "COUNT(wattage)")} AS w
+  FROM meter_readings WHERE {CLEAN} GROUP BY 1, 2
+), r AS (
+  SELECT *, CAST(date_trunc('month', hour_start) AS DATE) AS month,
+         ROW_NUMBER() OVER (PARTITION BY device_id, date_trunc('month', hour_start) ORDER BY w DESC, hour_start) AS rn,
+         COUNT(*) OVER (PARTITION BY device_id, date_trunc('month', hour_start)) AS n
+  FROM h WHERE w IS NOT NULL
+)
+SELECT device_id, month, w AS peak_demand_w, hour_start AS peak_hour_start, n AS hours_with_readings
+FROM r WHERE rn = 1
+"""

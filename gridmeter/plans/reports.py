@@ -87,6 +87,10 @@ def top_consumers(spark, data_dir):
     return profiles.top_consumers(_r(spark, data_dir))
 
 
+def peak_demand_by_device(spark, data_dir):
+    return profiles.peak_demand_by_device(_r(spark, data_dir))
+
+
 def peak_by_hour_by_property_type(spark, data_dir):
     return profiles.peak_by_hour_by_property_type(_r(spark, data_dir), _d(spark, data_dir))
 
@@ -157,6 +161,10 @@ def cumulative_cost(spark, data_dir):
     return billing.cumulative_cost(_r(spark, data_dir), _t(spark, data_dir))
 
 
+def tariff_band_share(spark, data_dir):
+    return billing.tariff_band_share(_r(spark, data_dir), _t(spark, data_dir))
+
+
 def monthly_cost_by_device(spark, data_dir):
     return billing.monthly_cost_by_device(_r(spark, data_dir), _t(spark, data_dir), _d(spark, data_dir))
 

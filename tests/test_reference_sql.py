@@ -40,6 +40,8 @@ CASES = [
     (reports.daily_cost_by_device, billing.DAILY_COST_BY_DEVICE_SQL),
     (reports.cumulative_cost, billing.CUMULATIVE_COST_SQL),
     (reports.monthly_cost_by_device, billing.MONTHLY_COST_BY_DEVICE_SQL),
+    (reports.tariff_band_share, billing.TARIFF_BAND_SHARE_SQL),
+    (reports.peak_demand_by_device, profiles.PEAK_DEMAND_BY_DEVICE_SQL),
     (reports.run_groups, runs.RUN_GROUPS_SQL),
     (reports.sustained_runs, runs.SUSTAINED_RUNS_SQL),
     (reports.sustained_runs_with_gap, runs.SUSTAINED_RUNS_WITH_GAP_SQL),
@@ -82,3 +84,14 @@ def test_sorted_readings_order(spark, sf001):
     got = reports.sorted_readings(spark, sf001).select("timestamp", "device_id").collect()
     keys = [(r[0], r[1].encode()) for r in got]
     assert keys == sorted(keys)
+
+
+def test_anomaly_matrix_law(spark, odd):
+    matrix = reports.anomaly_matrix(spark, odd)
+    weeks = sorted(int(c[5:]) for c in matrix.columns[1:])
+    readings = reports.clean(spark, odd).sparkSession.read.parquet(f"{odd}/meter_readings.parquet")
+    present = sorted({r[0] for r in readings.selectExpr("weekofyear(timestamp)").distinct().collect()})
+    assert weeks == present
+    totals = {r[0]: r[1] or 0 for r in readings.groupBy("device_id").agg({"is_anomaly": "sum"}).collect()}
+    for row in matrix.collect():
+        assert sum(row[1:]) == totals[row[0]]
