@@ -1,40 +1,57 @@
-"""Energy and price expressions on exact decimals."""
+"""Energy and price expressions on exact micro-unit counts.
 
-from __future__ import annotations
+kWh are counted in micro-kWh, prices in micro-pence per kWh, so an energy
+times a price is a count of 1e-12 pence.
+"""
 
-from decimal import Decimal
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridmeter.functions.numeric import MEASURE, RATE, exact
+from gridmeter.functions.numeric import MICRO, UNITS, WIDE, col_of, exact, exact_div, micros, round_exact, to_double
+
+# Units of a kWh count times a price count: 1e-12 pence; pounds are 100 pence.
+PENCE_UNIT = MICRO * MICRO
+GBP_UNIT = PENCE_UNIT * 100
 
 
 def kwh_exact(wattage: Column | str = "wattage", slot_hours: float = 1) -> Column:
-    """kWh of one reading: round(wattage * slot_hours / 1000, 6), as a decimal.
+    """Micro-kWh of one reading: round(wattage * slot_hours / 1000, 6), exact.
 
-    Exact for wattages with up to six decimals; null when wattage is null.
+    Half away from zero on the exact value for wattages with up to six
+    decimals; null when wattage is null.
     """
-    w = exact(wattage)
-    if slot_hours != 1:
-        w = w * F.lit(Decimal(str(slot_hours)))
-    return F.round(w * F.lit(Decimal("0.001")), 6).cast(MEASURE)
+    if slot_hours == 1:
+        w = micros(wattage)
+        magnitude = exact_div(F.abs(w) + F.lit(500), F.lit(1000))
+        return F.when(w < 0, -magnitude).otherwise(magnitude).cast(UNITS)
+    slot = int(round(slot_hours * MICRO))
+    w = exact(wattage).cast(WIDE) * F.lit(slot)
+    magnitude = exact_div(F.abs(w) + F.lit(500 * MICRO), F.lit(1000 * MICRO))
+    return F.when(w < 0, -magnitude).otherwise(magnitude).cast(WIDE)
 
 
 def kwh(wattage: Column | str = "wattage", slot_hours: float = 1) -> Column:
     """kWh of one reading as a double."""
-    return kwh_exact(wattage, slot_hours).cast("double")
+    return to_double(kwh_exact(wattage, slot_hours))
 
 
 def rate_exact(rate: Column | str = "rate_pence_per_kwh") -> Column:
-    return exact(rate, RATE)
+    """Micro-pence per kWh."""
+    return exact(col_of(rate))
 
 
 def pence_to_gbp(pence: Column) -> Column:
-    """Unrounded pounds from an exact pence total."""
-    return pence.cast("double") / F.lit(100.0)
+    """Unrounded pounds from an exact count of 1e-12 pence."""
+    return to_double(pence, GBP_UNIT)
 
 
 def rounded_gbp(pence: Column) -> Column:
     """Pounds to two decimals, half away from zero on the exact pence total."""
-    return F.round(pence, 0).cast("double") / F.lit(100.0)
+    return round_exact(pence, 2, GBP_UNIT)
+
+
+def pence_double(pence: Column) -> Column:
+    """Unrounded pence from an exact count of 1e-12 pence."""
+    return to_double(pence, PENCE_UNIT)

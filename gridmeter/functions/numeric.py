@@ -2,75 +2,84 @@
 
 Reports round sums and means half away from zero on the exact decimal
 value of the stored numbers.  Summing doubles would make the last digit
-depend on the order in which partitions are combined, so measures are
-cast to decimals before they are summed, and ratios are rounded with
-exact integer division on those decimals.  Only the final value becomes
-a double.
+depend on the order in which partitions are combined.  Instead every
+measure is turned into an integer count of micro-units (millionths of a
+watt, volt, kWh or penny) with ``rint(x * 1e6)``, which is exact for
+values with up to six decimals.  The counts are summed as integer-valued
+decimals, which never overflow and stay on Spark's fast long-backed path,
+and rounding is done with exact integer division, once per group.  Only
+the final value becomes a double.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Watts, volts, amps and kWh per reading: six decimal places.
-MEASURE = DecimalType(24, 6)
-# Unit prices in pence per kWh.
-RATE = DecimalType(12, 6)
-# Wide type for sums and the numerators of ratios.
-WIDE = DecimalType(38, 6)
+MICRO = 10**6
+# An exact count of micro-units, as summed.
+UNITS = DecimalType(20, 0)
+# Wide integer type for sums of products and ratio numerators.
+WIDE = DecimalType(38, 0)
+# Largest magnitude turned into micro-units; a long holds 9.2e18.
+MAX_MEASURE = 9e12
 
 
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact(c: Column | str, dtype: DecimalType = MEASURE) -> Column:
-    """The stored double as a decimal: the shortest decimal form of the double.
-
-    NaN and values too large for the type become null rather than failing
-    the job.
-    """
-    return col_of(c).try_cast(dtype)
+def micros(c: Column | str) -> Column:
+    """The double as a long count of micro-units; null for NaN, infinity or huge values."""
+    x = col_of(c)
+    return F.when(F.abs(x) < F.lit(MAX_MEASURE), F.rint(x * F.lit(float(MICRO))).cast("long"))
 
 
-def round_exact(c: Column, digits: int) -> Column:
-    """Round an exact decimal half away from zero and return a double."""
-    return F.round(c, digits).cast("double")
+def exact(c: Column | str) -> Column:
+    """Micro-units of a stored double as an integer decimal, ready to be summed."""
+    return micros(c).cast(UNITS)
 
 
 def exact_div(a: Column, b: Column) -> Column:
-    """Integral part of a / b, computed exactly on decimals (Spark's ``div``)."""
+    """Integral part of a / b, exact on integers and decimals (Spark's ``div``)."""
     return F.call_function("div", a, b)
 
 
-def round_ratio(num: Column, den: Column, digits: int) -> Column:
-    """round(num / den, digits), half away from zero, as a double.
+def to_double(units: Column, unit: int = MICRO) -> Column:
+    """An exact count of units as a double: count / unit, rounded once."""
+    return units.cast("double") / F.lit(float(unit))
+
 
-    ``num`` is an exact decimal or integer column and ``den`` a count.  The
-    quotient is never formed in floating point: with a = |num| * 10**digits
-    the rounded magnitude is (2a + den) div (2 den), which Spark computes
-    exactly.  The result is that integer over 10**digits, which double
-    division rounds correctly.  Null when den is null or not positive.
+def round_ratio(num: Column, den: Column, digits: int, unit: int = MICRO) -> Column:
+    """round((num / unit) / den, digits), half away from zero, as a double.
+
+    ``num`` is an exact count of ``unit``-ths and ``den`` a positive count.
+    With a = |num| * 10**digits the rounded magnitude is
+    (2a + den * unit) div (2 * den * unit), computed exactly; the result is
+    that integer over 10**digits, which double division rounds correctly.
+    Null when den is null or not positive.
     """
-    scaled = num.cast(WIDE) * F.lit(Decimal(10) ** digits)
-    den_dec = den.cast(WIDE)
-    magnitude = exact_div(F.abs(scaled) * F.lit(2) + den_dec, den_dec * F.lit(2))
-    signed = F.when(scaled < 0, -magnitude).otherwise(magnitude)
+    n = num.cast(WIDE)
+    d = den.cast(WIDE) * F.lit(unit)
+    magnitude = exact_div(F.abs(n) * F.lit(2 * 10**digits) + d, d * F.lit(2))
+    signed = F.when(n < 0, -magnitude).otherwise(magnitude)
     return F.when(den > 0, signed.cast("double") / F.lit(float(10**digits)))
 
 
+def round_exact(units: Column, digits: int, unit: int = MICRO) -> Column:
+    """Round an exact count of ``unit``-ths to ``digits`` decimals, half away from zero."""
+    return round_ratio(units, F.lit(1), digits, unit)
+
+
 def pct(part: Column, whole: Column, digits: int = 2) -> Column:
-    """100 * part / whole rounded half away from zero on the exact value."""
-    return round_ratio(part.cast(WIDE) * F.lit(100), whole, digits)
+    """100 * part / whole for counts, rounded half away from zero on the exact value."""
+    return round_ratio(part.cast(WIDE) * F.lit(100), whole, digits, unit=1)
 
 
-def mean_double(total: Column, count: Column) -> Column:
+def mean_double(total: Column, count: Column, unit: int = MICRO) -> Column:
     """Unrounded mean from an exact sum: the sum as a double over the count.
 
     Independent of how partitions were combined.  Null for an empty group.
     """
-    return F.when(count > 0, total.cast("double") / count.cast("double"))
+    return F.when(count > 0, to_double(total, unit) / count.cast("double"))

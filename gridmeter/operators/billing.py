@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmeter.functions import calendar as cal
-from gridmeter.functions.energy import kwh_exact, pence_to_gbp, rate_exact, rounded_gbp
-from gridmeter.functions.numeric import MEASURE, round_exact, round_ratio
+from gridmeter.functions.energy import kwh_exact, pence_double, pence_to_gbp, rate_exact, rounded_gbp
+from gridmeter.functions.numeric import UNITS, round_exact, round_ratio, to_double
 from gridmeter.operators.devices import device_join
 from gridmeter.operators.enrich import clean_readings, rounded_quotient
 from gridmeter.functions.sqltext import (
@@ -100,10 +100,10 @@ def priced_readings(readings: DataFrame, tariffs: DataFrame) -> DataFrame:
         "timestamp",
         "is_anomaly",
         "hour_of_day",
-        F.col("_kwh").cast("double").alias("kwh"),
+        to_double(F.col("_kwh")).alias("kwh"),
         "tier_name",
         "rate_pence_per_kwh",
-        (F.col("_kwh") * rate_exact()).cast("double").alias("cost_pence"),
+        pence_double(F.col("_kwh") * rate_exact()).alias("cost_pence"),
     )
 
 
@@ -115,7 +115,7 @@ def _hourly_clean(readings: DataFrame, **keys) -> DataFrame:
         .groupBy("device_id", *extra, cal.hour_of_day("timestamp").alias("hour_of_day"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.sum(kwh_exact("wattage")).cast(MEASURE).alias("kwh"),
+            F.sum(kwh_exact("wattage")).alias("kwh"),
         )
     )
 
@@ -125,7 +125,7 @@ def _priced(hourly: DataFrame, tariffs: DataFrame) -> DataFrame:
     return join_bands(hourly, tariffs).select(
         "*",
         (F.col("kwh") * rate).alias("pence"),
-        (F.col("rows").cast("decimal(20,0)") * rate).alias("rate_rows"),
+        (F.col("rows").cast(UNITS) * rate).alias("rate_rows"),
     )
 
 
@@ -200,7 +200,7 @@ def energy_by_tariff_band(readings: DataFrame, tariffs: DataFrame) -> DataFrame:
         "device_id",
         "tier_name",
         F.col("rows").cast("long").alias("reading_count"),
-        F.col("kwh").cast("double").alias("band_kwh"),
+        to_double(F.col("kwh")).alias("band_kwh"),
         pence_to_gbp(F.col("pence")).alias("band_cost_gbp"),
     )
 
@@ -214,7 +214,7 @@ def daily_cost_by_device(readings: DataFrame, tariffs: DataFrame) -> DataFrame:
     return _daily_bills(readings, tariffs).select(
         "date",
         "device_id",
-        F.col("kwh").cast("double").alias("daily_kwh"),
+        to_double(F.col("kwh")).alias("daily_kwh"),
         pence_to_gbp(F.col("pence")).alias("daily_cost_gbp"),
     )
 
@@ -267,7 +267,7 @@ def tariff_band_share(readings: DataFrame, tariffs: DataFrame) -> DataFrame:
     return joined.select(
         "device_id",
         "tier_name",
-        F.col("kwh").cast("double").alias("band_kwh"),
+        to_double(F.col("kwh")).alias("band_kwh"),
         F.when(F.col("_total") > 0, share).alias("share_pct"),
     )
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from gridmeter import schemas
 from gridmeter.functions import calendar as cal
 from gridmeter.functions.energy import kwh
-from gridmeter.functions.numeric import exact, exact_div
-from gridmeter.functions.numeric import WIDE
+from gridmeter.functions.numeric import WIDE, exact_div, micros
 from gridmeter.functions.sqltext import DOW, HOUR, ISO_WEEK, KWH
 
 
@@ -45,34 +44,39 @@ def with_day_type(readings: DataFrame) -> DataFrame:
 
 
 def rounded_quotient(num, den, digits: int):
-    """round(num / den, digits) half away from zero on exact decimals; null if den is 0."""
-    n = exact(num).cast(WIDE)
-    d = exact(den).cast(WIDE)
-    magnitude = exact_div(F.abs(n) * F.lit(2 * 10**digits) + F.abs(d), F.abs(d) * F.lit(2))
-    negative = (n < 0) != (d < 0)
-    signed = F.when(negative, -magnitude).otherwise(magnitude)
-    return F.when(d != 0, signed.cast("double") / F.lit(float(10**digits)))
+    """round(num / den, digits) half away from zero, as a double; null when den is 0.
+
+    ``num`` and ``den`` are exact integer counts in the same unit (such as
+    micro-watts over micro-volts).  Small values take a long-arithmetic
+    path; larger ones the same formula on wide decimals.
+    """
+    scale = 2 * 10**digits
+
+    def rounded(n, d):
+        magnitude = exact_div(F.abs(n) * F.lit(scale) + F.abs(d), F.abs(d) * F.lit(2))
+        return F.when((n < 0) != (d < 0), -magnitude).otherwise(magnitude)
+
+    limit = F.lit(9 * 10**18 // (2 * scale))
+    is_long = (F.abs(num) < limit) & (F.abs(den) < limit)
+    fast = rounded(num.cast("long"), den.cast("long"))
+    wide = rounded(num.cast(WIDE), den.cast(WIDE))
+    value = F.when(is_long, fast).otherwise(wide)
+    return F.when(den != 0, value.cast("double") / F.lit(float(10**digits)))
 
 
 def expected_current(wattage="wattage", voltage="voltage"):
     """Current in amps, round(wattage / voltage, 4) on the exact quotient."""
-    return rounded_quotient(wattage, voltage, 4)
+    return rounded_quotient(micros(wattage), micros(voltage), 4)
 
 
 def derive_current(readings: DataFrame) -> DataFrame:
     """Replace ``current`` with wattage / voltage rounded to 4 decimals.
 
-    Null when wattage or voltage is null or voltage is 0.  The exact
-    decimals are formed once per row in an inner projection.
+    Null when wattage or voltage is null or voltage is 0.
     """
-    inner = readings.select(
-        *schemas.READING_COLUMNS,
-        exact("wattage").cast(WIDE).alias("_w"),
-        exact("voltage").cast(WIDE).alias("_v"),
-    )
-    return inner.select(
+    return readings.select(
         *[
-            rounded_quotient(F.col("_w"), F.col("_v"), 4).alias("current") if c == "current" else F.col(c)
+            expected_current().alias("current") if c == "current" else F.col(c)
             for c in schemas.READING_COLUMNS
         ]
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridmeter.functions import calendar as cal
 from gridmeter.functions.energy import kwh_exact
-from gridmeter.functions.numeric import exact, mean_double, round_exact, round_ratio
+from gridmeter.functions.numeric import exact, mean_double, round_exact, round_ratio, to_double
 from gridmeter.operators.devices import device_join
 from gridmeter.operators.enrich import clean_readings
 from gridmeter.operators.measures import merged_partials, reading_partials
@@ -148,7 +148,7 @@ def daily_energy(readings: DataFrame) -> DataFrame:
     """Clean kWh of each meter per wall-clock day, ordered by date."""
     agg = _energy_by(readings, cal.calendar_date("timestamp").alias("date"), "device_id")
     return agg.select(
-        "date", "device_id", F.col("sum_kwh").cast("double").alias("daily_kwh")
+        "date", "device_id", to_double(F.col("sum_kwh")).alias("daily_kwh")
     ).orderBy("date", "device_id")
 
 
@@ -166,8 +166,8 @@ def cumulative_energy(readings: DataFrame) -> DataFrame:
     return daily.select(
         "date",
         "device_id",
-        F.col("sum_kwh").cast("double").alias("daily_kwh"),
-        F.sum(F.coalesce(F.col("sum_kwh"), F.lit(0))).over(running).cast("double").alias("cum_kwh"),
+        to_double(F.col("sum_kwh")).alias("daily_kwh"),
+        to_double(F.sum(F.coalesce(F.col("sum_kwh"), F.lit(0))).over(running)).alias("cum_kwh"),
     )
 
 
@@ -184,7 +184,7 @@ def weekly_energy_by_device(readings: DataFrame) -> DataFrame:
         "iso_year",
         "iso_week",
         F.col("rows").cast("long").alias("reading_count"),
-        F.col("sum_kwh").cast("double").alias("weekly_kwh"),
+        to_double(F.col("sum_kwh")).alias("weekly_kwh"),
     )
 
 
@@ -195,7 +195,7 @@ def monthly_energy_by_device(readings: DataFrame) -> DataFrame:
         "device_id",
         "month",
         F.col("rows").cast("long").alias("reading_count"),
-        F.col("sum_kwh").cast("double").alias("monthly_kwh"),
+        to_double(F.col("sum_kwh")).alias("monthly_kwh"),
     )
 
 
@@ -237,7 +237,7 @@ def top_consumers(readings: DataFrame, k: int = 10) -> DataFrame:
     return top.select(
         F.row_number().over(ranked).cast("int").alias("rank"),
         "device_id",
-        F.col("sum_kwh").cast("double").alias("total_kwh"),
+        to_double(F.col("sum_kwh")).alias("total_kwh"),
     )
 
 

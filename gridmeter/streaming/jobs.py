@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridmeter import schemas
 from gridmeter.functions import calendar as cal
 from gridmeter.functions.energy import kwh_exact
-from gridmeter.functions.numeric import exact, mean_double, pct
+from gridmeter.functions.numeric import WIDE, exact, mean_double, pct, to_double
 from gridmeter.operators import runs as run_ops
 from gridmeter.sources import lines as landed
 from gridmeter.functions.sqltext import KWH, W, sql_mean, sql_pct
@@ -176,7 +176,7 @@ def daily_energy_watermarked(stream: DataFrame, table_dir: str, checkpoint: str)
     clean = F.col("is_anomaly") == 0
     agg = v.groupBy("device_id", "event_time", cal.calendar_date("timestamp").alias("date")).agg(
         F.count_if(clean).cast("long").alias("line_count"),
-        F.sum(F.when(clean, kwh_exact("wattage"))).cast("decimal(38,6)").alias("kwh"),
+        F.sum(F.when(clean, kwh_exact("wattage"))).cast(WIDE).alias("kwh"),
     )
     # Judge late lines against the watermark of all earlier batches, not the
     # one before last (Spark's rule when several stateful operators may be
@@ -199,7 +199,7 @@ def read_daily_energy(spark: SparkSession, table_dir: str) -> DataFrame:
     groups = read_updates(spark, table_dir, ["device_id", "event_time"]).where(F.col("line_count") > 0)
     return groups.groupBy("device_id", "date").agg(
         F.sum("line_count").cast("long").alias("line_count"),
-        F.sum("kwh").cast("double").alias("daily_kwh"),
+        to_double(F.sum("kwh")).alias("daily_kwh"),
     )
 
 
@@ -213,7 +213,7 @@ def _batch_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy("device_id").agg(
         F.count(F.lit(1)).cast("long").alias("valid_lines"),
         F.count_if(clean).cast("long").alias("clean_lines"),
-        F.sum(F.when(clean, kwh_exact("wattage"))).cast("decimal(38,6)").alias("clean_kwh"),
+        F.sum(F.when(clean, kwh_exact("wattage"))).cast(WIDE).alias("clean_kwh"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
         F.max("landed_at").alias("last_landed_at"),
@@ -234,7 +234,7 @@ def merge_totals(current: DataFrame | None, batch: DataFrame) -> DataFrame:
         return F.when(
             F.col(f"c.{name}").isNull() & F.col(f"b.{name}").isNull(), F.lit(None)
         ).otherwise(F.coalesce(F.col(f"c.{name}"), F.lit(0)) + F.coalesce(F.col(f"b.{name}"), F.lit(0))).cast(
-            "decimal(38,6)"
+            WIDE
         ).alias(name)
 
     return j.select(
@@ -274,7 +274,7 @@ def _totals_schema(spark: SparkSession):
             StructField("device_id", StringType()),
             StructField("valid_lines", LongType()),
             StructField("clean_lines", LongType()),
-            StructField("clean_kwh", DecimalType(38, 6)),
+            StructField("clean_kwh", DecimalType(38, 0)),
             StructField("first_ts", TimestampNTZType()),
             StructField("last_ts", TimestampNTZType()),
             StructField("last_landed_at", TimestampNTZType()),
@@ -284,7 +284,7 @@ def _totals_schema(spark: SparkSession):
 
 def read_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     t = sinks.read_latest(spark, table_dir, _totals_schema(spark))
-    return t.withColumn("clean_kwh", F.col("clean_kwh").cast("double"))
+    return t.withColumn("clean_kwh", to_double(F.col("clean_kwh")))
 
 
 # Sustained-load alerts revised by late lines
