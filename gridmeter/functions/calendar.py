@@ -54,11 +54,12 @@ def month_start(ts: Column | str) -> Column:
 
 
 def hour_start(ts: Column | str) -> Column:
-    """The reading time truncated to the start of its wall-clock hour."""
-    c = col_of(ts)
-    return F.make_timestamp_ntz(
-        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0)
-    )
+    """The reading time truncated to the start of its wall-clock hour.
+
+    A one-hour tumbling window on a TIMESTAMP_NTZ is plain arithmetic on
+    its wall-clock microseconds, so no zone is involved.
+    """
+    return F.window(col_of(ts), "1 hour").start
 
 
 def epoch_micros(ts: Column | str) -> Column:
