@@ -84,6 +84,11 @@ def join_bands(df: DataFrame, tariffs: DataFrame) -> DataFrame:
     return salted.join(replicated, ["hour_of_day", "_salt"], "inner").drop("_salt")
 
 
+def tariff_band_join(readings: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Each reading with every band covering its wall-clock hour (inner range join)."""
+    return join_bands(readings.withColumn("hour_of_day", cal.hour_of_day("timestamp")), tariffs)
+
+
 def priced_readings(readings: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Each reading (all rows) with every band covering its hour and its cost in pence."""
     kwh = kwh_exact("wattage")

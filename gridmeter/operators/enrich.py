@@ -26,6 +26,27 @@ def enrich(readings: DataFrame, slot_hours: float = 1) -> DataFrame:
     )
 
 
+def calendar_features(readings: DataFrame) -> DataFrame:
+    """Add hour_of_day, day_of_week (0 = Monday) and iso_week from the wall clock."""
+    return readings.withColumns(
+        {
+            "hour_of_day": cal.hour_of_day("timestamp"),
+            "day_of_week": cal.day_of_week("timestamp"),
+            "iso_week": cal.iso_week("timestamp"),
+        }
+    )
+
+
+def energy_kwh(readings: DataFrame, slot_hours: float = 1) -> DataFrame:
+    """Add ``kwh``: round(wattage * slot_hours / 1000, 6)."""
+    return readings.withColumn("kwh", kwh("wattage", slot_hours))
+
+
+def day_type(readings: DataFrame) -> DataFrame:
+    """Add ``day_type``: 'Weekend' on Saturday and Sunday, else 'Weekday'."""
+    return readings.withColumn("day_type", cal.day_type("timestamp"))
+
+
 def clean_readings(readings: DataFrame) -> DataFrame:
     """Readings the meter did not flag: is_anomaly = 0 (1, 2 and null drop)."""
     return readings.where(F.col("is_anomaly") == 0)

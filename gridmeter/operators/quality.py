@@ -47,6 +47,31 @@ def reading_constraint_check(readings: DataFrame) -> DataFrame:
     return totals.selectExpr(f"stack({len(CONSTRAINT_RULES)}, {stacked}) as (rule, violations)")
 
 
+def constraint_check(df: DataFrame, not_null: list[str], unique: list[str] | None = None) -> DataFrame:
+    """Violation count per rule: ``null_<column>`` for each not-null column and,
+    with ``unique`` key columns, ``repeated_key`` (rows beyond the first per key).
+
+    Every rule is listed, 0 included, so a load can refuse on any non-zero.
+    """
+    rules = [f"null_{c}" for c in not_null]
+    if unique:
+        # Group by the key first; the null counts and row counts then add up,
+        # and the number of groups is the number of distinct keys.
+        per_key = df.groupBy(*unique).agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in not_null],
+        )
+        totals = per_key.agg(
+            *[F.coalesce(F.sum(f"null_{c}"), F.lit(0)).cast("long").alias(f"null_{c}") for c in not_null],
+            (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("repeated_key"),
+        )
+        rules.append("repeated_key")
+    else:
+        totals = df.agg(*[F.count_if(F.col(c).isNull()).cast("long").alias(f"null_{c}") for c in not_null])
+    stacked = ", ".join(f"'{r}', cast(`{r}` as bigint)" for r in rules)
+    return totals.selectExpr(f"stack({len(rules)}, {stacked}) as (rule, violations)")
+
+
 def device_register_check(devices: DataFrame) -> DataFrame:
     """Device ids that occur in more than one register row.
 

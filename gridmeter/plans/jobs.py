@@ -97,3 +97,40 @@ def report_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t, d = tables.tariffs(spark, data_dir), tables.devices(spark, data_dir)
     report_run(spark, lines, t, d, work)
     return report_run(spark, lines, t, d, work, reuse_load=True)
+
+
+def csv_full_refresh(
+    spark: SparkSession,
+    csv_path: str,
+    out_dir: str,
+    tariffs: DataFrame | None = None,
+    devices: DataFrame | None = None,
+) -> DataFrame:
+    """Full refresh from headed reading CSV files to the three checked tables.
+
+    Reads the CSV by header name, refuses (``LoadRejected``) on a null in
+    any reading column or a repeated device id, then replaces the enriched
+    readings, tariff and device tables under ``out_dir`` and returns their
+    row counts.  Without ``tariffs`` the default tariff is used.
+    """
+    from gridmeter import schemas
+    from gridmeter.operators.enrich import enrich
+    from gridmeter.operators.quality import constraint_check
+    from gridmeter.operators.summary import table_counts
+    from gridmeter.plans.loads import LoadRejected
+    from gridmeter.sources import sinks
+
+    readings = tables.csv_ingest(spark, csv_path)
+    tariffs = tariffs if tariffs is not None else tables.tariff_table(spark)
+    devices = devices if devices is not None else spark.createDataFrame([], schemas.DEVICES)
+    checks = constraint_check(readings, schemas.READING_COLUMNS).unionByName(
+        constraint_check(devices, ["device_id"], ["device_id"])
+    ).unionByName(constraint_check(tariffs, schemas.TARIFFS.fieldNames()))
+    failed = [r["rule"] for r in checks.where(F.col("violations") > 0).collect()]
+    if failed:
+        raise LoadRejected("load refused: " + ", ".join(sorted(set(failed))))
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("readings", "tariff_rates", "devices")}
+    sinks.table_refresh(enrich(readings), paths["readings"], schemas.ENRICHED_READINGS)
+    sinks.table_refresh(tariffs, paths["tariff_rates"], schemas.TARIFFS)
+    sinks.table_refresh(devices, paths["devices"], schemas.DEVICES)
+    return table_counts({name: spark.read.parquet(p) for name, p in paths.items()})

@@ -94,3 +94,10 @@ def csv_ingest(spark: SparkSession, path: str) -> DataFrame:
         else:
             raise ValueError(f"CSV has no column {field.name!r}")
     return raw.select(exprs)
+
+
+def sql_query(spark: SparkSession, sql: str, named: dict[str, DataFrame]) -> DataFrame:
+    """Run Spark SQL (CTEs included) over DataFrames registered under the given names."""
+    for name, df in named.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)

@@ -170,3 +170,26 @@ def test_sample_readings(spark):
     a = [tuple(x) for x in summary.sample_readings(r, n=3, seed=5).collect()]
     b = [tuple(x) for x in summary.sample_readings(r.repartition(7), n=3, seed=5).collect()]
     assert a == b and len(a) == 3
+
+
+def test_constraint_check_and_csv_full_refresh(spark, scratch):
+    from gridmeter.operators.quality import constraint_check
+    from gridmeter.plans.jobs import csv_full_refresh
+
+    devs = fx.devices(spark)
+    rules = {r[0]: r[1] for r in constraint_check(devs.unionByName(devs.limit(1)), ["device_id"], ["device_id"]).collect()}
+    assert rules == {"null_device_id": 0, "repeated_key": 1}
+    sinks.csv_export(fx.readings(spark), f"{scratch}/csv")
+    counts = {r[0]: r[1] for r in csv_full_refresh(spark, f"{scratch}/csv", f"{scratch}/out", devices=devs).collect()}
+    assert counts == {"readings": 14, "tariff_rates": 4, "devices": 5}
+    with pytest.raises(loads.LoadRejected):
+        csv_full_refresh(spark, f"{scratch}/csv", f"{scratch}/out2", devices=devs.unionByName(devs))
+
+
+def test_sql_query_over_named_frames(spark):
+    got = tables.sql_query(
+        spark,
+        "WITH c AS (SELECT device_id FROM r WHERE is_anomaly = 0) SELECT count(*) FROM c",
+        {"r": fx.readings(spark)},
+    ).collect()[0][0]
+    assert got == 12
