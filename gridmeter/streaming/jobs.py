@@ -302,10 +302,14 @@ def high_load_alerts(
     """Alerts for runs of at least ``min_lines`` clean lines above ``watts``.
 
     Runs follow reading time, not arrival, so a late line can extend or
-    split a run.  Each batch appends its valid lines to the per-meter line
-    history (``lines/batch_id=<id>``), recomputes the runs of the meters
-    it touched over their history with the bucketed run labelling, and
-    writes a new alert version in which those meters' alerts are replaced.
+    split a run.  Each batch appends its valid lines to the line history
+    (``lines/batch_id=<id>``).  For every meter with new clean lines it
+    finds the cut: the last clean low line before the earliest new one.
+    Runs that start before the cut cannot change; the meter's runs from
+    the cut on are recomputed with the bucketed run labelling over the
+    history from the cut, and replace the old ones in a new alert version.
+    For lines that arrive roughly in time order the recomputed span is
+    short, whatever the length of the history.
     """
     v = valid_lines(stream)
     out_dir = out_dir.rstrip("/")
@@ -313,9 +317,25 @@ def high_load_alerts(
     def revise(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{out_dir}/lines/batch_id={batch_id}")
-        history = spark.read.parquet(f"{out_dir}/lines").where(F.col("batch_id") <= batch_id)
-        touched = batch.select("device_id").distinct()
-        affected = history.join(touched, "device_id", "left_semi").select(*schemas.READING_COLUMNS)
+        history = (
+            spark.read.parquet(f"{out_dir}/lines")
+            .where((F.col("batch_id") <= batch_id) & (F.col("is_anomaly") == 0))
+            .select(*schemas.READING_COLUMNS)
+        )
+        earliest = (
+            batch.where(F.col("is_anomaly") == 0).groupBy("device_id").agg(F.min("timestamp").alias("_tmin"))
+        )
+        is_low = ~F.coalesce(F.col("wattage") > F.lit(watts), F.lit(False))
+        cuts = (
+            history.join(earliest, "device_id", "inner")
+            .where(is_low & (F.col("timestamp") < F.col("_tmin")))
+            .groupBy("device_id")
+            .agg(F.max("timestamp").alias("_cut"))
+        )
+        scope = earliest.join(cuts, "device_id", "left").select("device_id", "_cut")
+        affected = history.join(scope, "device_id", "inner").where(
+            F.col("_cut").isNull() | (F.col("timestamp") >= F.col("_cut"))
+        ).select(*schemas.READING_COLUMNS)
         labelled = run_ops.label_runs(affected, watts)
         fresh = (
             labelled.where(F.col("over_thresh") == 1)
@@ -331,7 +351,11 @@ def high_load_alerts(
         )
         previous = sinks.read_latest(spark, f"{out_dir}/alerts", _alert_schema(), before=batch_id)
         if previous is not None:
-            fresh = previous.join(touched, "device_id", "left_anti").unionByName(fresh)
+            untouched = previous.join(scope, "device_id", "left_anti")
+            kept = previous.join(scope, "device_id", "inner").where(
+                F.col("_cut").isNotNull() & (F.col("window_start") < F.col("_cut"))
+            ).select(*ALERT_COLUMNS)
+            fresh = untouched.unionByName(kept).unionByName(fresh)
         sinks.write_version(fresh, f"{out_dir}/alerts", batch_id)
 
     return _start(v, checkpoint, revise, mode="append")
