@@ -316,6 +316,9 @@ def high_load_alerts(
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # The batch and its per-meter cuts feed several jobs below; keep them
+        # for the duration of this batch instead of re-parsing the files.
+        batch = batch.persist()
         batch.write.mode("overwrite").parquet(f"{out_dir}/lines/batch_id={batch_id}")
         history = (
             spark.read.parquet(f"{out_dir}/lines")
@@ -332,7 +335,7 @@ def high_load_alerts(
             .groupBy("device_id")
             .agg(F.max("timestamp").alias("_cut"))
         )
-        scope = earliest.join(cuts, "device_id", "left").select("device_id", "_cut")
+        scope = earliest.join(cuts, "device_id", "left").select("device_id", "_cut").persist()
         affected = history.join(scope, "device_id", "inner").where(
             F.col("_cut").isNull() | (F.col("timestamp") >= F.col("_cut"))
         ).select(*schemas.READING_COLUMNS)
@@ -357,6 +360,8 @@ def high_load_alerts(
             ).select(*ALERT_COLUMNS)
             fresh = untouched.unionByName(kept).unionByName(fresh)
         sinks.write_version(fresh, f"{out_dir}/alerts", batch_id)
+        scope.unpersist()
+        batch.unpersist()
 
     return _start(v, checkpoint, revise, mode="append")
 
