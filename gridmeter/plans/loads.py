@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from gridmeter import schemas
 from gridmeter.operators.enrich import enrich
 from gridmeter.operators.summary import table_counts
-from gridmeter.session import run_location
+from gridmeter.session import checkpoint_root, run_location
 from gridmeter.sources import lines as landed
 from gridmeter.functions.sqltext import DOW, HOUR, ISO_WEEK, KWH, MONTH
 from gridmeter.sources import sinks, tables
@@ -27,6 +27,18 @@ class LoadRejected(RuntimeError):
     """A strict load found invalid input and wrote nothing."""
 
 
+def _snapshot(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder.
+
+    A load writes several tables from one set of lines; reading them from
+    one reliable checkpoint means every write sees the same lines even if
+    more land in the source meanwhile, and a lost executor is recovered
+    from the checkpoint rather than by re-reading the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 # Full refresh of enriched readings
 
 
@@ -60,7 +72,7 @@ def load_with_quarantine(lines: DataFrame, readings_path: str, quarantine_path:
 
     Returns the line count per (target, reason), read back from the tables.
     """
-    validated = landed.validated_lines(lines)
+    validated = _snapshot(landed.validated_lines(lines))
     landed.valid_readings(validated).write.mode("overwrite").parquet(readings_path)
     landed.quarantined_lines(validated).write.mode("overwrite").parquet(quarantine_path)
     spark = lines.sparkSession
@@ -77,7 +89,7 @@ def full_load(lines: DataFrame, tariffs: DataFrame, devices: DataFrame, out_dir:
     line is invalid, a tariff field is null or a device id occurs twice.
     Returns the row count of each table.
     """
-    validated = landed.validated_lines(lines)
+    validated = _snapshot(landed.validated_lines(lines))
     bad_lines = validated.where(F.col("reason").isNotNull()).limit(1).count()
     repeated_ids = devices.groupBy("device_id").count().where(F.col("count") > 1).limit(1).count()
     null_tariff = tariffs.where(
@@ -146,7 +158,7 @@ def incremental_load(lines: DataFrame, table_dir: str, max_files: int | None = N
         )
         pending = pending.join(first, "file_name", "left_semi")
     batch_id = uuid.uuid4().hex
-    validated = landed.validated_lines(pending).withColumn("batch_id", F.lit(batch_id))
+    validated = _snapshot(landed.validated_lines(pending).withColumn("batch_id", F.lit(batch_id)))
     landed.valid_readings(validated).withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(
         "batch_id"
     ).parquet(f"{table_dir}/readings")
