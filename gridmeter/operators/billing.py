@@ -20,7 +20,7 @@ from gridmeter.functions.numeric import UNITS, round_exact, round_ratio, to_doub
 from gridmeter.operators.devices import device_join
 from gridmeter.operators.enrich import clean_readings, rounded_quotient
 from gridmeter.functions.sqltext import (
-    BAND_JOIN, CLEAN, DATE, HOUR, KWH, MONTH, PAIRS, RATE, sql_gbp, sql_quotient, sql_ratio, sql_round,
+    BAND_JOIN, CLEAN, HOUR, KWH, PAIRS, RATE, sql_gbp, sql_quotient, sql_ratio, sql_round,
     sql_rounded_gbp,
 )
 

@@ -9,7 +9,7 @@ from gridmeter import schemas
 from gridmeter.functions import calendar as cal
 from gridmeter.functions.numeric import mean_double, exact
 from gridmeter.operators.enrich import expected_current
-from gridmeter.functions.sqltext import DATE, W
+from gridmeter.functions.sqltext import DATE
 
 CONSTRAINT_RULES = [
     "null_timestamp",

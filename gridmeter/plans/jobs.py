@@ -13,10 +13,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmeter import schemas
 from gridmeter.operators import anomalies, billing, profiles, runs
-from gridmeter.plans.loads import committed_table, incremental_load
+from gridmeter.operators.enrich import enrich
+from gridmeter.operators.quality import constraint_check
+from gridmeter.operators.summary import table_counts
+from gridmeter.plans.loads import LoadRejected, committed_table, incremental_load
 from gridmeter.session import run_location
-from gridmeter.sources import tables
+from gridmeter.sources import sinks, tables
 
 
 def analytics_reports(readings: DataFrame, tariffs: DataFrame, devices: DataFrame) -> dict[str, DataFrame]:
@@ -113,13 +117,6 @@ def csv_full_refresh(
     readings, tariff and device tables under ``out_dir`` and returns their
     row counts.  Without ``tariffs`` the default tariff is used.
     """
-    from gridmeter import schemas
-    from gridmeter.operators.enrich import enrich
-    from gridmeter.operators.quality import constraint_check
-    from gridmeter.operators.summary import table_counts
-    from gridmeter.plans.loads import LoadRejected
-    from gridmeter.sources import sinks
-
     readings = tables.csv_ingest(spark, csv_path)
     tariffs = tariffs if tariffs is not None else tables.tariff_table(spark)
     devices = devices if devices is not None else spark.createDataFrame([], schemas.DEVICES)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmeter.operators import anomalies, approx, billing, enrich, profiles, quality, runs, summary
+from gridmeter.operators import anomalies, approx, billing, enrich, learn, profiles, quality, runs, summary
 from gridmeter.operators.devices import readings_with_devices
+from gridmeter.session import run_location
 from gridmeter.sources import tables
 
 
@@ -279,13 +280,8 @@ def approx_active_devices_per_day(spark, data_dir):
 
 
 def anomaly_classifier(spark, data_dir):
-    from gridmeter.operators import learn
-    from gridmeter.session import run_location
-
     return learn.anomaly_classifier(_r(spark, data_dir), run_location(spark, "anomaly_classifier") + "/model")
 
 
 def load_shape_clusters(spark, data_dir):
-    from gridmeter.operators import learn
-
     return learn.load_shape_clusters(_r(spark, data_dir))

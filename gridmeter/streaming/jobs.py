@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+
 from gridmeter import schemas
 from gridmeter.functions import calendar as cal
 from gridmeter.functions.energy import kwh_exact
 from gridmeter.functions.numeric import WIDE, exact, mean_double, pct, to_double
+from gridmeter.functions.sqltext import KWH, W, sql_mean, sql_pct
 from gridmeter.operators import runs as run_ops
 from gridmeter.sources import lines as landed
-from gridmeter.functions.sqltext import KWH, W, sql_mean, sql_pct
 from gridmeter.sources import sinks
 from gridmeter.sources.lines import VALID_LINES_SQL
 
@@ -267,8 +269,6 @@ def device_totals(stream: DataFrame, table_dir: str, checkpoint: str) -> Streami
 
 
 def _totals_schema(spark: SparkSession):
-    from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
-
     return StructType(
         [
             StructField("device_id", StringType()),
@@ -367,8 +367,6 @@ def high_load_alerts(
 
 
 def _alert_schema():
-    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
-
     return StructType(
         [
             StructField("device_id", StringType()),
