@@ -7,7 +7,8 @@ from gridmeter.sources import tables
 
 
 def as_set(df):
-    return sorted(tuple(r) for r in df.collect())
+    rows = [tuple(r) for r in df.collect()]
+    return sorted(rows, key=lambda row: tuple((v is None, "" if v is None else v) for v in row))
 
 
 def test_results_ignore_partitioning_and_order(spark, odd):
@@ -47,3 +48,15 @@ def test_runs_of_one_device_never_overlap(spark, odd):
     for a, b in zip(rows, rows[1:]):
         if a["device_id"] == b["device_id"]:
             assert a["window_end"] < b["window_start"]
+
+
+def test_split_buckets_agree_on_real_data(spark, sf001):
+    r = tables.readings(spark, sf001)
+    for gap in (None, 1):
+        whole = as_set(runs.sustained_runs(r, max_gap=gap))
+        split = as_set(runs.sustained_runs(r, max_gap=gap, rows_per_bucket=10))
+        assert whole == split and len(whole) > 0
+    grouped = runs.label_runs(r, 800, rows_per_bucket=10)
+    assert as_set(grouped.select("device_id", "timestamp", "wattage", "run_grp")) == as_set(
+        runs.run_groups(r).select("device_id", "timestamp", "wattage", "run_grp")
+    )
