@@ -36,7 +36,8 @@ def peak_by_hour(readings: DataFrame) -> DataFrame:
     """Average and peak clean wattage per wall-clock hour, ordered by hour.
 
     ``avg_kwh`` is the mean kWh times 1000, which is watt-hours per reading
-    despite its name; it is kept for continuity with the original report.
+    despite its name; the column keeps that name so existing consumers of
+    the report keep working.
     """
     agg = (
         _clean(readings)

@@ -75,7 +75,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_sql_statement(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert mismatches(job(spark, data_dir), data_dir, sql) == []
 
