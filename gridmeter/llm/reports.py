@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmeter.llm import id_blocks, packing, token_counts, trie_bpe
+from gridmeter.llm import id_blocks, order_minhash, packing, token_counts, trie_bpe
 from gridmeter.session import run_location
 
 
@@ -40,3 +40,17 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the training sequences of 2048 tokens."""
     packed = packing.pack_documents(_table(spark, data_dir, "documents"), content=F.crc32("ids").alias("ids_crc32"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def edited_text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and of a half-rewritten copy, with their likeness."""
+    found = order_minhash.edited_fingerprints(_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        order_minhash.fingerprint(F.col("signature")).alias("fingerprint"),
+        order_minhash.fingerprint(F.col("edited_signature")).alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
