@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmeter.llm import id_blocks, order_minhash, packing, token_counts, trie_bpe
+from gridmeter.llm import id_blocks, order_minhash, packing, shingle_links, token_counts, trie_bpe
 from gridmeter.session import run_location
 
 
@@ -54,3 +54,8 @@ def edited_text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, at 85 % of shared shingles."""
+    return shingle_links.near_duplicates(_table(spark, data_dir, "documents"), percent=85)
