@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmeter.llm import id_blocks, order_minhash, packing, shingle_links, token_counts, trie_bpe
+from gridmeter.llm import id_blocks, order_minhash, packing, shingle_links, token_counts, trie_bpe, vector_links
 from gridmeter.session import run_location
 
 
@@ -59,3 +59,8 @@ def edited_text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, at 85 % of shared shingles."""
     return shingle_links.near_duplicates(_table(spark, data_dir, "documents"), percent=85)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vectors each vector is linked with at cosine 0.9, and its group."""
+    return vector_links.near_vectors(_table(spark, data_dir, "embeddings"))

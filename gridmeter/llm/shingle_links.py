@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmeter.llm.cells import into_cells, whole_cells
 from gridmeter.llm.components import connected_components
 from gridmeter.llm.wordhash import hash_words, mix, text_blocks
 from gridmeter.session import run_location
@@ -36,11 +37,8 @@ WORDS = 5
 BANDS, WIDTH = 32, 6
 REGISTERS = BANDS * WIDTH
 SCALE = 1.1
-LOWEST, HIGHEST = 0, 255
 #: A pair is confirmed unless its likeliest similarity is this far below the wanted one (three standard errors).
 SLACK = 0.08
-#: Members of a bucket compared in one task; larger buckets are cut into blocks.
-BLOCK_ROWS = 4096
 
 _ODD = np.random.default_rng(23).integers(0, 1 << 32, (REGISTERS, 1), np.uint32) | np.uint32(1)
 _SHIFT = np.random.default_rng(29).integers(0, 1 << 32, (REGISTERS, 1), np.uint32)
@@ -72,33 +70,27 @@ def registers(shingles: np.ndarray) -> bytes:
     for at in range(0, len(values), 4096):
         np.minimum(low, (values[at : at + 4096] * _ODD + _SHIFT).min(axis=1), out=low)
     smallest = -np.log1p(-(low + 0.5) / 2.0**32)
-    return np.clip(np.floor(32 - np.log(smallest) / np.log(SCALE)), LOWEST, HIGHEST).astype(np.uint8).tobytes()
+    return np.clip(np.floor(32 - np.log(smallest) / np.log(SCALE)), 0, 255).astype(np.uint8).tobytes()
 
 
-def likeliest_similarity(above: np.ndarray, below: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-    """Jaccard similarity at which the numbers of larger and smaller registers are likeliest.
+def likely_similar(above: np.ndarray, below: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, least: float) -> np.ndarray:
+    """Whether two sets' likeliest Jaccard similarity is ``least`` or more.
 
-    The sizes are known, so the likelihood has one unknown; it is compared on a
-    grid and refined around its peak.
+    ``above`` and ``below`` count the registers in which the first set has the
+    larger and the smaller value.  The sizes are known, so the likelihood of
+    these counts has one peak; it lies higher if the likelihood still rises at
+    ``least``.
     """
     u, v = size_a / (size_a + size_b), size_b / (size_a + size_b)
-    equal = REGISTERS - above - below
-    top = np.minimum(u / v, v / u)
 
     def share(x):
-        return -np.log1p(-np.clip(x, 0, 1) * (SCALE - 1) / SCALE) / np.log(SCALE)
+        return -np.log1p(-x * (SCALE - 1) / SCALE) / np.log(SCALE)
 
     def fit(j):
-        p, q = share(u - v * j), share(v - u * j)
-        floor = 1e-12
-        return above * np.log(p + floor) + below * np.log(q + floor) + equal * np.log(np.maximum(1 - p - q, floor))
+        p, q = share(np.maximum(u - v * j, 1e-9)), share(np.maximum(v - u * j, 1e-9))
+        return above * np.log(p) + below * np.log(q) + (REGISTERS - above - below) * np.log(1 - p - q)
 
-    lower, upper = np.zeros_like(u), top
-    for _ in range(20):
-        third = (upper - lower) / 3
-        left = fit(lower + third) > fit(upper - third)
-        lower, upper = np.where(left, lower, lower + third), np.where(left, upper - third, upper)
-    return (lower + upper) / 2
+    return (np.minimum(u, v) >= least * np.maximum(u, v)) & (fit(least + 1e-4) > fit(least - 1e-4))
 
 
 def document_sketches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -130,26 +122,14 @@ def _bucket_pairs(table: dict[str, np.ndarray], least: float, everything: bool)
     n = len(table["doc_id"])
     codes, sizes, group, side = table["registers"], table["n_shingles"].astype(float), table["component_id"], table["side"]
     found = []
-    for i in range(0, n - 1):
+    for i in range(n - 1):
         rest = np.arange(i + 1, n)
         # Blocks of one bucket are compared across; within a block only where it is alone.
         rest = rest[(group[rest] != group[i]) & ((side[rest] != side[i]) | (side[i] == 0))]
-        if everything:
-            small, large = np.minimum(sizes[rest], sizes[i]), np.maximum(sizes[rest], sizes[i])
-            rest = rest[small >= least * large]
-        if not len(rest):
-            continue
-        above = (codes[i] > codes[rest]).sum(axis=1)
-        below = (codes[i] < codes[rest]).sum(axis=1)
-        close = above + below <= 2 * (1 - least) * REGISTERS
-        rest, above, below = rest[close], above[close], below[close]
-        if len(rest):
-            guess = likeliest_similarity(above, below, np.full(len(rest), sizes[i]), sizes[rest])
-            keep = guess >= least
-            found.append((np.full(keep.sum(), i), rest[keep], guess[keep]))
-    if not found:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    a, b, guess = (np.concatenate(x) for x in zip(*found))
+        above, below = (codes[i] > codes[rest]).sum(axis=1), (codes[i] < codes[rest]).sum(axis=1)
+        keep = likely_similar(above, below, sizes[i], sizes[rest], least)
+        found.append((np.full(keep.sum(), i), rest[keep], (above + below)[keep]))
+    a, b, unequal = (np.concatenate(x) for x in zip(*found))
     if not everything and n > 2:
         parent = list(range(n))
 
@@ -159,7 +139,7 @@ def _bucket_pairs(table: dict[str, np.ndarray], least: float, everything: bool)
             return x
 
         chosen = []
-        for k in np.argsort(-guess, kind="stable").tolist():
+        for k in np.argsort(unequal, kind="stable").tolist():
             x, y = root(int(a[k])), root(int(b[k]))
             if x != y:
                 parent[x] = y
@@ -174,44 +154,19 @@ def candidate_pairs(heads: DataFrame, least: float, everything: bool) -> DataFra
     ``heads`` must be stored rows: ``doc_id, n_shingles, registers, component_id``.
     """
     keys = [F.xxhash64(F.lit(i), F.substring("registers", i * WIDTH + 1, WIDTH)) for i in range(BANDS)]
-    met = heads.select("doc_id", "component_id", F.explode(F.array(*keys)).alias("bucket"))
+    met = heads.select(F.col("doc_id").alias("node"), "component_id", F.explode(F.array(*keys)).alias("bucket"))
     groups = met.groupBy("bucket").agg(F.count("*").alias("members"), F.min("component_id").alias("x"), F.max("component_id").alias("y"))
-    groups = groups.where("x < y").select("bucket", F.ceil(F.col("members") / BLOCK_ROWS).cast("int").alias("blocks"))
-    met = met.select("doc_id", "bucket").join(groups, "bucket")
-    # A bucket of several blocks is compared block by block: one cell for each pair of blocks.
-    own = F.expr("pmod(xxhash64(doc_id, bucket), blocks)").cast("int")
-    cells = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.struct(
-            F.least(own, other).alias("i"), F.greatest(own, other).alias("j"), F.when(own == other, 0).when(own < other, 1).otherwise(2).alias("side")
-        ),
-    )
-    met = met.select("doc_id", "bucket", F.explode(cells).alias("cell")).select("doc_id", F.xxhash64("bucket", "cell.i", "cell.j").alias("cell"), "cell.side")
-    met = met.join(heads, "doc_id").repartition("cell").sortWithinPartitions("cell")
+    cells = into_cells(met, groups.where("x < y")).withColumnRenamed("node", "doc_id")
+    met = cells.join(heads, "doc_id").repartition("cell").sortWithinPartitions("cell")
 
     def pairs(batches):
-        held: list[pa.Table] = []
-
-        def close(table: pa.Table, last: bool):
-            """Handle the whole cells of a table; the last one may go on in the next batch."""
-            cell = table["cell"].to_numpy()
-            edges = np.append(np.flatnonzero(np.diff(cell, prepend=cell[0] - 1 if cell[0] > 0 else cell[0] + 1)), len(cell))
+        for table, cells in whole_cells(batches):
             columns = {c: table[c].to_numpy() for c in ("doc_id", "n_shingles", "component_id", "side")}
-            codes = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
-            out = []
-            for s, e in zip(edges[:-1].tolist(), edges[1:].tolist()) if last else zip(edges[:-2].tolist(), edges[1:-1].tolist()):
-                if e - s > 1:
-                    out.append(_bucket_pairs({c: x[s:e] for c, x in columns.items()} | {"registers": codes[s:e]}, least, everything))
-            a, b = (np.concatenate([x[k] for x in out] or [np.empty(0, np.int64)]) for k in (0, 1))
-            return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"]), table[edges[-2] :]
-
-        for batch in batches:
-            if batch.num_rows:
-                found, rest = close(pa.concat_tables([*held, pa.Table.from_batches([batch])]), False)
-                held = [rest]
-                yield found
-        if held:
-            yield close(held[0], True)[0]
+            columns["registers"] = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+            out = [_bucket_pairs({c: x[rows] for c, x in columns.items()}, least, everything) for rows in cells]
+            if out:
+                a, b = (np.concatenate(x) for x in zip(*out))
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     return met.select("cell", "side", "doc_id", "n_shingles", "component_id", "registers").mapInArrow(pairs, "a long, b long").distinct()
 
