@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmeter.llm import id_blocks, order_minhash, packing, shingle_links, token_counts, trie_bpe, vector_links
+from gridmeter.llm import id_blocks, language_filter, order_minhash, packing, shingle_links, token_counts, trie_bpe, vector_links
 from gridmeter.session import run_location
 
 
@@ -64,3 +64,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many vectors each vector is linked with at cosine 0.9, and its group."""
     return vector_links.near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of those with a known one."""
+    docs = _table(spark, data_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    filters = language_filter.learn_filters(docs.where("not held_out"))
+    return language_filter.identify(docs.select("doc_id", "held_out", "text"), filters).drop("text")

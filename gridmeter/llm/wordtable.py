@@ -37,8 +37,8 @@ MAX_WORDS = 1 << 20
 
 
 @lru_cache(maxsize=1)
-def _characters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class and random key of each code point, and the powers that place keys in a block."""
+def character_kinds() -> np.ndarray:
+    """The class of each code point: mark, letter, digit, white space or other."""
     kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
     for i in range(sys.maxunicode + 1):
         first = unicodedata.category(chr(i))[0]
@@ -47,8 +47,16 @@ def _characters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for m in re.finditer(r"(.)(?:-(.))?", WHITE_SPACE, re.S):
         kinds[ord(m[1]) : ord(m[2] or m[1]) + 1] = SPACE
     kinds[0xD800:0xE000] = MARK
-    keys = np.random.default_rng(7).integers(1, 1 << 63, sys.maxunicode + 1, np.uint64)
-    return kinds, keys, np.uint64(0x9E3779B97F4A7C15)
+    return kinds
+
+
+#: Places the characters' keys in a block.
+BASE = 0x9E3779B97F4A7C15
+
+
+@lru_cache(maxsize=1)
+def _character_keys() -> np.ndarray:
+    return np.random.default_rng(7).integers(1, 1 << 63, sys.maxunicode + 1, np.uint64)
 
 
 @lru_cache(maxsize=4)
@@ -145,10 +153,9 @@ class WordTable:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each text."""
-        kinds_of, key_of, base = _characters()
         joined = TEXT_END.join([self._prepared(t) for t in texts]) + TEXT_END
         points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
-        kinds = kinds_of[points]
+        kinds = character_kinds()[points]
         starts = _segments(points, kinds, self.byte_level)
         ends = np.append(starts[1:], len(points))
         closing = points[starts] == ord(TEXT_END)
@@ -159,8 +166,8 @@ class WordTable:
             self._clear()
         size = 1 << int(len(points)).bit_length()
         sums = np.zeros(len(points) + 1, np.uint64)
-        np.cumsum(key_of[points] * _powers(int(base), size)[: len(points)], out=sums[1:])
-        inverse = pow(int(base), -1, 1 << 64)
+        np.cumsum(_character_keys()[points] * _powers(BASE, size)[: len(points)], out=sums[1:])
+        inverse = pow(BASE, -1, 1 << 64)
         hashes = (sums[ends] - sums[starts]) * _powers(inverse, size)[starts]
         del sums
         keys, at, which = np.unique(hashes, return_index=True, return_inverse=True)
