@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmeter.llm import id_blocks, language_filter, order_minhash, packing, shingle_links, token_counts, trie_bpe, vector_links
+from gridmeter.llm import (
+    backoff_scores,
+    id_blocks,
+    language_filter,
+    order_minhash,
+    packing,
+    quality_rules,
+    shingle_links,
+    token_counts,
+    trie_bpe,
+    vector_links,
+)
 from gridmeter.session import run_location
 
 
@@ -71,3 +82,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
     filters = language_filter.learn_filters(docs.where("not held_out"))
     return language_filter.identify(docs.select("doc_id", "held_out", "text"), filters).drop("text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learnt from four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _table(spark, data_dir, "documents")
+    rules = quality_rules.learn_rules(docs, _table(spark, data_dir, "labels").where(~held_out))
+    scored = rules.score(docs.select("doc_id", "text"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean log score of every document's words under the corpus's own word-pair model."""
+    return backoff_scores.backoff_scores(_table(spark, data_dir, "documents"))
