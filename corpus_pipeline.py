@@ -26,14 +26,14 @@ LEAST_LANGUAGE = 0.15
 def good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules, learnt from the ``labels`` table, don't reject."""
     rules = learn_rules(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return rules.score(docs).where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
+    return rules.score(docs, score_col="text_quality").where(F.col("text_quality") >= LEAST_QUALITY).select(docs.columns)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that the corpus's own marks teach; missing marks are filled in."""
-    found = identify(docs, learn_filters(docs))
-    found = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = identify(docs, learn_filters(docs), lang_col="text_lang", score_col="text_lang_share")
+    found = found.where((F.col("text_lang") != UNKNOWN) & (F.col("text_lang_share") >= LEAST_LANGUAGE))
+    return found.withColumn("lang", F.coalesce("lang", "text_lang")).select(docs.columns)
 
 
 def single_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -129,15 +129,17 @@ def learn_filters(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     return LanguageFilters.build({name: grams[names == name] for name in sorted(set(names))})
 
 
-def identify(docs: DataFrame, filters: LanguageFilters, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every document; columns of these names are replaced."""
+def identify(
+    docs: DataFrame, filters: LanguageFilters, text_col: str = "text", lang_col: str = "lang_pred", score_col: str = "score"
+) -> DataFrame:
+    """Add each document's language and score; columns of these names are replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(filters)
-    kept = docs.drop("lang_pred", "score")
+    kept = docs.drop(lang_col, score_col)
     at = kept.columns.index(text_col)
 
     def decide(batches):
         for batch in batches:
             names, scores = shared.value.decide(batch.column(at).to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores)], [*batch.schema.names, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores)], [*batch.schema.names, lang_col, score_col])
 
-    return kept.mapInArrow(decide, kept.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema)
+    return kept.mapInArrow(decide, kept.withColumns({lang_col: F.lit(""), score_col: F.lit(0.0)}).schema)

@@ -79,14 +79,14 @@ class RuleEnsemble:
     base: float
     weights: list[tuple[Rule, float]]
 
-    def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add ``score``, 0 to 1, to every document; a column of that name is replaced."""
-        kept = docs.drop("score")
+    def score(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
+        """Add ``score_col``, 0 to 1, to every document; a column of that name is replaced."""
+        kept = docs.drop(score_col)
         statistics = {f"rule_{k}": v for k, v in text_statistics(F.col(text_col)).items()}
         odds = F.lit(self.base)
         for rule, weight in self.weights:
             odds = odds + weight * holds(tuple((f"rule_{name}", sign, limit) for name, sign, limit in rule))
-        return kept.withColumns(statistics).withColumn("score", 1 / (1 + F.exp(-odds))).select(*kept.columns, "score")
+        return kept.withColumns(statistics).select(*kept.columns, (1 / (1 + F.exp(-odds))).alias(score_col))
 
 
 def learn_rules(docs: DataFrame, labels: DataFrame, label_col: str = "quality", max_rows: int = MAX_ROWS) -> RuleEnsemble:
