@@ -9,10 +9,10 @@ shingle sets.
 
 Equal sets are one representative from the start, so copies cost nothing.  A
 bucket first proposes each member's likeliest links only, enough to join it up.
-Once those are confirmed, a second pass proposes every remaining pair between
-different groups, so no link that matters is left out, and groups of near
-copies never expand into all their pairs.  Large buckets are dealt to several
-tasks in blocks.
+Once those are confirmed, a second pass goes through the remaining likely pairs
+between different groups and confirms them in place.  So no link that matters
+is left out, and groups of near copies never expand into all their pairs.
+Large buckets are dealt to several tasks in blocks.
 
 Cases: a text of fewer than five words has its whole word sequence as its only
 shingle.  Null and blank texts have none and are linked with nothing.
@@ -114,61 +114,96 @@ def document_sketches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(sketch, schema)
 
 
-def _bucket_pairs(table: dict[str, np.ndarray], least: float, everything: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of one bucket that may reach similarity ``least``.
-
-    ``everything``: all pairs of different groups; else a likeliest spanning forest.
-    """
-    n = len(table["doc_id"])
-    codes, sizes, group, side = table["registers"], table["n_shingles"].astype(float), table["component_id"], table["side"]
+def _likely_pairs(members: dict[str, np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of one cell's members, of different groups, that may reach ``least``; the likeliest first."""
+    codes, sizes, group, side = (members[c] for c in ("registers", "n_shingles", "component_id", "side"))
     found = []
-    for i in range(n - 1):
-        rest = np.arange(i + 1, n)
-        # Blocks of one bucket are compared across; within a block only where it is alone.
+    for i in range(len(codes) - 1):
+        rest = np.arange(i + 1, len(codes))
         rest = rest[(group[rest] != group[i]) & ((side[rest] != side[i]) | (side[i] == 0))]
         above, below = (codes[i] > codes[rest]).sum(axis=1), (codes[i] < codes[rest]).sum(axis=1)
         keep = likely_similar(above, below, sizes[i], sizes[rest], least)
         found.append((np.full(keep.sum(), i), rest[keep], (above + below)[keep]))
     a, b, unequal = (np.concatenate(x) for x in zip(*found))
-    if not everything and n > 2:
-        parent = list(range(n))
+    order = np.argsort(unequal, kind="stable")
+    return a[order], b[order]
+
+
+def _first_met(codes: np.ndarray, a: np.ndarray, b: np.ndarray, band: int) -> np.ndarray:
+    """Whether each pair agrees in no band before ``band``."""
+    out = np.ones(len(a), bool)
+    for i in range(band):
+        part = codes[:, i * WIDTH : (i + 1) * WIDTH]
+        out &= (part[a] != part[b]).any(axis=1)
+    return out
 
-        def root(x):
-            while parent[x] != x:
-                parent[x] = x = parent[parent[x]]
-            return x
 
-        chosen = []
-        for k in np.argsort(unequal, kind="stable").tolist():
-            x, y = root(int(a[k])), root(int(b[k]))
-            if x != y:
-                parent[x] = y
-                chosen.append(k)
-        a, b = a[chosen], b[chosen]
-    return table["doc_id"][a], table["doc_id"][b]
+def _joining(groups: np.ndarray, pairs, accept) -> list[int]:
+    """The pairs that join two groups, in order, if ``accept`` agrees; pairs within a joined group are passed over."""
+    parent = {g: g for g in groups.tolist()}
 
+    def root(x):
+        while parent[x] != x:
+            parent[x] = x = parent[parent[x]]
+        return x
 
-def candidate_pairs(heads: DataFrame, least: float, everything: bool) -> DataFrame:
-    """Distinct pairs ``a < b`` of ``heads`` that meet in a bucket and may reach ``least``.
+    chosen = []
+    for k, (i, j) in enumerate(zip(pairs[0].tolist(), pairs[1].tolist())):
+        x, y = root(groups[i].item()), root(groups[j].item())
+        if x != y and accept(i, j):
+            parent[x] = y
+            chosen.append(k)
+    return chosen
 
-    ``heads`` must be stored rows: ``doc_id, n_shingles, registers, component_id``.
+
+def cell_links(heads: DataFrame, percent: int, sets: DataFrame | None = None) -> DataFrame:
+    """Distinct pairs ``a < b`` that join up the members of each bucket.
+
+    ``heads`` must be stored rows: ``doc_id, n_shingles, registers,
+    component_id``.  Without ``sets`` the pairs are a likeliest spanning forest,
+    still to be confirmed.  With them every likely pair between two groups is
+    confirmed in place, until the groups are joined.
     """
-    keys = [F.xxhash64(F.lit(i), F.substring("registers", i * WIDTH + 1, WIDTH)) for i in range(BANDS)]
-    met = heads.select(F.col("doc_id").alias("node"), "component_id", F.explode(F.array(*keys)).alias("bucket"))
+    least, confirm = percent / 100 - SLACK, sets is not None
+    bands = [F.substring("registers", i * WIDTH + 1, WIDTH) for i in range(BANDS)]
+    met = heads.select(F.col("doc_id").alias("node"), "component_id", F.posexplode(F.array(*bands)).alias("number", "code"))
+    met = met.select("node", "component_id", F.struct("number", "code").alias("bucket"))
     groups = met.groupBy("bucket").agg(F.count("*").alias("members"), F.min("component_id").alias("x"), F.max("component_id").alias("y"))
-    cells = into_cells(met, groups.where("x < y")).withColumnRenamed("node", "doc_id")
-    met = cells.join(heads, "doc_id").repartition("cell").sortWithinPartitions("cell")
+    met = into_cells(met, groups.where("x < y"), keep="bucket.number").withColumnRenamed("node", "doc_id").join(heads, "doc_id")
+    met = met.join(sets, "doc_id") if confirm else met.withColumn("shingles", F.lit(None).cast("binary"))
+    met = met.repartition("cell").sortWithinPartitions("cell")
 
-    def pairs(batches):
+    def links(batches):
         for table, cells in whole_cells(batches):
-            columns = {c: table[c].to_numpy() for c in ("doc_id", "n_shingles", "component_id", "side")}
+            columns = {c: table[c].to_numpy() for c in ("doc_id", "n_shingles", "component_id", "side", "number")}
             columns["registers"] = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
-            out = [_bucket_pairs({c: x[rows] for c, x in columns.items()}, least, everything) for rows in cells]
+            out = []
+            for rows in cells:
+                own = {c: x[rows] for c, x in columns.items()}
+                a, b = _likely_pairs(own, least)
+                full = table["shingles"][rows]
+                if confirm:
+                    new = _first_met(own["registers"], a, b, int(own["number"][0]))
+                    a, b = a[new], b[new]
+
+                def accept(i: int, j: int, full=full) -> bool:
+                    return not confirm or overlap(full[i].as_py(), full[j].as_py(), percent)
+
+                chosen = _joining(own["component_id"], (a, b), accept)
+                out.append((own["doc_id"][a[chosen]], own["doc_id"][b[chosen]]))
             if out:
                 a, b = (np.concatenate(x) for x in zip(*out))
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    return met.select("cell", "side", "doc_id", "n_shingles", "component_id", "registers").mapInArrow(pairs, "a long, b long").distinct()
+    columns = met.select("cell", "side", "number", "doc_id", "n_shingles", "component_id", "registers", "shingles")
+    return columns.mapInArrow(links, "a long, b long").distinct()
+
+
+def overlap(a: bytes, b: bytes, percent: int) -> bool:
+    """Whether two full sets share at least ``percent`` hundredths of their union."""
+    both = np.sort(np.frombuffer(a + b, np.uint64), kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -190,12 +225,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def check(batches):
         for batch in batches:
-            kept = []
-            for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                size = (len(a) + len(b)) // 8
-                both = np.sort(np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)]), kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                kept.append(100 * shared >= percent * (size - shared))
+            kept = [overlap(a, b, percent) for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
     first, second = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
@@ -217,10 +247,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     heads = heads.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"))
     heads.where("doc_id is not null").write.parquet(f"{place}/heads")
     heads = spark.read.parquet(f"{place}/heads")
-    least = percent / 100 - SLACK
 
     single = heads.select("doc_id", "n_shingles", "registers", F.col("doc_id").alias("component_id"))
-    candidate_pairs(single, least, False).write.parquet(f"{place}/pairs")
+    cell_links(single, percent).write.parquet(f"{place}/pairs")
     pairs = spark.read.parquet(f"{place}/pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     full_sets(docs, wanted, id_col, text_col).write.parquet(f"{place}/sets")
@@ -228,12 +257,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     confirmed(pairs, sets, percent).write.parquet(f"{place}/links")
     links = spark.read.parquet(f"{place}/links")
 
-    # What is still apart after the likeliest links: every other pair between two groups.
+    # What is still apart after the likeliest links may be joined by others.
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     joined = heads.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     joined.select("doc_id", "n_shingles", "registers", "component_id").write.parquet(f"{place}/grouped")
-    others = candidate_pairs(spark.read.parquet(f"{place}/grouped"), least, True).join(pairs, ["a", "b"], "left_anti")
-    more = confirmed(others, sets, percent)
+    more = cell_links(spark.read.parquet(f"{place}/grouped"), percent, sets)
     groups = connected_components(links.union(more)).withColumnRenamed("node", "head")
 
     named = sketches.join(heads.select("digest", F.col("doc_id").alias("head")), "digest", "left").join(groups, "head", "left")
