@@ -97,17 +97,18 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark = docs.sparkSession
     texts = docs.select(F.col(text_col).alias("text"), F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc_id"))
     vocabulary = spark.sparkContext.broadcast(learn_vocabulary(texts))
+    size = HEAD
     parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def count_head(batches):
         for batch in batches:
             for _, block in text_blocks(batch, 0):
                 _, _, _, before, word = vocabulary.value.pairs(block)
-                head = (before < HEAD) & (word < HEAD)
-                yield _counted(*np.unique(before[head] * HEAD + word[head], return_counts=True))
+                head = (before < size) & (word < size)
+                yield _counted(*np.unique(before[head] * size + word[head], return_counts=True))
 
     found = texts.select("text").mapInArrow(count_head, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(HEAD * HEAD, np.int64)
+    table = np.zeros(size * size, np.int64)
     table[found["key"].to_numpy()] = found["n"].to_numpy()
     head_counts = spark.sparkContext.broadcast(table)
 
@@ -119,9 +120,9 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             sums, counts = np.zeros(len(ids)), np.zeros(len(ids), np.int64)
             for rows, block in text_blocks(batch, 0):
                 first_text, first, text, before, word = words.pairs(block)
-                head = (before < HEAD) & (word < HEAD)
-                known = words.log_score(before[head], word[head], head_counts.value[before[head] * HEAD + word[head]])
-                own = np.bincount(text[head], known, len(block))
+                head = (before < size) & (word < size)
+                known = words.log_score(before[head], word[head], head_counts.value[before[head] * size + word[head]])
+                own = np.bincount(text[head], known, len(block)).astype(float)
                 own[first_text] += words.log_share(first)
                 sums[rows] = own
                 counts[rows] = np.bincount(text[head], minlength=len(block)) + np.bincount(first_text, minlength=len(block))

@@ -38,8 +38,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     place = run_location(spark, "components")
     a, b = links.columns
-    both = links.select(F.greatest(a, b).cast("long").alias("a"), F.least(a, b).cast("long").alias("b"))
-    both.where(f"{a} is not null and {b} is not null").distinct().write.parquet(f"{place}/0")
+    both = links.dropna().select(F.greatest(a, b).cast("long").alias("a"), F.least(a, b).cast("long").alias("b"))
+    both.distinct().write.parquet(f"{place}/0")
     step, seen = 0, None
     nodes = spark.read.parquet(f"{place}/0")
     current = nodes.where("a > b")

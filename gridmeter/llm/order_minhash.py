@@ -78,7 +78,7 @@ def with_signature(df: DataFrame, text: str, name: str) -> DataFrame:
 
         return one
 
-    df = df.withColumn(a, F.transform(F.split(text, WORD_BREAK), lambda w: F.xxhash64(w)))
+    df = df.withColumn(a, F.transform(F.array_remove(F.split(text, WORD_BREAK), ""), lambda w: F.xxhash64(w)))
     for out, keys, step in ((b, a, pair), (a, b, numbered)):
         df = df.withColumn(out, F.transform(keys, step(F.col(keys)))).withColumn(out, F.sort_array(out))
     df = df.withColumn(b, F.filter(a, two_smallest(F.col(a))))
@@ -91,8 +91,8 @@ def fingerprint(signature: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of slots in which two signatures agree, 0 to 1."""
-    return F.size(F.array_intersect(a, b)) / F.greatest(F.size(a), F.size(b))
+    """Share of slots in which two signatures agree, 0 to 1; two without slots are alike."""
+    return F.coalesce(F.try_divide(F.size(F.array_intersect(a, b)), F.greatest(F.size(a), F.size(b))), F.lit(1.0))
 
 
 def with_next(docs: DataFrame, order: str, columns: list[str]) -> DataFrame:
