@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridmeter.functions.numeric import MICRO, UNITS, WIDE, col_of, exact, exact_div, micros, round_exact, to_double
+from gridmeter.functions.numeric import LONG_LIMIT, MICRO, UNITS, WIDE, col_of, exact, exact_div, micros, round_exact, to_double
 
 # Units of a kWh count times a price count: 1e-12 pence; pounds are 100 pence.
 PENCE_UNIT = MICRO * MICRO
@@ -23,9 +23,12 @@ def kwh_exact(wattage: Column | str = "wattage", slot_hours: float = 1) -> Colum
     decimals; null when wattage is null.
     """
     if slot_hours == 1:
-        w = micros(wattage)
-        magnitude = exact_div(F.abs(w) + F.lit(500), F.lit(1000))
-        return F.when(w < 0, -magnitude).otherwise(magnitude).cast(UNITS)
+
+        def thousandth(w: Column) -> Column:
+            magnitude = exact_div(F.abs(w) + F.lit(500), F.lit(1000))
+            return F.when(w < 0, -magnitude).otherwise(magnitude).cast(UNITS)
+
+        return F.when(F.abs(col_of(wattage)) < LONG_LIMIT, thousandth(micros(wattage))).otherwise(thousandth(exact(wattage)))
     slot = int(round(slot_hours * MICRO))
     w = exact(wattage).cast(WIDE) * F.lit(slot)
     magnitude = exact_div(F.abs(w) + F.lit(500 * MICRO), F.lit(1000 * MICRO))

@@ -19,11 +19,11 @@ from pyspark.sql.types import DecimalType
 
 MICRO = 10**6
 # An exact count of micro-units, as summed.
-UNITS = DecimalType(20, 0)
+UNITS = DecimalType(28, 0)
 # Wide integer type for sums of products and ratio numerators.
 WIDE = DecimalType(38, 0)
-# Largest magnitude turned into micro-units; a long holds 9.2e18.
-MAX_MEASURE = 9e12
+# Below this magnitude micro-units fit a long; larger values take wide decimals.
+LONG_LIMIT = 9e12
 
 
 def col_of(c: Column | str) -> Column:
@@ -31,14 +31,16 @@ def col_of(c: Column | str) -> Column:
 
 
 def micros(c: Column | str) -> Column:
-    """The double as a long count of micro-units; null for NaN, infinity or huge values."""
+    """The double as a long count of micro-units; null from ``LONG_LIMIT`` on, as for NaN."""
     x = col_of(c)
-    return F.when(F.abs(x) < F.lit(MAX_MEASURE), F.rint(x * F.lit(float(MICRO))).cast("long"))
+    return F.when(F.abs(x) < F.lit(LONG_LIMIT), F.rint(x * F.lit(float(MICRO))).cast("long"))
 
 
 def exact(c: Column | str) -> Column:
-    """Micro-units of a stored double as an integer decimal, ready to be summed."""
-    return micros(c).cast(UNITS)
+    """Micro-units of a stored double as an integer decimal, ready to be summed; null for NaN and infinity."""
+    x = col_of(c)
+    wide = (x.try_cast(DecimalType(28, 6)) * F.lit(MICRO)).cast(UNITS)
+    return F.when(F.abs(x) < F.lit(LONG_LIMIT), micros(x).cast(UNITS)).otherwise(wide)
 
 
 def exact_div(a: Column, b: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridmeter import schemas
 from gridmeter.functions import calendar as cal
 from gridmeter.functions.energy import kwh
-from gridmeter.functions.numeric import WIDE, exact_div, micros
+from gridmeter.functions.numeric import WIDE, exact, exact_div
 from gridmeter.functions.sqltext import DOW, HOUR, ISO_WEEK, KWH
 
 
@@ -87,7 +87,7 @@ def rounded_quotient(num, den, digits: int):
 
 def expected_current(wattage="wattage", voltage="voltage"):
     """Current in amps, round(wattage / voltage, 4) on the exact quotient."""
-    return rounded_quotient(micros(wattage), micros(voltage), 4)
+    return rounded_quotient(exact(wattage), exact(voltage), 4)
 
 
 def derive_current(readings: DataFrame) -> DataFrame:

@@ -80,17 +80,20 @@ def report_run(
 
     The load is incremental into ``work_dir``: with ``reuse_load`` an
     earlier load is used as it is; otherwise files not yet loaded are
-    added first.  Returns, per report, its row count.
+    added first.  Every result is left as a table under
+    ``work_dir/reports``.  Returns, per report, its written row count.
     """
     if not reuse_load:
         incremental_load(lines, work_dir)
     loaded = committed_table(spark, work_dir, "readings")
     readings = loaded.select("timestamp", "device_id", "voltage", "current", "wattage", "is_anomaly")
     results = {**analytics_reports(readings, tariffs, devices), **dashboard_datasets(readings, tariffs, devices)}
-    counts = [
-        df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(name).alias("report"), "row_count")
-        for name, df in results.items()
-    ]
+    counts = []
+    for name, df in results.items():
+        place = f"{work_dir.rstrip('/')}/reports/{name}"
+        df.write.mode("overwrite").parquet(place)
+        written = spark.read.schema(df.schema).parquet(place)
+        counts.append(written.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(name).alias("report"), "row_count"))
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -107,7 +110,7 @@ def csv_full_refresh(
     spark: SparkSession,
     csv_path: str,
     out_dir: str,
-    tariffs: DataFrame | None = None,
+    tariffs: DataFrame,
     devices: DataFrame | None = None,
 ) -> DataFrame:
     """Full refresh from headed reading CSV files to the three checked tables.
@@ -115,19 +118,20 @@ def csv_full_refresh(
     Reads the CSV by header name, refuses (``LoadRejected``) on a null in
     any reading column or a repeated device id, then replaces the enriched
     readings, tariff and device tables under ``out_dir`` and returns their
-    row counts.  Without ``tariffs`` the default tariff is used.
+    row counts.  Without ``devices`` the device table is left as it is.
     """
     readings = tables.csv_ingest(spark, csv_path)
-    tariffs = tariffs if tariffs is not None else tables.tariff_table(spark)
-    devices = devices if devices is not None else spark.createDataFrame([], schemas.DEVICES)
     checks = constraint_check(readings, schemas.READING_COLUMNS).unionByName(
-        constraint_check(devices, ["device_id"], ["device_id"])
-    ).unionByName(constraint_check(tariffs, schemas.TARIFFS.fieldNames()))
+        constraint_check(tariffs, schemas.TARIFFS.fieldNames())
+    )
+    if devices is not None:
+        checks = checks.unionByName(constraint_check(devices, ["device_id"], ["device_id"]))
     failed = [r["rule"] for r in checks.where(F.col("violations") > 0).collect()]
     if failed:
         raise LoadRejected("load refused: " + ", ".join(sorted(set(failed))))
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("readings", "tariff_rates", "devices")}
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("readings", "tariff_rates") + (("devices",) if devices is not None else ())}
     sinks.table_refresh(enrich(readings), paths["readings"], schemas.ENRICHED_READINGS)
     sinks.table_refresh(tariffs, paths["tariff_rates"], schemas.TARIFFS)
-    sinks.table_refresh(devices, paths["devices"], schemas.DEVICES)
+    if devices is not None:
+        sinks.table_refresh(devices, paths["devices"], schemas.DEVICES)
     return table_counts({name: spark.read.parquet(p) for name, p in paths.items()})

@@ -73,10 +73,12 @@ def load_with_quarantine(lines: DataFrame, readings_path: str, quarantine_path:
     Returns the line count per (target, reason), read back from the tables.
     """
     validated = _snapshot(landed.validated_lines(lines))
-    landed.valid_readings(validated).write.mode("overwrite").parquet(readings_path)
-    landed.quarantined_lines(validated).write.mode("overwrite").parquet(quarantine_path)
-    spark = lines.sparkSession
-    return _load_counts(spark.read.parquet(readings_path), spark.read.parquet(quarantine_path))
+    good, bad = landed.valid_readings(validated), landed.quarantined_lines(validated)
+    good.write.mode("overwrite").parquet(readings_path)
+    bad.write.mode("overwrite").parquet(quarantine_path)
+    # With a declared schema a table without any rows can be read as well.
+    read = lines.sparkSession.read
+    return _load_counts(read.schema(good.schema).parquet(readings_path), read.schema(bad.schema).parquet(quarantine_path))
 
 
 # Strict full load

@@ -176,7 +176,7 @@ def resent_file_report(lines: DataFrame) -> DataFrame:
     marked = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in content]
     nulls = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in content])
     h1 = F.xxhash64(*marked, nulls)
-    h2 = F.hash(nulls, *marked).cast("long") * F.lit(4294967296) + F.hash(*marked).cast("long")
+    h2 = F.xxhash64(F.lit(1), nulls, *marked)
     files = lines.groupBy("file_name").agg(
         F.max("landed_at").alias("landed_at"),
         F.count(F.lit(1)).cast("long").alias("line_count"),

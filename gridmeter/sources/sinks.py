@@ -35,15 +35,19 @@ def csv_export(readings: DataFrame, path: str) -> None:
     """Headed CSV files sorted by timestamp, then device_id, across files.
 
     The sort is a range-partitioned ``orderBy``, so file k holds keys below
-    those of file k+1.  Timestamps are written to the second and nulls as
-    empty fields; doubles are written in their shortest round-trip form.
+    those of file k+1.  Timestamps are cut to the second before sorting,
+    text keeps its spaces and nulls are empty fields; doubles are written in their shortest round-trip form.
     """
-    out = conform(readings, schemas.READINGS).orderBy("timestamp", "device_id")
+    fraction = F.expr("make_dt_interval(0, 0, 0, extract(SECOND FROM timestamp) % 1)")
+    out = conform(readings, schemas.READINGS).withColumn("timestamp", F.col("timestamp") - fraction)
+    out = out.orderBy("timestamp", "device_id")
     (
         out.write.mode("overwrite")
         .option("header", True)
         .option("timestampNTZFormat", TIMESTAMP_TEXT)
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -8,6 +8,8 @@ correctly and the rest of the library can rely on the types.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -62,9 +64,9 @@ def reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reading_lines", schemas.READING_LINES)
 
 
-def tariff_table(spark: SparkSession, rows=None) -> DataFrame:
-    """The tariff lookup built from literal rows (the default tariff if none)."""
-    return spark.createDataFrame(rows if rows is not None else schemas.DEFAULT_TARIFF, schemas.TARIFFS)
+def tariff_table(spark: SparkSession, rows) -> DataFrame:
+    """The tariff lookup built from literal rows."""
+    return spark.createDataFrame(rows, schemas.TARIFFS)
 
 
 def device_table(spark: SparkSession, source) -> DataFrame:
@@ -75,14 +77,27 @@ def device_table(spark: SparkSession, source) -> DataFrame:
 
 
 def csv_ingest(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed reading CSV files, binding columns by header name.
+    """Read headed reading CSV files, binding each file's columns by its own header.
 
-    All fields are read as text and then cast, so the column order of the
-    file does not matter.  Timestamps are wall-clock text such as
+    All fields are read as text and then cast, and files may order their
+    columns differently.  Timestamps are wall-clock text such as
     ``2024-01-05 15:00:00``; text that is not a valid time becomes null.
     A file without ``is_anomaly`` gets the flag 0 for every row.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    is_header = F.forall(F.array(*[F.lit(c) for c in ("timestamp", "device_id", "wattage")]), lambda c: F.contains("value", c))
+    layouts: dict[str, list[str]] = {}
+    # One row per file, as in the list of files that the driver plans the read from.
+    for row in lines.where(is_header).distinct().collect():
+        layouts.setdefault(row["value"], []).append(row["file"])
+    if not layouts:
+        raise ValueError("no CSV file has a header with the reading columns")
+    return reduce(DataFrame.unionByName, [_typed_csv(spark, sorted(files)) for _, files in sorted(layouts.items())])
+
+
+def _typed_csv(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Readings from CSV files that share one header."""
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(files)
     cols = {c.strip(): c for c in raw.columns}
     exprs = []
     for field in schemas.READINGS.fields:

@@ -1,10 +1,10 @@
 """A hand-worked set of readings for exact expected results.
 
 2024-01-05 is a Friday and 2024-01-08 the Monday that starts ISO week 2.
-METER_001 has a reading exactly at the limit and a run that bridges an
-anomaly; METER_004 has a run across midnight, a week boundary and missing
-hours; METER_009 is unregistered and its run is one reading too short.
-Hours 0, 7, 16 and 20 sit on edges of the default tariff.
+KILN-1 has a reading exactly at the limit and a run that bridges an
+anomaly; LOCK-4 has a run across midnight, a week boundary and missing
+hours; MOOR-9 is unregistered and its run is one reading too short.
+Hours 0, 6, 17 and 21 begin the bands of the tariff.
 """
 
 from datetime import datetime
@@ -12,30 +12,30 @@ from datetime import datetime
 from gridmeter import schemas
 
 READINGS = [
-    ("2024-01-05 15:00:00", "METER_001", 250.0, 3.2, 800.0, 0),
-    ("2024-01-05 16:00:00", "METER_001", 250.0, 3.6, 900.0, 0),
-    ("2024-01-05 17:00:00", "METER_001", 250.0, 4.0, 1000.0, 0),
-    ("2024-01-05 18:00:00", "METER_001", 250.0, 16.0, 4000.0, 1),
-    ("2024-01-05 19:00:00", "METER_001", 250.0, 4.4, 1100.0, 0),
-    ("2024-01-05 20:00:00", "METER_001", 250.0, 2.0, 500.0, 0),
-    ("2024-01-06 16:00:00", "METER_009", 250.0, 4.8, 1200.0, 0),
-    ("2024-01-06 17:00:00", "METER_009", 250.0, 5.2, 1300.0, 0),
-    ("2024-01-07 22:00:00", "METER_004", 250.0, 3.4, 850.0, 0),
-    ("2024-01-07 23:00:00", "METER_004", 250.0, 3.8, 950.0, 0),
-    ("2024-01-08 00:00:00", "METER_004", 250.0, 4.2, 1050.0, 0),
-    ("2024-01-08 06:00:00", "METER_004", 250.0, 4.6, 1150.0, 0),
-    ("2024-01-08 07:00:00", "METER_004", 250.0, 0.8, 200.0, 0),
-    ("2024-01-08 16:00:00", "METER_004", 250.0, 0.04, 10.0, 1),
+    ("2024-01-05 15:00:00", "KILN-1", 250.0, 3.2, 800.0, 0),
+    ("2024-01-05 16:00:00", "KILN-1", 250.0, 3.6, 900.0, 0),
+    ("2024-01-05 17:00:00", "KILN-1", 250.0, 4.0, 1000.0, 0),
+    ("2024-01-05 18:00:00", "KILN-1", 250.0, 16.0, 4000.0, 1),
+    ("2024-01-05 19:00:00", "KILN-1", 250.0, 4.4, 1100.0, 0),
+    ("2024-01-05 20:00:00", "KILN-1", 250.0, 2.0, 500.0, 0),
+    ("2024-01-06 16:00:00", "MOOR-9", 250.0, 4.8, 1200.0, 0),
+    ("2024-01-06 17:00:00", "MOOR-9", 250.0, 5.2, 1300.0, 0),
+    ("2024-01-07 22:00:00", "LOCK-4", 250.0, 3.4, 850.0, 0),
+    ("2024-01-07 23:00:00", "LOCK-4", 250.0, 3.8, 950.0, 0),
+    ("2024-01-08 00:00:00", "LOCK-4", 250.0, 4.2, 1050.0, 0),
+    ("2024-01-08 06:00:00", "LOCK-4", 250.0, 4.6, 1150.0, 0),
+    ("2024-01-08 07:00:00", "LOCK-4", 250.0, 0.8, 200.0, 0),
+    ("2024-01-08 16:00:00", "LOCK-4", 250.0, 0.04, 10.0, 1),
 ]
 
 DEVICES = [
-    ("METER_001", "site-1", "Semi-detached", 3),
-    ("METER_002", "site-2", "Detached", 4),
-    ("METER_003", "site-3", "Flat", 1),
-    ("METER_004", "site-4", "Small Business", 0),
-    ("METER_005", "site-5", "Semi-detached", 2),
+    ("KILN-1", "Kiln Lane, upper meter", "Terraced", 2),
+    ("KILN-2", "Kiln Lane, lower meter", "Flat", 2),
+    ("LOCK-4", "Lock House", "Bungalow", 6),
 ]
 
+TARIFF = [("night", 0, 6, 10.0), ("day", 6, 17, 20.0), ("evening", 17, 21, 40.0), ("late", 21, 24, 20.0)]
+
 
 def ts(text):
     return datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
@@ -50,4 +50,4 @@ def devices(spark, rows=DEVICES):
 
 
 def tariffs(spark, rows=None):
-    return spark.createDataFrame(rows or schemas.DEFAULT_TARIFF, schemas.TARIFFS)
+    return spark.createDataFrame(rows or TARIFF, schemas.TARIFFS)

@@ -72,7 +72,7 @@ def test_full_load_refuses_then_loads(spark, scratch):
     with pytest.raises(loads.LoadRejected):
         loads.full_load(good, fx.tariffs(spark), twice, scratch)
     counts = {r[0]: r[1] for r in loads.full_load(good, fx.tariffs(spark), devices, scratch).collect()}
-    assert counts == {"readings": 2, "tariff_rates": 4, "devices": 5}
+    assert counts == {"readings": 2, "tariff_rates": 4, "devices": 3}
     first = sorted(map(tuple, spark.read.parquet(f"{scratch}/readings").collect()), key=str)
     loads.full_load(good, fx.tariffs(spark), devices, scratch)
     assert sorted(map(tuple, spark.read.parquet(f"{scratch}/readings").collect()), key=str) == first
@@ -108,7 +108,7 @@ def test_key_merge_independent_of_batches(spark, sf001):
 
 def test_csv_round_trip(spark, scratch):
     r = fx.readings(spark).unionByName(
-        fx.readings(spark, [("2024-03-31 01:00:00", "METER_001", None, 0.5, 120.25, None)])
+        fx.readings(spark, [("2024-03-31 01:00:00", "KILN-1", None, 0.5, 120.25, None)])
     )
     sinks.csv_export(r, f"{scratch}/csv")
     back = tables.csv_ingest(spark, f"{scratch}/csv")
@@ -122,19 +122,45 @@ def test_csv_round_trip(spark, scratch):
         text.extend(lines_[1:])
     keys = [(t.split(",")[0], t.split(",")[1]) for t in text]
     assert keys == sorted(keys)
-    assert any(t.startswith("2024-03-31 01:00:00,METER_001,,0.5,120.25,") for t in text)
+    assert any(t.startswith("2024-03-31 01:00:00,KILN-1,,0.5,120.25,") for t in text)
 
 
 def test_csv_ingest_binds_by_name_and_defaults_flag(spark, scratch):
     os.makedirs(f"{scratch}/in")
     with open(f"{scratch}/in/x.csv", "w") as fh:
-        fh.write("wattage,device_id,timestamp,current,voltage\n100.5,METER_001,2024-01-05 10:00:00,0.4,250\n")
+        fh.write("wattage,device_id,timestamp,current,voltage\n100.5,KILN-1,2024-01-05 10:00:00,0.4,250\n")
     row = tables.csv_ingest(spark, f"{scratch}/in").collect()[0]
-    assert tuple(row) == (dt.datetime(2024, 1, 5, 10), "METER_001", 250.0, 0.4, 100.5, 0)
+    assert tuple(row) == (dt.datetime(2024, 1, 5, 10), "KILN-1", 250.0, 0.4, 100.5, 0)
+
+
+def test_csv_files_with_different_column_orders(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    for name, text in {
+        "a.csv": "timestamp,device_id,voltage,current,wattage,is_anomaly\n2024-01-05 10:00:00,KILN-1,250,0.4,100.5,0\n",
+        "b.csv": "is_anomaly,wattage,voltage,device_id,current,timestamp\n1,90,240,KILN-2,0.3,2024-01-05 11:00:00\n",
+    }.items():
+        with open(f"{scratch}/in/{name}", "w") as fh:
+            fh.write(text)
+    got = sorted(tuple(r)[1:] for r in tables.csv_ingest(spark, f"{scratch}/in").collect())
+    assert got == [("KILN-1", 250.0, 0.4, 100.5, 0), ("KILN-2", 240.0, 0.3, 90.0, 1)]
+
+
+def test_csv_export_sorts_written_seconds_and_keeps_spaces(spark, scratch):
+    rows = [(dt.datetime(2024, 1, 5, 10, 0, 0, 100000), "b", 1.0, 1.0, 1.0, 0), (dt.datetime(2024, 1, 5, 10, 0, 0, 900000), " a ", 1.0, 1.0, 1.0, 0)]
+    sinks.csv_export(spark.createDataFrame(rows, schemas.READINGS), f"{scratch}/out")
+    lines_ = [line for f in sorted(glob.glob(f"{scratch}/out/part-*.csv")) for line in open(f).read().splitlines()[1:]]
+    assert [line.split(",")[1].strip('"') for line in lines_] == [" a ", "b"]
+
+
+def test_load_without_invalid_lines_leaves_an_empty_quarantine(spark, scratch, sf001):
+    lines_ = tables.reading_lines(spark, sf001).where("wattage = '100.0' or wattage rlike '^[0-9]+[.][0-9]+$'")
+    good = lines_.where("device_id rlike '^EM' and timestamp rlike '^2024' and is_anomaly in ('0', '1') and voltage is not null and current is not null")
+    counts = loads.load_with_quarantine(good.limit(20), f"{scratch}/r", f"{scratch}/q").collect()
+    assert sum(r["line_count"] for r in counts) == 20
 
 
 def test_month_partitioned_write(spark, scratch):
-    r = fx.readings(spark).unionByName(fx.readings(spark, [("2024-02-01 00:00:00", "METER_002", 240.0, 1.0, 240.0, 0)]))
+    r = fx.readings(spark).unionByName(fx.readings(spark, [("2024-02-01 00:00:00", "KILN-2", 240.0, 1.0, 240.0, 0)]))
     sinks.write_month_partitioned(r, scratch)
     assert sorted(os.path.basename(p) for p in glob.glob(f"{scratch}/month=*")) == ["month=2024-01-01", "month=2024-02-01"]
     whole = spark.read.parquet(scratch)
@@ -180,10 +206,10 @@ def test_constraint_check_and_csv_full_refresh(spark, scratch):
     rules = {r[0]: r[1] for r in constraint_check(devs.unionByName(devs.limit(1)), ["device_id"], ["device_id"]).collect()}
     assert rules == {"null_device_id": 0, "repeated_key": 1}
     sinks.csv_export(fx.readings(spark), f"{scratch}/csv")
-    counts = {r[0]: r[1] for r in csv_full_refresh(spark, f"{scratch}/csv", f"{scratch}/out", devices=devs).collect()}
-    assert counts == {"readings": 14, "tariff_rates": 4, "devices": 5}
+    counts = {r[0]: r[1] for r in csv_full_refresh(spark, f"{scratch}/csv", f"{scratch}/out", fx.tariffs(spark), devs).collect()}
+    assert counts == {"readings": 14, "tariff_rates": 4, "devices": 3}
     with pytest.raises(loads.LoadRejected):
-        csv_full_refresh(spark, f"{scratch}/csv", f"{scratch}/out2", devices=devs.unionByName(devs))
+        csv_full_refresh(spark, f"{scratch}/csv", f"{scratch}/out2", fx.tariffs(spark), devs.unionByName(devs))
 
 
 def test_sql_query_over_named_frames(spark):

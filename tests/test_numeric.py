@@ -51,3 +51,10 @@ def test_ties_round_away_from_zero(spark):
     assert got == [0.3, -0.3, 0.4, 2.5]
     k = [r[0] for r in spark.createDataFrame([(0.0005,), (-0.0005,), (0.0015,)], "w double").select(kwh_exact("w")).collect()]
     assert [int(x) for x in k] == [1, -1, 2]
+
+
+def test_very_large_wattages_are_kept(spark):
+    df = spark.createDataFrame([(1e13, 250.0), (-3e15, 1e13)], "w double, v double")
+    rows = df.select(kwh_exact("w").alias("k"), expected_current("w", "v").alias("c")).collect()
+    assert [int(r["k"]) for r in rows] == [10**16, -3 * 10**18]
+    assert [r["c"] for r in rows] == [4e10, -300.0]
