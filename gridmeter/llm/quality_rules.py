@@ -64,11 +64,12 @@ def tree_rules(description: str, names: list[str]) -> list[Rule]:
     return list(rules)
 
 
-def holds(rule: Rule) -> Column:
-    """1 where all limits of a rule hold, else 0."""
+def holds(rule: Rule, statistics: Column | None = None) -> Column:
+    """1 where all limits of a rule hold, else 0; the statistics are columns or fields of a struct."""
     out = F.lit(True)
     for name, sign, limit in rule:
-        out = out & (F.col(name) <= limit if sign == "<=" else F.col(name) > limit)
+        value = F.col(name) if statistics is None else statistics[name]
+        out = out & (value <= limit if sign == "<=" else value > limit)
     return out.cast("double")
 
 
@@ -82,11 +83,16 @@ class RuleEnsemble:
     def score(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
         """Add ``score_col``, 0 to 1, to every document; a column of that name is replaced."""
         kept = docs.drop(score_col)
-        statistics = {f"rule_{k}": v for k, v in text_statistics(F.col(text_col)).items()}
-        odds = F.lit(self.base)
-        for rule, weight in self.weights:
-            odds = odds + weight * holds(tuple((f"rule_{name}", sign, limit) for name, sign, limit in rule))
-        return kept.withColumns(statistics).select(*kept.columns, (1 / (1 + F.exp(-odds))).alias(score_col))
+        statistics = F.struct(*[v.alias(k) for k, v in text_statistics(F.col(text_col)).items()])
+
+        def score(own: Column) -> Column:
+            odds = F.lit(self.base)
+            for rule, weight in self.weights:
+                odds = odds + weight * holds(rule, own)
+            return 1 / (1 + F.exp(-odds))
+
+        # Bound to a lambda's variable, the statistics are worked out once for all rules, in a filter too.
+        return kept.withColumn(score_col, F.transform(F.array(statistics), score)[0])
 
 
 def learn_rules(docs: DataFrame, labels: DataFrame, label_col: str = "quality", max_rows: int = MAX_ROWS) -> RuleEnsemble:
