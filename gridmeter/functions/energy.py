@@ -1,7 +1,7 @@
-"""Energy and price expressions on exact micro-unit counts.
+"""Energy and price expressions on exact counts of billionths.
 
-kWh are counted in micro-kWh, prices in micro-pence per kWh, so an energy
-times a price is a count of 1e-12 pence.
+Energies are counted in billionths of a kWh and prices in billionths of a penny
+per kWh, so an energy times a price is a count of 1e-18 pence.
 """
 
 from __future__ import annotations
@@ -9,30 +9,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridmeter.functions.numeric import LONG_LIMIT, MICRO, UNITS, WIDE, col_of, exact, exact_div, micros, round_exact, to_double
+from gridmeter.functions.numeric import BILLION, UNITS, WIDE, col_of, exact, exact_div, round_exact, to_double
 
-# Units of a kWh count times a price count: 1e-12 pence; pounds are 100 pence.
-PENCE_UNIT = MICRO * MICRO
+# Units of a kWh count times a price count: 1e-18 pence; pounds are 100 pence.
+PENCE_UNIT = BILLION * BILLION
 GBP_UNIT = PENCE_UNIT * 100
 
 
 def kwh_exact(wattage: Column | str = "wattage", slot_hours: float = 1) -> Column:
-    """Micro-kWh of one reading: round(wattage * slot_hours / 1000, 6), exact.
+    """Energy of one reading, round(wattage * slot_hours / 1000, 6), as a count of billionths of a kWh.
 
-    Half away from zero on the exact value for wattages with up to six
-    decimals; null when wattage is null.
+    Half away from zero on the exact value; null when wattage is null.
     """
-    if slot_hours == 1:
-
-        def thousandth(w: Column) -> Column:
-            magnitude = exact_div(F.abs(w) + F.lit(500), F.lit(1000))
-            return F.when(w < 0, -magnitude).otherwise(magnitude).cast(UNITS)
-
-        return F.when(F.abs(col_of(wattage)) < LONG_LIMIT, thousandth(micros(wattage))).otherwise(thousandth(exact(wattage)))
-    slot = int(round(slot_hours * MICRO))
-    w = exact(wattage).cast(WIDE) * F.lit(slot)
-    magnitude = exact_div(F.abs(w) + F.lit(500 * MICRO), F.lit(1000 * MICRO))
-    return F.when(w < 0, -magnitude).otherwise(magnitude).cast(WIDE)
+    w, millionth = exact(wattage), 10**6
+    if slot_hours != 1:
+        w, millionth = w.cast(WIDE) * F.lit(int(round(slot_hours * 10**6))), 10**12
+    magnitude = exact_div(F.abs(w) + F.lit(millionth // 2), F.lit(millionth)).cast(UNITS) * F.lit(1000)
+    return F.when(w < 0, -magnitude).otherwise(magnitude).cast(UNITS)
 
 
 def kwh(wattage: Column | str = "wattage", slot_hours: float = 1) -> Column:
@@ -41,12 +34,12 @@ def kwh(wattage: Column | str = "wattage", slot_hours: float = 1) -> Column:
 
 
 def rate_exact(rate: Column | str = "rate_pence_per_kwh") -> Column:
-    """Micro-pence per kWh."""
+    """Billionths of a penny per kWh."""
     return exact(col_of(rate))
 
 
 def pence_to_gbp(pence: Column) -> Column:
-    """Unrounded pounds from an exact count of 1e-12 pence."""
+    """Unrounded pounds from an exact count of 1e-18 pence."""
     return to_double(pence, GBP_UNIT)
 
 
@@ -56,5 +49,5 @@ def rounded_gbp(pence: Column) -> Column:
 
 
 def pence_double(pence: Column) -> Column:
-    """Unrounded pence from an exact count of 1e-12 pence."""
+    """Unrounded pence from an exact count of 1e-18 pence."""
     return to_double(pence, PENCE_UNIT)

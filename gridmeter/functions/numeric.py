@@ -3,44 +3,42 @@
 Reports round sums and means half away from zero on the exact decimal
 value of the stored numbers.  Summing doubles would make the last digit
 depend on the order in which partitions are combined.  Instead every
-measure is turned into an integer count of micro-units (millionths of a
-watt, volt, kWh or penny) with ``rint(x * 1e6)``, which is exact for
-values with up to six decimals.  The counts are summed as integer-valued
-decimals, which never overflow and stay on Spark's fast long-backed path,
-and rounding is done with exact integer division, once per group.  Only
-the final value becomes a double.
+measure is turned into an integer count of billionths (of a watt, volt, kWh
+or penny).  Where ``rint(x * 1e9)`` gives back the stored value, that count is
+used; other values go through a wide decimal.  The counts are summed as
+integer-valued decimals, which never overflow, and rounding is done with exact
+integer division, once per group.  Only the final value becomes a double.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-MICRO = 10**6
-# An exact count of micro-units, as summed.
+#: Counts are in billionths.
+BILLION = 10**9
+# An exact count of billionths, as summed.
 UNITS = DecimalType(28, 0)
 # Wide integer type for sums of products and ratio numerators.
 WIDE = DecimalType(38, 0)
-# Below this magnitude micro-units fit a long; larger values take wide decimals.
-LONG_LIMIT = 9e12
+# Below this magnitude a double holds every count of billionths exactly.
+LONG_LIMIT = 4.5e6
 
 
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def micros(c: Column | str) -> Column:
-    """The double as a long count of micro-units; null from ``LONG_LIMIT`` on, as for NaN."""
-    x = col_of(c)
-    return F.when(F.abs(x) < F.lit(LONG_LIMIT), F.rint(x * F.lit(float(MICRO))).cast("long"))
-
-
 def exact(c: Column | str) -> Column:
-    """Micro-units of a stored double as an integer decimal, ready to be summed; null for NaN and infinity."""
+    """Billionths of a stored double as an integer decimal, ready to be summed; null for NaN and infinity."""
     x = col_of(c)
-    wide = (x.try_cast(DecimalType(28, 6)) * F.lit(MICRO)).cast(UNITS)
-    return F.when(F.abs(x) < F.lit(LONG_LIMIT), micros(x).cast(UNITS)).otherwise(wide)
+    count = F.rint(x * F.lit(float(BILLION)))
+    wide = (x.try_cast(DecimalType(27, 9)) * F.lit(BILLION)).cast(UNITS)
+    same = (F.abs(x) < F.lit(LONG_LIMIT)) & (count / F.lit(float(BILLION)) == x)
+    return F.when(same, count.cast("long").cast(UNITS)).otherwise(wide)
 
 
 def exact_div(a: Column, b: Column) -> Column:
@@ -48,12 +46,12 @@ def exact_div(a: Column, b: Column) -> Column:
     return F.call_function("div", a, b)
 
 
-def to_double(units: Column, unit: int = MICRO) -> Column:
+def to_double(units: Column, unit: int = BILLION) -> Column:
     """An exact count of units as a double: count / unit, rounded once."""
     return units.cast("double") / F.lit(float(unit))
 
 
-def round_ratio(num: Column, den: Column, digits: int, unit: int = MICRO) -> Column:
+def round_ratio(num: Column, den: Column, digits: int, unit: int = BILLION) -> Column:
     """round((num / unit) / den, digits), half away from zero, as a double.
 
     ``num`` is an exact count of ``unit``-ths and ``den`` a positive count.
@@ -63,13 +61,13 @@ def round_ratio(num: Column, den: Column, digits: int, unit: int = MICRO) -> Col
     Null when den is null or not positive.
     """
     n = num.cast(WIDE)
-    d = den.cast(WIDE) * F.lit(unit)
+    d = den.cast(WIDE) * F.lit(Decimal(unit))
     magnitude = exact_div(F.abs(n) * F.lit(2 * 10**digits) + d, d * F.lit(2))
     signed = F.when(n < 0, -magnitude).otherwise(magnitude)
     return F.when(den > 0, signed.cast("double") / F.lit(float(10**digits)))
 
 
-def round_exact(units: Column, digits: int, unit: int = MICRO) -> Column:
+def round_exact(units: Column, digits: int, unit: int = BILLION) -> Column:
     """Round an exact count of ``unit``-ths to ``digits`` decimals, half away from zero."""
     return round_ratio(units, F.lit(1), digits, unit)
 
@@ -79,7 +77,7 @@ def pct(part: Column, whole: Column, digits: int = 2) -> Column:
     return round_ratio(part.cast(WIDE) * F.lit(100), whole, digits, unit=1)
 
 
-def mean_double(total: Column, count: Column, unit: int = MICRO) -> Column:
+def mean_double(total: Column, count: Column, unit: int = BILLION) -> Column:
     """Unrounded mean from an exact sum: the sum as a double over the count.
 
     Independent of how partitions were combined.  Null for an empty group.

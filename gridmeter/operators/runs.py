@@ -7,21 +7,19 @@ do not break a run.  ``run_grp``, the number of clean low readings at or
 before a row's time (ties included), is therefore equal for the readings
 of one run, and a run is a group of high readings sharing it.
 
-``run_grp`` is a running count per meter.  A plain window partitioned by
-meter would put all of a meter's readings into one task, which fails for
-a site meter that reports many times an hour.  The count is computed in
-time buckets instead: a bucket is one meter-day, and a meter-day with more
-than ``rows_per_bucket`` readings is split into equal time slices.  Each
-bucket is numbered locally by a window, the per-bucket totals (one row per
-bucket) are prefix-summed per meter, and the offset is joined back.  Equal
-timestamps always share a bucket, so ties count as in a RANGE frame.
+A window over a meter's whole history would put a site meter that reports
+many times an hour into one task.  Readings are numbered within time slices
+instead.  Equal timestamps always share a slice, so ties count as in a RANGE
+frame.  Run reports then reduce each slice to its pieces of runs, and only the
+pieces at a slice's edges are put together per meter: at most three rows a
+slice, however many readings it holds.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmeter import schemas
@@ -30,157 +28,107 @@ from gridmeter.functions.numeric import exact, round_exact, round_ratio
 from gridmeter.operators.enrich import clean_readings
 from gridmeter.functions.sqltext import CLEAN, ISO_WEEK, ISO_YEAR, W, sql_ratio, sql_round_double
 
-# Readings of one meter numbered by one window task, at most (about).
-ROWS_PER_BUCKET = 1_000_000
-# Split meter-days are broadcast to the tagging join when there are at most
-# this many of them; beyond that they are joined by a shuffle.
-MAX_BROADCAST_SPLIT_DAYS = 100_000
-DAY_MICROS = 86_400_000_000
+#: Length of a time slice; one task numbers one meter's readings in it.
+SLICE_HOURS = 6
+HOUR_MICROS = 3_600_000_000
 
 
-def _gap_micros(max_gap) -> int:
-    if isinstance(max_gap, timedelta):
-        return int(max_gap / timedelta(microseconds=1))
-    return int(round(float(max_gap) * 3_600_000_000))
+def _micros(hours) -> int:
+    if isinstance(hours, timedelta):
+        return int(hours / timedelta(microseconds=1))
+    return int(round(float(hours) * HOUR_MICROS))
 
 
-def _with_buckets(rows: DataFrame, rows_per_bucket: int) -> DataFrame:
-    """Add ``_day`` and ``_slice``: the time bucket of each row.
-
-    Meter-days above ``rows_per_bucket`` readings are found with one small
-    aggregation.  When there are few of them (the usual case: none) their
-    list is brought to the driver and broadcast; otherwise it is joined by
-    a shuffle.
-    """
-    spark = rows.sparkSession
-    rows = rows.withColumn("_day", cal.calendar_date("timestamp"))
-    per_day = rows.groupBy("device_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
-    split = per_day.where(F.col("_n") > rows_per_bucket).select(
-        "device_id", "_day", F.ceil(F.col("_n") / F.lit(rows_per_bucket)).cast("long").alias("_k")
-    )
-    found = split.limit(MAX_BROADCAST_SPLIT_DAYS + 1).collect()
-    micros_of_day = cal.epoch_micros("timestamp") - cal.epoch_micros(F.col("_day").cast("timestamp_ntz"))
-    if not found:
-        return rows.withColumn("_slice", F.lit(0).cast("long"))
-    if len(found) <= MAX_BROADCAST_SPLIT_DAYS:
-        split = F.broadcast(spark.createDataFrame(found, split.schema))
-    tagged = rows.join(split, ["device_id", "_day"], "left")
-    slice_ = F.coalesce(
-        F.floor(micros_of_day * F.col("_k") / F.lit(DAY_MICROS)).cast("long"), F.lit(0).cast("long")
-    )
-    return tagged.withColumn("_slice", slice_).drop("_k")
-
-
-def label_runs(
-    readings: DataFrame,
-    watts: float,
-    max_gap=None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-) -> DataFrame:
-    """Clean rows with over_thresh and run_grp; with max_gap also the gap-aware _run_key.
-
-    ``rows_per_bucket`` bounds the readings one window task numbers.
-    """
-    clean = clean_readings(readings).select(
+def _sliced(readings: DataFrame, watts: float, slice_hours: float) -> DataFrame:
+    """Clean rows with their high-load flag and the start of their time slice."""
+    at = cal.epoch_micros("timestamp")
+    return clean_readings(readings).select(
         "device_id",
         "timestamp",
         "wattage",
         F.when(F.col("wattage") > F.lit(watts), 1).otherwise(0).cast("int").alias("over_thresh"),
+        (at - F.pmod(at, F.lit(_micros(slice_hours)))).alias("_slice"),
     )
-    rows = _with_buckets(clean, rows_per_bucket)
-    low = (1 - F.col("over_thresh")).cast("long")
-    bucket = ["device_id", "_day", "_slice"]
-    local = Window.partitionBy(*bucket).orderBy("timestamp")  # RANGE frame: ties share a value
-    by_bucket = Window.partitionBy("device_id").orderBy("_day", "_slice")
-    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-
-    if max_gap is None:
-        rows = rows.withColumn("_low_local", F.sum(low).over(local))
-        # The last running count of a bucket is its total; taking it from the
-        # window output reuses the window's partitioning (no second shuffle).
-        totals = rows.groupBy(*bucket).agg(F.max("_low_local").alias("_lows"))
-        offsets = totals.select(*bucket, F.coalesce(F.sum("_lows").over(before), F.lit(0)).alias("_low_off"))
-        out = rows.join(offsets, bucket, "inner")
-        return out.select(
-            "device_id",
-            "timestamp",
-            "wattage",
-            "over_thresh",
-            (F.col("_low_off") + F.col("_low_local")).cast("long").alias("run_grp"),
-        )
 
-    gap = F.lit(_gap_micros(max_gap))
-    prev = F.lag("timestamp").over(local)
-    rows = rows.withColumn(
-        "_brk",
-        F.when(
-            prev.isNotNull() & ((cal.epoch_micros("timestamp") - cal.epoch_micros(prev)) > gap), 1
-        ).otherwise(0).cast("long"),
-    )
-    rows = rows.withColumn("_low_local", F.sum(low).over(local)).withColumn(
-        "_brk_local", F.sum("_brk").over(local)
-    )
-    totals = rows.groupBy(*bucket).agg(
-        F.max("_low_local").alias("_lows"),
-        F.max("_brk_local").alias("_brks"),
-        F.min("timestamp").alias("_first"),
-        F.max("timestamp").alias("_last"),
-    )
-    prev_last = F.lag("_last").over(by_bucket)
-    totals = totals.withColumn(
-        "_first_brk",
-        F.when(
-            prev_last.isNotNull() & ((cal.epoch_micros("_first") - cal.epoch_micros(prev_last)) > gap), 1
-        ).otherwise(0).cast("long"),
-    )
-    offsets = totals.select(
-        *bucket,
-        F.coalesce(F.sum("_lows").over(before), F.lit(0)).alias("_low_off"),
-        (
-            F.coalesce(F.sum(F.col("_brks") + F.col("_first_brk")).over(before), F.lit(0))
-            + F.col("_first_brk")
-        ).alias("_brk_off"),
-    )
-    out = rows.join(offsets, bucket, "inner")
-    run_grp = F.col("_low_off") + F.col("_low_local")
-    return out.select(
-        "device_id",
-        "timestamp",
-        "wattage",
-        "over_thresh",
-        run_grp.cast("long").alias("run_grp"),
-        (run_grp + F.col("_brk_off") + F.col("_brk_local")).cast("long").alias("_run_key"),
-    )
+
+def _earlier_slices(*keys: str):
+    return Window.partitionBy(*keys).orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
 
 
-def run_groups(readings: DataFrame, watts: float = schemas.THRESHOLD_WATTS) -> DataFrame:
+def run_groups(
+    readings: DataFrame, watts: float = schemas.THRESHOLD_WATTS, slice_hours: float = SLICE_HOURS
+) -> DataFrame:
     """Each clean reading with its high-load flag and run group."""
-    return label_runs(readings, watts)
+    rows = _sliced(readings, watts, slice_hours)
+    low = (1 - F.col("over_thresh")).cast("long")
+    lows = rows.groupBy("device_id", "_slice").agg(F.sum(low).alias("_lows"))
+    earlier = F.coalesce(F.sum("_lows").over(_earlier_slices("device_id")), F.lit(0))
+    within = F.sum(low).over(Window.partitionBy("device_id", "_slice").orderBy("timestamp"))
+    return (
+        rows.withColumn("_within", within)
+        .join(lows.select("device_id", "_slice", earlier.alias("_earlier")), ["device_id", "_slice"])
+        .select("device_id", "timestamp", "wattage", "over_thresh", (F.col("_earlier") + F.col("_within")).alias("run_grp"))
+    )
+
+
+def _over(gap: Column, limit) -> Column:
+    return F.coalesce(gap > F.lit(_micros(limit)), F.lit(False)).cast("long")
 
 
-def _runs(readings, watts, min_readings, max_gap, rows_per_bucket=ROWS_PER_BUCKET) -> DataFrame:
-    labelled = label_runs(readings, watts, max_gap, rows_per_bucket)
-    key = "run_grp" if max_gap is None else "_run_key"
-    agg = (
-        labelled.where(F.col("over_thresh") == 1)
-        .groupBy("device_id", key)
+def whole_runs(readings: DataFrame, watts: float, max_gap=None, slice_hours: float = SLICE_HOURS) -> DataFrame:
+    """Every run: ``device_id, window_start, window_end, readings``, exact ``total`` and greatest wattage ``peak``.
+
+    A break is a low reading or, with ``max_gap``, too long a time without a
+    clean reading.  Within a slice a run piece is known by the breaks before it.
+    """
+    in_slice = Window.partitionBy("device_id", "_slice")
+    in_order = in_slice.orderBy("timestamp")
+    rows = _sliced(readings, watts, slice_hours)
+    breaks = (1 - F.col("over_thresh")).cast("long")
+    if max_gap is not None:
+        at = cal.epoch_micros("timestamp")
+        rows = rows.withColumn("_gap", _over(at - F.lag(at).over(in_order), max_gap))
+        breaks = breaks + F.col("_gap")
+    rows = rows.withColumn("_breaks", F.sum(breaks).over(in_order))
+    # The low readings of a slice share one row, without a piece number.
+    pieces = rows.groupBy("device_id", "_slice", F.when(F.col("over_thresh") == 1, F.col("_breaks")).alias("_piece")).agg(
+        F.min("timestamp").alias("_from"),
+        F.max("timestamp").alias("_to"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(exact("wattage")).alias("_sum"),
+        F.max("wattage").alias("_max"),
+        F.max("_breaks").alias("_breaks"),
+    )
+    piece = F.col("_piece")
+    pieces = pieces.select(
+        "*",
+        F.max("_breaks").over(in_slice).alias("_all"),
+        F.min("_from").over(in_slice).alias("_first"),
+        F.max("_to").over(in_slice).alias("_last"),
+        # One row speaks for its slice: the low readings or, without any, the first piece.
+        (F.row_number().over(in_slice.orderBy(piece.asc_nulls_first())) == 1).alias("_speaks"),
+    )
+    # Only pieces that touch a slice's edge can go on in another slice; the others stay in seats of their own.
+    inner = (piece > 0) & (piece < F.col("_all"))
+    pieces = pieces.withColumn("_seat", F.when(inner, F.col("_slice")))
+    earlier = _earlier_slices("device_id", "_seat")
+    offset = F.coalesce(F.sum(F.when(F.col("_speaks"), F.col("_all"))).over(earlier), F.lit(0))
+    if max_gap is not None:
+        since = cal.epoch_micros("_first") - cal.epoch_micros(F.max("_last").over(earlier))
+        pieces = pieces.withColumn("_gap", F.when(F.col("_speaks"), _over(since, max_gap)))
+        offset = offset + F.coalesce(F.sum("_gap").over(Window.partitionBy("device_id", "_seat").orderBy("_slice")), F.lit(0))
+    return (
+        pieces.withColumn("_run", offset + piece)
+        .where(piece.isNotNull())
+        .groupBy("device_id", "_seat", "_run")
         .agg(
-            F.min("timestamp").alias("window_start"),
-            F.max("timestamp").alias("window_end"),
-            F.count(F.lit(1)).alias("consecutive_hours"),
-            F.count("wattage").alias("_n"),
-            F.sum(exact("wattage")).alias("_s"),
-            F.max("wattage").alias("_max"),
+            F.min("_from").alias("window_start"),
+            F.max("_to").alias("window_end"),
+            F.sum("_n").alias("readings"),
+            F.sum("_sum").alias("total"),
+            F.max("_max").alias("peak"),
         )
-        .where(F.col("consecutive_hours") >= min_readings)
-    )
-    return agg.select(
-        "device_id",
-        "window_start",
-        "window_end",
-        F.col("consecutive_hours").cast("long"),
-        round_ratio(F.col("_s"), F.col("_n"), 1).alias("avg_wattage_w"),
-        round_exact(exact(F.col("_max")), 1).alias("max_wattage_w"),
+        .drop("_seat", "_run")
     )
 
 
@@ -189,14 +137,22 @@ def sustained_runs(
     watts: float = schemas.THRESHOLD_WATTS,
     min_readings: int = schemas.MIN_RUN_READINGS,
     max_gap=None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    slice_hours: float = SLICE_HOURS,
 ) -> DataFrame:
     """Every run of at least ``min_readings`` consecutive clean high readings.
 
     With ``max_gap`` (hours, or a timedelta) a run also breaks where two
     time-adjacent clean readings of the meter are more than that apart.
     """
-    return _runs(readings, watts, min_readings, max_gap, rows_per_bucket)
+    runs = whole_runs(readings, watts, max_gap, slice_hours).where(F.col("readings") >= min_readings)
+    return runs.select(
+        "device_id",
+        "window_start",
+        "window_end",
+        F.col("readings").alias("consecutive_hours"),
+        round_ratio(F.col("total"), F.col("readings"), 1).alias("avg_wattage_w"),
+        round_exact(exact("peak"), 1).alias("max_wattage_w"),
+    )
 
 
 def sustained_runs_with_gap(
@@ -206,7 +162,7 @@ def sustained_runs_with_gap(
     max_gap=1,
 ) -> DataFrame:
     """Runs that also break where consecutive clean readings are more than max_gap apart."""
-    return _runs(readings, watts, min_readings, max_gap)
+    return sustained_runs(readings, watts, min_readings, max_gap)
 
 
 def high_consumption(
@@ -217,7 +173,7 @@ def high_consumption(
     max_gap=None,
 ) -> DataFrame:
     """The k longest runs over all meters (ties by device_id, then window_start)."""
-    runs = _runs(readings, watts, min_readings, max_gap)
+    runs = sustained_runs(readings, watts, min_readings, max_gap)
     return runs.orderBy(
         F.col("consecutive_hours").desc(), F.col("device_id").asc(), F.col("window_start").asc()
     ).limit(k)
@@ -229,7 +185,7 @@ def run_summary_by_device(
     min_readings: int = schemas.MIN_RUN_READINGS,
 ) -> DataFrame:
     """Per meter: number of qualifying runs, their readings, longest run, first and last."""
-    runs = _runs(readings, watts, min_readings, None)
+    runs = sustained_runs(readings, watts, min_readings)
     return runs.groupBy("device_id").agg(
         F.count(F.lit(1)).cast("long").alias("run_count"),
         F.sum("consecutive_hours").cast("long").alias("run_readings"),
@@ -245,7 +201,7 @@ def sustained_runs_by_week(
     min_readings: int = schemas.MIN_RUN_READINGS,
 ) -> DataFrame:
     """Runs, meters with runs and run readings by ISO year and week of the run's start."""
-    runs = _runs(readings, watts, min_readings, None)
+    runs = sustained_runs(readings, watts, min_readings)
     return runs.groupBy(
         cal.iso_year("window_start").alias("iso_year"), cal.iso_week("window_start").alias("iso_week")
     ).agg(

@@ -306,7 +306,7 @@ def high_load_alerts(
     (``lines/batch_id=<id>``).  For every meter with new clean lines it
     finds the cut: the last clean low line before the earliest new one.
     Runs that start before the cut cannot change; the meter's runs from
-    the cut on are recomputed with the bucketed run labelling over the
+    the cut on are found again over the
     history from the cut, and replace the old ones in a new alert version.
     For lines that arrive roughly in time order the recomputed span is
     short, whatever the length of the history.
@@ -339,19 +339,8 @@ def high_load_alerts(
         affected = history.join(scope, "device_id", "inner").where(
             F.col("_cut").isNull() | (F.col("timestamp") >= F.col("_cut"))
         ).select(*schemas.READING_COLUMNS)
-        labelled = run_ops.label_runs(affected, watts)
-        fresh = (
-            labelled.where(F.col("over_thresh") == 1)
-            .groupBy("device_id", "run_grp")
-            .agg(
-                F.min("timestamp").alias("window_start"),
-                F.max("timestamp").alias("window_end"),
-                F.count(F.lit(1)).cast("long").alias("line_count"),
-                F.max("wattage").alias("max_wattage"),
-            )
-            .where(F.col("line_count") >= min_lines)
-            .select(*ALERT_COLUMNS)
-        )
+        found = run_ops.whole_runs(affected, watts).withColumnsRenamed({"readings": "line_count", "peak": "max_wattage"})
+        fresh = found.where(F.col("line_count") >= min_lines).select(*ALERT_COLUMNS)
         previous = sinks.read_latest(spark, f"{out_dir}/alerts", _alert_schema(), before=batch_id)
         if previous is not None:
             untouched = previous.join(scope, "device_id", "left_anti")

@@ -25,12 +25,12 @@ def test_runs_with_one_hour_gap(spark):
     assert got == [("LOCK-4", D(2024, 1, 7, 22), D(2024, 1, 8, 0), 3, 950.0, 1050.0)]
 
 
-def test_runs_split_buckets_agree(spark):
+def test_runs_do_not_depend_on_slices(spark):
     r = fx.readings(spark)
     whole = sorted(rows(runs.sustained_runs(r)))
-    split = sorted(rows(runs.sustained_runs(r, rows_per_bucket=1)))
+    split = sorted(rows(runs.sustained_runs(r, slice_hours=1)))
     assert whole == split
-    assert sorted(rows(runs.sustained_runs(r, max_gap=1, rows_per_bucket=1))) == sorted(
+    assert sorted(rows(runs.sustained_runs(r, max_gap=1, slice_hours=1))) == sorted(
         rows(runs.sustained_runs(r, max_gap=1))
     )
 

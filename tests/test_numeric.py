@@ -41,7 +41,7 @@ def test_kwh_and_current_match_decimal(spark, pairs):
     rows = df.select("w", "v", kwh_exact("w").alias("k"), expected_current("w", "v").alias("c")).collect()
     for r in rows:
         w, v = Decimal(str(r["w"])), Decimal(str(r["v"]))
-        assert Decimal(int(r["k"])) / Decimal(10**6) == (w / 1000).quantize(Decimal("0.000001"), ROUND_HALF_UP)
+        assert Decimal(int(r["k"])) / Decimal(10**9) == (w / 1000).quantize(Decimal("0.000001"), ROUND_HALF_UP)
         assert r["c"] == half_away(w / v, 4)
 
 
@@ -50,11 +50,19 @@ def test_ties_round_away_from_zero(spark):
     got = [r[0] for r in df.select(round_ratio(exact("w"), F.col("n"), 1)).collect()]
     assert got == [0.3, -0.3, 0.4, 2.5]
     k = [r[0] for r in spark.createDataFrame([(0.0005,), (-0.0005,), (0.0015,)], "w double").select(kwh_exact("w")).collect()]
-    assert [int(x) for x in k] == [1, -1, 2]
+    assert [int(x) for x in k] == [1000, -1000, 2000]
 
 
 def test_very_large_wattages_are_kept(spark):
     df = spark.createDataFrame([(1e13, 250.0), (-3e15, 1e13)], "w double, v double")
     rows = df.select(kwh_exact("w").alias("k"), expected_current("w", "v").alias("c")).collect()
-    assert [int(r["k"]) for r in rows] == [10**16, -3 * 10**18]
+    assert [int(r["k"]) for r in rows] == [10**19, -3 * 10**21]
     assert [r["c"] for r in rows] == [4e10, -300.0]
+
+
+def test_more_than_six_decimals_count(spark):
+    # Rounded to six decimals first, 0.04999999 would give 0.1.
+    df = spark.createDataFrame([(0.04999999,), (48318.12345678,), (5000000.12345678,)], "w double")
+    assert [r[0] for r in df.select(round_exact(exact("w"), 1)).collect()] == [0.0, 48318.1, 5000000.1]
+    assert [int(r[0]) for r in df.select(exact("w")).collect()] == [49999990, 48318123456780, 5000000123456780]
+    assert int(spark.createDataFrame([(0.00049999,)], "w double").select(kwh_exact("w")).first()[0]) == 0

@@ -34,7 +34,15 @@ def test_no_python_in_report_plans(spark, sf001):
         assert "Python" not in p and "ArrowEval" not in p and "BatchEval" not in p
 
 
-def test_run_windows_are_partitioned_by_bucket(spark, sf001):
+def test_runs_take_one_scan_and_one_full_shuffle(spark, sf001):
+    r = tables.readings(spark, sf001)
+    for gap in (None, 1):
+        p = plan(runs.sustained_runs(r, max_gap=gap))
+        # One shuffle deals readings to slices, the other run pieces to meters.
+        assert p.count("FileScan") == 1 and p.count("Exchange hashpartitioning") == 2
+
+
+def test_run_windows_are_partitioned_by_slice(spark, sf001):
     p = plan(runs.run_groups(tables.readings(spark, sf001)))
     assert "windowspecdefinition(device_id" in p
     assert "SinglePartition" not in p

@@ -50,13 +50,13 @@ def test_runs_of_one_device_never_overlap(spark, odd):
             assert a["window_end"] < b["window_start"]
 
 
-def test_split_buckets_agree_on_real_data(spark, sf001):
+def test_slices_do_not_change_runs(spark, sf001):
     r = tables.readings(spark, sf001)
     for gap in (None, 1):
         whole = as_set(runs.sustained_runs(r, max_gap=gap))
-        split = as_set(runs.sustained_runs(r, max_gap=gap, rows_per_bucket=10))
+        split = as_set(runs.sustained_runs(r, max_gap=gap, slice_hours=0.5))
         assert whole == split and len(whole) > 0
-    grouped = runs.label_runs(r, 800, rows_per_bucket=10)
+    grouped = runs.run_groups(r, slice_hours=0.5)
     assert as_set(grouped.select("device_id", "timestamp", "wattage", "run_grp")) == as_set(
         runs.run_groups(r).select("device_id", "timestamp", "wattage", "run_grp")
     )
