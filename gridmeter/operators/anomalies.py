@@ -95,22 +95,22 @@ def anomaly_matrix(readings: DataFrame, weeks: list[int] | None = None) -> DataF
     """Device x ISO-week grid of flag sums, with 0 for empty cells.
 
     One row per meter and one column ``week_NN`` per week, ascending.  With
-    ``weeks`` given, the plan needs no extra job to find the columns.  The
-    grid is one conditional aggregation per column, so it is computed in a
-    single pass with map-side partial sums.
+    ``weeks`` given, the plan needs no extra job to find the columns.  Flags
+    are summed per meter and week first, so only those sums are spread over
+    the columns.
     """
     if weeks is None:
         weeks = present_weeks(readings)
-    week = cal.iso_week("timestamp")
+    sums = readings.groupBy("device_id", cal.iso_week("timestamp").alias("week")).agg(F.sum("is_anomaly").alias("flags"))
     cells = [
-        F.coalesce(F.sum(F.when(week == F.lit(w), F.col("is_anomaly"))), F.lit(0))
+        F.coalesce(F.sum(F.when(F.col("week") == F.lit(w), F.col("flags"))), F.lit(0))
         .cast("long")
         .alias(f"week_{w:02d}")
         for w in sorted(weeks)
     ]
     if not cells:
         return readings.groupBy("device_id").agg(F.count(F.lit(1)).alias("_n")).select("device_id")
-    return readings.groupBy("device_id").agg(*cells)
+    return sums.groupBy("device_id").agg(*cells)
 
 
 # The same results stated in plain SQL (DuckDB dialect), used by the test suite.

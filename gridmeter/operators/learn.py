@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmeter.functions import calendar as cal
@@ -99,20 +99,21 @@ def anomaly_classifier(readings: DataFrame, model_path: str, seed: int = 42) ->
     labelled = labelled_readings(readings)
     held = holdout_flag(seed)
     train, test = labelled.where(~held), labelled.where(held)
-    hourly, overall = device_baselines(train)
-    train_anomaly_model(train, hourly, overall).write().overwrite().save(model_path)
-    hourly.write.mode("overwrite").parquet(f"{model_path}/baselines_hourly")
-    overall.write.mode("overwrite").parquet(f"{model_path}/baselines_device")
+    # Training reads the saved baselines, so the medians are worked out once.
+    for name, baseline in zip(("hourly", "device"), device_baselines(train)):
+        baseline.write.mode("overwrite").parquet(f"{model_path}/baselines_{name}")
+    train_anomaly_model(train, *saved_baselines(train.sparkSession, model_path)).write().overwrite().save(f"{model_path}/model")
     return score_with_saved_model(test, model_path)
 
 
+def saved_baselines(spark: SparkSession, model_path: str) -> tuple[DataFrame, DataFrame]:
+    """The baselines per meter-hour and per meter that belong to a saved model."""
+    return spark.read.parquet(f"{model_path}/baselines_hourly"), spark.read.parquet(f"{model_path}/baselines_device")
+
+
 def score_with_saved_model(rows: DataFrame, model_path: str) -> DataFrame:
     """Score new readings with a model saved by :func:`anomaly_classifier`."""
-    spark = rows.sparkSession
-    model = PipelineModel.load(model_path)
-    hourly = spark.read.parquet(f"{model_path}/baselines_hourly")
-    overall = spark.read.parquet(f"{model_path}/baselines_device")
-    return score_readings(model, rows, hourly, overall)
+    return score_readings(PipelineModel.load(f"{model_path}/model"), rows, *saved_baselines(rows.sparkSession, model_path))
 
 
 # Load-shape clusters
@@ -137,24 +138,26 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
     return complete.select("device_id", F.array(*[c / total for c in cols]).alias("profile"))
 
 
-def load_shape_clusters(readings: DataFrame, k: int = 4, seed: int = 1, refine_rounds: int = 20) -> DataFrame:
+def load_shape_clusters(readings: DataFrame, k: int = 4, seed: int = 1) -> DataFrame:
     """Cluster meters by daily load shape with k-means.
 
-    Spark ML's KMeans gives the first centroids; a few Lloyd rounds then
-    make sure each centroid is the mean of its members and each meter sits
-    with its nearest centroid.  The k centroids (k x 24 numbers) are the
-    only values brought to the driver.  Cluster ids are renumbered so that
-    every id from 0 is used.
+    Spark ML's KMeans gives the first centroids; rounds then go on until each
+    centroid is the mean of its members and each meter sits with its nearest
+    centroid.  A cluster that loses all members starts again at the meter
+    farthest from its centroid, so every id from 0 to k - 1 is used; with
+    fewer than k different shapes there is one cluster for each.  The k
+    centroids (k x 24 numbers) are the only values brought to the driver.
     """
     profiles = daily_profiles(readings).cache()
-    n = profiles.count()
+    n = profiles.select("profile").distinct().count()
     if n == 0:
         profiles.unpersist()
         return profiles.select("device_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")).limit(0)
     k = min(k, n)
     data = profiles.select("device_id", "profile", array_to_vector("profile").alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(data)
+    model = KMeans(k=k, seed=seed, maxIter=1000, tol=1e-9, featuresCol="features").fit(data)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
+    centers += centers[:1] * (k - len(centers))  # it may give fewer; a repeated one has no members and starts again
 
     def assign(centers):
         dist = [
@@ -167,22 +170,19 @@ def load_shape_clusters(readings: DataFrame, k: int = 4, seed: int = 1, refine_r
             cluster = F.when(dist[j] == best, F.lit(j)).otherwise(cluster)
         return profiles.select("device_id", "profile", cluster.alias("cluster"), best.alias("distance"))
 
-    assigned = assign(centers)
-    for _ in range(refine_rounds):
-        means = assigned.groupBy("cluster").agg(
-            *[F.avg(F.col("profile")[i]).alias(f"c{i}") for i in range(24)]
-        ).orderBy("cluster").collect()
-        new_centers = [[float(r[f"c{i}"]) for i in range(24)] for r in means]
-        if all(
-            math.isclose(a, b, rel_tol=0, abs_tol=1e-15) for x, y in zip(new_centers, centers) for a, b in zip(x, y)
-        ) and len(new_centers) == len(centers):
-            break
-        centers = new_centers
+    while True:
         assigned = assign(centers)
-    result = assigned.select("device_id", F.col("cluster").cast("int"), "distance")
-    used = sorted(r["cluster"] for r in result.select("cluster").distinct().collect())
-    remap = F.lit(None).cast("int")
-    for new, old in reversed(list(enumerate(used))):
-        remap = F.when(F.col("cluster") == old, F.lit(new)).otherwise(remap)
-    out = result.select("device_id", remap.alias("cluster"), "distance")
-    return out
+        # Decimal means don't depend on the order of the rows, so the same members give the same centroid.
+        means = assigned.groupBy("cluster").agg(*[F.avg(F.col("profile")[i].cast("decimal(20,18)")).alias(f"c{i}") for i in range(24)]).collect()
+        found = {r["cluster"]: [float(r[f"c{i}"]) for i in range(24)] for r in means}
+        empty = [j for j in range(k) if j not in found]
+        if empty:
+            far = assigned.orderBy(F.col("distance").desc(), "device_id").select("profile").first()
+            found[empty[0]] = list(far["profile"])
+        following = [found.get(j, c) for j, c in enumerate(centers)]
+        moved = max(math.dist(a, b) for a, b in zip(following, centers))
+        centers = following
+        if not empty and moved <= 1e-14:
+            break
+    profiles.unpersist()
+    return assigned.select("device_id", F.col("cluster").cast("int"), "distance")

@@ -184,7 +184,10 @@ def committed_table(spark: SparkSession, table_dir: str, name: str = "readings")
     path = f"{table_dir}/{name}"
     if not sinks.path_exists(spark, path):
         return None
-    data = spark.read.parquet(path)
+    # The declared columns make a table readable that has no rows yet.
+    parsed = landed.validated_lines(sinks.empty_frame(spark, schemas.READING_LINES))
+    rows = {"readings": landed.valid_readings, "quarantine": landed.quarantined_lines}[name](parsed)
+    data = spark.read.schema(rows.withColumn("batch_id", F.lit("")).schema).parquet(path)
     return data.join(log, ["file_name", "batch_id"], "left_semi").drop("batch_id")
 
 
@@ -260,11 +263,8 @@ def keyed_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def readings_full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite a readings table with the enriched readings (run twice: same table)."""
-    path = run_location(spark, "readings_full_refresh") + "/readings"
-    readings = tables.readings(spark, data_dir)
-    full_refresh(readings, path)
-    return full_refresh(readings, path)
+    """Overwrite a readings table with the enriched readings."""
+    return full_refresh(tables.readings(spark, data_dir), run_location(spark, "readings_full_refresh") + "/readings")
 
 
 def readings_load_with_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Sketch accuracy bounds and the learned models' quality laws."""
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
 
+from gridmeter import schemas
 from gridmeter.operators import approx, learn
 from gridmeter.sources import tables
 
@@ -79,3 +81,11 @@ def test_load_shape_clusters_are_a_fixed_point(spark, sf001):
         dists = {k: math.dist(profiles[d], cen) for k, cen in centroids.items()}
         assert math.isclose(dists[c], dist, rel_tol=1e-6, abs_tol=1e-12)
         assert dists[c] <= min(dists.values()) + 1e-12
+
+
+def test_clusters_with_few_different_shapes(spark):
+    # Made-up meters: two flat ones and one that peaks at noon.
+    hours = [dt.datetime(2024, 1, 5, h) for h in range(24)]
+    rows = [(t, d, 240.0, 1.0, 900.0 if d == "peak" and t.hour == 12 else 100.0, 0) for t in hours for d in ("flat-1", "flat-2", "peak")]
+    got = {r[0]: r[1] for r in learn.load_shape_clusters(spark.createDataFrame(rows, schemas.READINGS)).collect()}
+    assert got["flat-1"] == got["flat-2"] != got["peak"] and set(got.values()) == {0, 1}

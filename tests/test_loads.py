@@ -92,6 +92,12 @@ def test_incremental_load_exactly_once(spark, scratch):
     assert readings.count() == 2 and quarantine.count() == len(LINES) - 2
 
 
+def test_committed_quarantine_without_rows(spark, scratch):
+    loads.incremental_load(line_frame(spark, LINES[:2]), scratch)
+    assert loads.committed_table(spark, scratch, "quarantine").count() == 0
+    assert loads.committed_table(spark, scratch, "readings").count() == 2
+
+
 def test_key_merge_independent_of_batches(spark, sf001):
     lines = tables.reading_lines(spark, sf001)
     base_a = f"{spark.sparkContext.getCheckpointDir()}/merge-a"
