@@ -43,15 +43,14 @@ def test_tree_paths_become_rules():
     assert quality_rules.tree_rules(tree, ["x", "y"]) == [(a,), (a, ("x", "<=", 2.0)), (a, ("x", ">", 2.0)), (b,)]
 
 
-@pytest.mark.parametrize("head", [1000, 2])
-def test_backoff_scores_match_brute_force(spark, monkeypatch, head):
+@pytest.mark.parametrize(("head", "least_share"), [(1000, 1e-6), (2, 1e-6), (1000, 0.2), (2, 1.0)])
+def test_backoff_scores_match_brute_force(spark, monkeypatch, head, least_share):
     monkeypatch.setattr(backoff_scores, "HEAD", head)
-    texts = ["The cat sat", "the cat ran the cat sat", "a dog ran", "", None, "dog", "the  CAT\nsat"]
+    monkeypatch.setattr(backoff_scores, "LEAST_SHARE", least_share)
+    texts = ["The cat sat", "the cat ran the cat sat", "a dog ran", "", None, "dog", "the  CAT\nsat", "emu egg", "emu egg"]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     words = [(t or "").lower().split() for t in texts]
     total = sum(map(len, words))
-    common = {w for w, n in Counter(w for x in words for w in x).items() if n > 1}
-    words = [[w if w in common else None for w in x] for x in words]
     one, two = Counter(w for x in words for w in x), Counter(p for x in words for p in zip(x, x[1:]))
     share = lambda w: max(one[w] - 1, 1) / total
     pair = lambda a, b: (two[a, b] - 1) / one[a] if two[a, b] > 1 else 0.4 * share(b)
