@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmeter.functions import calendar as cal
-from gridmeter.functions.energy import kwh_exact, pence_double, pence_to_gbp, rate_exact, rounded_gbp
+from gridmeter.functions.energy import GBP_UNIT, kwh_exact, pence_double, pence_to_gbp, rate_exact, rounded_gbp
 from gridmeter.functions.numeric import UNITS, round_exact, round_ratio, to_double
 from gridmeter.operators.devices import device_join
 from gridmeter.operators.enrich import clean_readings, rounded_quotient
@@ -253,6 +253,44 @@ def monthly_cost_by_device(readings: DataFrame, tariffs: DataFrame, devices: Dat
     )
 
 
+def _two_bills(readings: DataFrame, tariffs: DataFrame, other: DataFrame) -> DataFrame:
+    """Exact clean kWh per meter and its bills in pence under two tariffs, from one scan of the readings."""
+
+    def rates(bands: DataFrame, name: str) -> DataFrame:
+        # Bands that overlap each bill the hour, so their rates add up; at most 24 rows.
+        return F.broadcast(band_hours(bands).groupBy("hour_of_day").agg(F.sum(rate_exact()).cast(UNITS).alias(name)))
+
+    hourly = _hourly_clean(readings).join(rates(tariffs, "rate"), "hour_of_day", "left")
+    hourly = hourly.join(rates(other, "other_rate"), "hour_of_day", "left")
+    totals = {"kwh": F.col("kwh"), "pence": F.col("kwh") * F.col("rate"), "other_pence": F.col("kwh") * F.col("other_rate")}
+    return hourly.groupBy("device_id").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in totals.items()])
+
+
+def tariff_comparison(readings: DataFrame, tariffs: DataFrame, other: DataFrame, devices: DataFrame) -> DataFrame:
+    """Each registered meter's bill under two tariffs, and what the other one would save.
+
+    An hour that a tariff doesn't cover is free under it.
+    """
+    bills = _two_bills(readings, tariffs, other).join(devices.select("device_id"), "device_id", "left_semi")
+    return bills.select(
+        "device_id",
+        round_exact(F.col("kwh"), 2).alias("total_kwh"),
+        rounded_gbp(F.col("pence")).alias("cost_gbp"),
+        rounded_gbp(F.col("other_pence")).alias("alt_cost_gbp"),
+        rounded_gbp(F.col("pence") - F.col("other_pence")).alias("saving_gbp"),
+    )
+
+
+def tariff_comparison_by_property_type(readings: DataFrame, tariffs: DataFrame, other: DataFrame, devices: DataFrame) -> DataFrame:
+    """Mean bill per property type under two tariffs; each meter weighs the same."""
+    bills = device_join(_two_bills(readings, tariffs, other), devices).groupBy("property_type")
+    sums = bills.agg(F.count(F.lit(1)).alias("device_count"), F.sum("pence").alias("pence"), F.sum("other_pence").alias("other_pence"))
+    return sums.select(
+        "property_type",
+        "device_count",
+        round_ratio(F.col("pence"), F.col("device_count"), 2, GBP_UNIT).alias("avg_cost_gbp"),
+        round_ratio(F.col("other_pence"), F.col("device_count"), 2, GBP_UNIT).alias("avg_alt_cost_gbp"),
+    )
 
 
 def tariff_band_share(readings: DataFrame, tariffs: DataFrame) -> DataFrame:

@@ -68,6 +68,60 @@ def dashboard_datasets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: The column that a report's control total adds up; the anomaly matrix adds up all its weeks.
+CONTROL_COLUMNS = {
+    "peak_by_hour": "reading_count",
+    "high_consumption": "consecutive_hours",
+    "anomaly_by_week": "anomaly_count",
+    "cost_by_device": "total_cost_gbp",
+    "load_curve": "avg_wattage",
+    "cumulative_energy": "daily_kwh",
+    "device_comparison": "total_kwh",
+}
+
+
+def publish(spark: SparkSession, results: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write every report to a table of its own under ``out_dir``, replacing an earlier one.
+
+    Returns ``report_name, row_count, control_total`` as counted in the written tables.
+    """
+    written = []
+    for name, df in results.items():
+        place = f"{out_dir.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(place)
+        measures = [CONTROL_COLUMNS[name]] if name in CONTROL_COLUMNS else [c for c in df.columns if c != "device_id"]
+        total = sum((F.coalesce(F.sum(c), F.lit(0)).cast("double") for c in measures), F.lit(0.0))
+        counted = spark.read.schema(df.schema).parquet(place).agg(F.count(F.lit(1)).alias("row_count"), total.alias("control_total"))
+        written.append(counted.select(F.lit(name).alias("report_name"), "row_count", "control_total"))
+    return reduce(DataFrame.unionByName, written)
+
+
+def publish_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four reports and the four dashboard data sets, each left behind as a table."""
+    inputs = tables.readings(spark, data_dir), tables.tariffs(spark, data_dir), tables.devices(spark, data_dir)
+    return publish(spark, {**analytics_reports(*inputs), **dashboard_datasets(*inputs)}, run_location(spark, "publish_reports"))
+
+
+#: Clean energy by household size; a meter registered with two sizes counts in both.
+ENERGY_BY_HOUSEHOLD_SIZE = """
+WITH energy AS (SELECT device_id, sum(kwh) AS kwh FROM readings WHERE is_anomaly = 0 GROUP BY device_id),
+     households AS (SELECT DISTINCT device_id, occupants FROM devices)
+SELECT occupants, count(*) AS device_count, sum(kwh) AS total_kwh
+FROM energy JOIN households USING (device_id)
+GROUP BY occupants
+"""
+
+
+def sql_report(spark: SparkSession, data_dir: str, sql: str = ENERGY_BY_HOUSEHOLD_SIZE) -> DataFrame:
+    """Answer an SQL query over the tables ``readings`` (enriched), ``tariff_rates`` and ``devices``."""
+    named = {
+        "readings": enrich(tables.readings(spark, data_dir)),
+        "tariff_rates": tables.tariffs(spark, data_dir),
+        "devices": tables.devices(spark, data_dir),
+    }
+    return tables.sql_query(spark, sql, named)
+
+
 def report_run(
     spark: SparkSession,
     lines: DataFrame,
@@ -88,13 +142,7 @@ def report_run(
     loaded = committed_table(spark, work_dir, "readings")
     readings = loaded.select("timestamp", "device_id", "voltage", "current", "wattage", "is_anomaly")
     results = {**analytics_reports(readings, tariffs, devices), **dashboard_datasets(readings, tariffs, devices)}
-    counts = []
-    for name, df in results.items():
-        place = f"{work_dir.rstrip('/')}/reports/{name}"
-        df.write.mode("overwrite").parquet(place)
-        written = spark.read.schema(df.schema).parquet(place)
-        counts.append(written.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(name).alias("report"), "row_count"))
-    return reduce(DataFrame.unionByName, counts)
+    return publish(spark, results, f"{work_dir.rstrip('/')}/reports").select(F.col("report_name").alias("report"), "row_count")
 
 
 def report_run_job(spark: SparkSession, data_dir: str) -> DataFrame:

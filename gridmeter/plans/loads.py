@@ -297,6 +297,10 @@ def readings_key_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_merge(base, tables.reading_lines(spark, data_dir))
 
 
+def resent_line_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.resent_line_repair(tables.reading_lines(spark, data_dir))
+
+
 def readings_csv_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export readings to CSV and read the files back with the readings schema."""
     path = run_location(spark, "readings_csv_export")

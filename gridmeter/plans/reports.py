@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmeter.operators import anomalies, approx, billing, enrich, learn, profiles, quality, runs, summary
+from gridmeter.operators import anomalies, approx, billing, enrich, hours, learn, profiles, quality, runs, summary
 from gridmeter.operators.devices import readings_with_devices
 from gridmeter.session import run_location
 from gridmeter.sources import tables
@@ -261,6 +261,30 @@ def sorted_readings(spark, data_dir):
     return summary.sorted_readings(_r(spark, data_dir))
 
 
+# Two suppliers' tariffs
+
+
+def tariff_comparison(spark, data_dir):
+    return billing.tariff_comparison(_r(spark, data_dir), _t(spark, data_dir), tables.other_tariffs(spark, data_dir), _d(spark, data_dir))
+
+
+def tariff_comparison_by_property_type(spark, data_dir):
+    return billing.tariff_comparison_by_property_type(
+        _r(spark, data_dir), _t(spark, data_dir), tables.other_tariffs(spark, data_dir), _d(spark, data_dir)
+    )
+
+
+# Complete hours and forecasts
+
+
+def gap_filled_hourly_energy(spark, data_dir):
+    return hours.gap_filled_hourly_energy(_r(spark, data_dir))
+
+
+def hourly_energy_forecast(spark, data_dir):
+    return hours.hourly_energy_forecast(_r(spark, data_dir), run_location(spark, "hourly_energy_forecast") + "/model")
+
+
 # Approximate aggregates
 
 

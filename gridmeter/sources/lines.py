@@ -163,6 +163,22 @@ def late_reading_report(lines: DataFrame, max_delay_hours: float = 48) -> DataFr
     )
 
 
+def resent_line_repair(lines: DataFrame) -> DataFrame:
+    """The best version of every line from an export file and its resent copy.
+
+    Each field comes from the latest copy in which it can be parsed.
+    ``conflicts`` counts the fields for which copies give different values.
+    """
+    fields = ["timestamp", "device_id", "voltage", "current", "wattage", "is_anomaly"]
+    parse = [parse_timestamp, parse_device_id, *[parse_number] * 3, parse_flag]
+    original = F.regexp_replace("file_name", r"_resend\.csv\z", ".csv")
+    parsed = lines.select(original.alias("original"), "line_no", "landed_at", "file_name", *[p(f).alias(f) for p, f in zip(parse, fields)])
+    latest = [F.max(F.when(F.col(f).isNotNull(), F.struct("landed_at", "file_name", f)))[f].alias(f) for f in fields]
+    differ = sum((F.coalesce(F.min(f) != F.max(f), F.lit(False)).cast("int") for f in fields), F.lit(0))
+    best = parsed.groupBy("original", "line_no").agg(*latest, F.count(F.lit(1)).alias("copies"), differ.alias("conflicts"))
+    return best.withColumnRenamed("original", "file_name")
+
+
 def resent_file_report(lines: DataFrame) -> DataFrame:
     """Export files whose lines repeat an earlier file's lines exactly.
 

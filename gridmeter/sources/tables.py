@@ -8,6 +8,7 @@ correctly and the rest of the library can rely on the types.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,11 @@ def tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tariff_rates", schemas.TARIFFS)
 
 
+def other_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Another supplier's time-of-use bands (``tariff_rates_alt``)."""
+    return read_table(spark, data_dir, "tariff_rates_alt", schemas.TARIFFS)
+
+
 def reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw CSV lines as landed, all values as text (``reading_lines``)."""
     return read_table(spark, data_dir, "reading_lines", schemas.READING_LINES)
@@ -112,7 +118,16 @@ def _typed_csv(spark: SparkSession, files: list[str]) -> DataFrame:
 
 
 def sql_query(spark: SparkSession, sql: str, named: dict[str, DataFrame]) -> DataFrame:
-    """Run Spark SQL (CTEs included) over DataFrames registered under the given names."""
-    for name, df in named.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    """Run a Spark SQL query (named subqueries included) over DataFrames under the given names.
+
+    The names hold inside the query only; the caller's own views stay as they are.
+    """
+    views = {name: f"query_input_{uuid.uuid4().hex}" for name in named}
+    for name, view in views.items():
+        named[name].createTempView(view)
+    try:
+        inputs = ", ".join(f"`{name}` AS (SELECT * FROM {view})" for name, view in views.items())
+        return spark.sql(f"WITH {inputs} SELECT * FROM (\n{sql.strip().rstrip(';')}\n)")
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)
