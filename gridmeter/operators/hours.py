@@ -59,7 +59,8 @@ def gap_filled_hourly_energy(readings: DataFrame) -> DataFrame:
         (F.col("hour_start") + F.make_dt_interval(hours=F.col("after"))).alias("hour_start"),
         F.when(F.col("after") == 0, F.col("energy_kwh")).alias("measured"),
     )
-    joined = filled.join(typical_hours(measured), "device_id")
+    means = typical_hours(measured).withColumnRenamed("device_id", "meter")
+    joined = filled.join(means, F.col("device_id").eqNullSafe(F.col("meter")))
     return joined.select(
         "device_id",
         "hour_start",

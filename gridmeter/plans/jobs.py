@@ -183,3 +183,53 @@ def csv_full_refresh(
     if devices is not None:
         sinks.table_refresh(devices, paths["devices"], schemas.DEVICES)
     return table_counts({name: spark.read.parquet(p) for name, p in paths.items()})
+
+
+def csv_refresh_with_rejects(spark: SparkSession, readings_csv: str, tariffs_csv: str, devices_csv: str, out_dir: str) -> DataFrame:
+    """Replace the three tables from CSV files and keep refused rows in a table ``rejects``.
+
+    A reading is refused unless all its fields are filled, and so is every
+    register row of a meter whose rows differ.  Repeated register rows are
+    taken once.  Returns, per table, its rows, its refused rows and a control
+    total, as counted in the written tables.
+    """
+    base = out_dir.rstrip("/")
+    readings = tables.csv_ingest(spark, readings_csv)
+    filled = F.lit(True)
+    for field in schemas.READINGS.fields:
+        filled = filled & F.col(field.name).isNotNull()
+        if field.dataType.typeName() == "double":
+            filled = filled & ~F.isnan(field.name)
+
+    columns = schemas.DEVICES.fieldNames()
+    rows = tables.csv_table(spark, devices_csv, schemas.DEVICES).groupBy(*columns).agg(F.count(F.lit(1)).alias("occurrences"))
+    meters = rows.groupBy("device_id").agg(F.count(F.lit(1)).alias("variants"), F.first(F.struct(*columns)).alias("row"))
+    unclear = meters.where("variants > 1").select(F.col("device_id").alias("unclear_id"))
+    refused_rows = rows.join(unclear, F.col("device_id").eqNullSafe(F.col("unclear_id")), "left_semi")
+
+    def refused(df: DataFrame, table: str, names: list[str], occurrences) -> DataFrame:
+        row = F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
+        return df.select(F.lit(table).alias("table_name"), row.alias("row_json"), occurrences.cast("long").alias("occurrences"))
+
+    sinks.table_refresh(enrich(readings.where(filled)), f"{base}/readings", schemas.ENRICHED_READINGS)
+    sinks.table_refresh(tables.csv_table(spark, tariffs_csv, schemas.TARIFFS), f"{base}/tariff_rates", schemas.TARIFFS)
+    sinks.table_refresh(meters.where("variants = 1").select("row.*"), f"{base}/devices", schemas.DEVICES)
+    rejects = refused(readings.where(~filled), "readings", schemas.READING_COLUMNS, F.lit(1))
+    rejects = rejects.unionByName(refused(refused_rows, "devices", columns, F.col("occurrences")))
+    rejects.write.mode("overwrite").parquet(f"{base}/rejects")
+
+    written = {
+        "readings": (schemas.ENRICHED_READINGS, "kwh"),
+        "tariff_rates": (schemas.TARIFFS, "rate_pence_per_kwh"),
+        "devices": (schemas.DEVICES, "occupants"),
+    }
+    counts = [
+        spark.read.schema(schema).parquet(f"{base}/{name}")
+        .agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(measure), F.lit(0)).cast("double").alias("control_total"))
+        .withColumn("table_name", F.lit(name))
+        for name, (schema, measure) in written.items()
+    ]
+    kept = spark.read.schema(rejects.schema).parquet(f"{base}/rejects").groupBy("table_name").agg(F.sum("occurrences").alias("refused"))
+    return reduce(DataFrame.unionByName, counts).join(kept, "table_name", "left").select(
+        "table_name", "row_count", F.coalesce("refused", F.lit(0)).cast("long").alias("rejected_count"), "control_total"
+    )

@@ -18,6 +18,10 @@ from pyspark.sql.types import StructType
 from gridmeter import schemas
 
 
+#: An empty CSV field is read as this and so as null, which keeps it apart from quoted empty text.
+CSV_NULL = "\0"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -101,9 +105,15 @@ def csv_ingest(spark: SparkSession, path: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [_typed_csv(spark, sorted(files)) for _, files in sorted(layouts.items())])
 
 
+def csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A headed CSV table with its columns bound by name; quoted empty text stays apart from null."""
+    raw = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"', nullValue=CSV_NULL).csv(path)
+    return raw.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def _typed_csv(spark: SparkSession, files: list[str]) -> DataFrame:
     """Readings from CSV files that share one header."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(files)
+    raw = spark.read.options(header=True, inferSchema=False, nullValue=CSV_NULL).csv(files)
     cols = {c.strip(): c for c in raw.columns}
     exprs = []
     for field in schemas.READINGS.fields:

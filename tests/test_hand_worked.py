@@ -1,6 +1,7 @@
 """Bills under two tariffs, complete hours, forecasts and repaired lines against hand-worked results."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,3 +89,21 @@ def test_queries_leave_the_callers_views_alone(spark, sf001):
     assert jobs.sql_report(spark, sf001, "SELECT count(*) AS n FROM tariff_rates; ").first()[0] == 5
     assert spark.table("readings").count() == 3
     spark.catalog.dropTempView("readings")
+
+
+def test_refused_csv_rows_are_kept_apart(spark, scratch):
+    # Made up: a reading without a wattage, one that isn't a number, and a meter registered in two ways.
+    files = {
+        "readings/a.csv": "timestamp,device_id,voltage,current,wattage,is_anomaly\n2024-01-01 00:00:00,M1,230,1,500,0\n2024-01-01 01:00:00,M1,230,1,,0\n",
+        "readings/b.csv": "wattage,is_anomaly,device_id,timestamp,current,voltage\n1500,1,M2,2024-01-01 00:00:00,7,230\nNaN,0,M2,2024-01-01 01:00:00,7,230\n",
+        "tariffs/t.csv": "tier_name,start_hour,end_hour,rate_pence_per_kwh\nall,0,24,12.5\n",
+        "devices/d.csv": 'device_id,location,property_type,occupants\nM1,"",Flat,2\nM1,"",Flat,2\nM2,,Flat,3\nM2,"",Flat,3\nM2,"",Flat,3\n',
+    }
+    for name, text in files.items():
+        path = Path(scratch, "csv", name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    for _ in range(2):
+        found = jobs.csv_refresh_with_rejects(spark, *[f"{scratch}/csv/{n}" for n in ("readings", "tariffs", "devices")], f"{scratch}/out")
+        assert {tuple(r) for r in found.collect()} == {("readings", 2, 2, 2.0), ("tariff_rates", 1, 0, 12.5), ("devices", 1, 3, 2.0)}
+    assert spark.read.parquet(f"{scratch}/out/devices").first()["location"] == ""
