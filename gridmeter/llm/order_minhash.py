@@ -6,11 +6,15 @@ smallest, in the order in which they stand in the text, and hashes that tuple.
 Two texts agree in a slot only if they share both pairs and their order, so
 moved passages lower the likeness just as changed words do.
 
+A slot that was dealt fewer than two k-mers takes the missing ones from the
+whole text, by a hash of its own.  So each slot ranks all k-mers in one fixed
+order, those dealt to it first, and likeness means the same at every length.
+
 Everything is a Spark expression over arrays within a row: no text leaves the
 JVM and no word is shuffled.
 
 Cases: null counts as the empty text.  Equal texts have equal fingerprints and
-likeness 1, empty ones too.  Characters of scripts written without blanks count
+likeness 1, empty ones too.  A single word fills its slots alone.  Characters of scripts written without blanks count
 as words.  Documents without an id stand last in id order.
 """
 
@@ -24,6 +28,8 @@ SLOT_SHIFT = 58
 #: Low bits of a sort key that hold a word's position.
 PLACE_BITS = 27
 PLACE = (1 << PLACE_BITS) - 1
+#: Bits of a sort key between the slot's number and the position.
+RANK = (1 << SLOT_SHIFT) - 1 - PLACE
 #: White space, or the end of a character that is a word by itself.
 WORD_BREAK = r"\s+|(?<=[\x{0e00}-\x{0eff}\x{3040}-\x{30ff}\x{3400}-\x{9fff}])"
 
@@ -40,7 +46,7 @@ def _times_before(keys: Column, at: Column, own: Column) -> Column:
 
 
 def with_signature(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add ``name``, the signature of the column ``text``: an integer for each slot in use.
+    """Add ``name``, the signature of the column ``text``: an integer for each slot, none for a text without words.
 
     Each step is a column of its own, so that sorting runs on plain arrays of
     numbers.
@@ -64,6 +70,22 @@ def with_signature(df: DataFrame, text: str, name: str) -> DataFrame:
     def two_smallest(keys: Column):
         return lambda x, i: (i < 2) | (slot(x) != slot(F.get(keys, i - 2)))
 
+    def missing(keys: Column, dealt: Column) -> Column:
+        """What slots with fewer than two k-mers take from the whole text."""
+
+        def first(s: Column) -> Column:
+            ranked = F.transform(keys, lambda x: F.xxhash64(F.shiftrightunsigned(x, PLACE_BITS), s).bitwiseAND(RANK).bitwiseOR(x.bitwiseAND(low)))
+            return F.transform(F.slice(F.sort_array(ranked), 1, 2), lambda x: x.bitwiseOR(F.shiftleft(s, SLOT_SHIFT)))
+
+        def partner(own: Column) -> Column:
+            return F.slice(F.filter(first(slot(own)), lambda x: x.bitwiseAND(low) != own.bitwiseAND(low)), 1, 1)
+
+        def alone(x: Column, i: Column) -> Column:
+            return ~F.coalesce(slot(F.get(dealt, i - 1)) == slot(x), F.lit(False)) & ~F.coalesce(slot(F.get(dealt, i + 1)) == slot(x), F.lit(False))
+
+        empty = F.array_except(F.lit(list(range(SLOTS))).cast("array<bigint>"), F.transform(dealt, slot))
+        return F.flatten(F.concat(F.transform(empty, first), F.transform(F.filter(dealt, alone), partner)))
+
     def in_text_order(keys: Column):
         def one(x: Column, i: Column) -> Column:
             other = F.get(keys, i + 1)
@@ -82,11 +104,13 @@ def with_signature(df: DataFrame, text: str, name: str) -> DataFrame:
     for out, keys, step in ((b, a, pair), (a, b, numbered)):
         df = df.withColumn(out, F.transform(keys, step(F.col(keys)))).withColumn(out, F.sort_array(out))
     df = df.withColumn(b, F.filter(a, two_smallest(F.col(a))))
+    lacking = (F.size(b) > 0) & (F.size(b) < 2 * SLOTS)
+    df = df.withColumn(b, F.when(lacking, F.sort_array(F.concat(b, missing(F.col(a), F.col(b))))).otherwise(F.col(b)))
     return df.withColumn(name, F.array_compact(F.transform(b, in_text_order(F.col(b))))).drop(a, b)
 
 
 def fingerprint(signature: Column) -> Column:
-    """A signature as text, eight hexadecimal digits for each slot in use."""
+    """A signature as text, eight hexadecimal digits for each slot."""
     return F.array_join(F.transform(signature, lambda x: F.lower(F.lpad(F.hex(x.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0"))), "")
 
 

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gridmeter.llm import cells, order_minhash, shingle_links, vector_links
 from gridmeter.llm.components import connected_components
@@ -98,3 +99,18 @@ def test_repeated_pairs_are_numbered(spark):
     rows = [(1, "a b " * 50), (0, "a b " * 100)]
     got = {r["doc_id"]: r["near_next"] for r in order_minhash.edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert 0 < got[1] < 1
+
+
+def test_likeness_of_short_texts_follows_order(spark):
+    """Made-up texts of 20 words: exchanged halves keep most word pairs, but only half of their orders."""
+    rng = random.Random(6)
+    texts = [["".join(rng.choices("abcdefgh", k=6)) for _ in range(20)] for _ in range(50)]
+    rows = [(" ".join(w), " ".join(w[10:] + w[:10])) for w in texts] + [("one two", "one two"), ("one", "one two"), ("", " ")]
+    frame = spark.createDataFrame(rows, "text string, turned string")
+    for name in ("text", "turned"):
+        frame = order_minhash.with_signature(frame, name, f"{name}_signature")
+    a, b = F.col("text_signature"), F.col("turned_signature")
+    got = frame.select(F.size(a), order_minhash.likeness(a, b)).collect()
+    assert [r[0] for r in got] == [order_minhash.SLOTS] * 52 + [0]
+    assert 0.25 < sum(r[1] for r in got[:50]) / 50 < 0.45
+    assert [r[1] for r in got[50:]] == [1.0, 0.0, 1.0]
