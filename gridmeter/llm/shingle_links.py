@@ -37,8 +37,9 @@ WORDS = 5
 BANDS, WIDTH = 32, 6
 REGISTERS = BANDS * WIDTH
 SCALE = 1.1
-#: A pair is confirmed unless its likeliest similarity is this far below the wanted one (three standard errors).
-SLACK = 0.08
+#: A pair is confirmed unless its likeliest similarity is this far below the wanted one.  Of equally large sets at the wanted
+#: similarity, 0.80 or more, about one pair in a million lies lower, fewer than meet in no band.
+SLACK = 0.15
 
 _ODD = np.random.default_rng(23).integers(0, 1 << 32, (REGISTERS, 1), np.uint32) | np.uint32(1)
 _SHIFT = np.random.default_rng(29).integers(0, 1 << 32, (REGISTERS, 1), np.uint32)

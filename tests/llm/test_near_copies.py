@@ -60,6 +60,14 @@ def test_near_duplicates_match_brute_force(spark, texts, monkeypatch, block_rows
     assert got == {i: (len(s), low[i], low[i] == i) for i, s in enumerate(sets)}
 
 
+def test_borderline_pair_is_confirmed(spark):
+    """Two made-up texts of similarity 0.859 whose registers suggest less than 0.77."""
+    rng = random.Random(1715)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(430)]
+    docs = spark.createDataFrame([(1, " ".join(words[:400])), (2, " ".join(words[30:]))], "doc_id long, text string")
+    assert {r["component_id"] for r in shingle_links.near_duplicates(docs, 85).collect()} == {1}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert shingle_links.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
