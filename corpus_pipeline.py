@@ -37,8 +37,18 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def single_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies, the one with the smallest id.
+
+    Rows are told apart by a stored key of their own, so ids may repeat or be
+    null: repeated rows are copies, other texts with the same id are not.
+    """
+    place = run_location(spark, "single_copies")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(f"{place}/rows")
+    rows = spark.read.parquet(f"{place}/rows")
+    groups = near_duplicates(rows, id_col="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    rank = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row_key")
+    first = groups.join(rows.select("row_key", rank.alias("rank")), "row_key").groupBy("component_id").agg(F.min("rank").alias("rank"))
+    return rows.join(first.select("rank.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

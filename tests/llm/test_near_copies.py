@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gridmeter.llm import cells, order_minhash, shingle_links, vector_links
 from gridmeter.llm.components import connected_components
 
@@ -68,6 +69,15 @@ def test_borderline_pair_is_confirmed(spark):
     assert {r["component_id"] for r in shingle_links.near_duplicates(docs, 85).collect()} == {1}
 
 
+def test_single_copies_of_repeated_clashing_and_null_ids(spark):
+    """Made-up texts; one id stands for two texts, and some rows have no id."""
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(50)) for x in "abcd")
+    rows = [(None, a), (7, a), (3, a), (3, a), (7, b), (None, c), (None, c), (None, d), (5, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.single_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, got), key=lambda r: r[1]) == [(3, a), (7, b), (None, c), (5, d)]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert shingle_links.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
