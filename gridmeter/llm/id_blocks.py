@@ -37,7 +37,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridmeter.llm.wordtable import shared_table, vocabulary
+from gridmeter.llm.wordtable import column_texts, shared_table, vocabulary
 
 MAGIC = b"TIB1"
 HEAD = struct.Struct("<4sIQ")
@@ -110,7 +110,7 @@ def write_id_blocks(
             )
 
         for batch in batches:
-            for doc, ids in zip(batch.column(0).to_pylist(), table.encode_each(batch.column(1).to_pylist())):
+            for doc, ids in zip(batch.column(0).to_pylist(), table.encode_each(column_texts(batch.column(1)))):
                 docs.append(doc)
                 parts.append(np.append(ids, np.uint32(end_id)))
                 held += len(ids) + 1

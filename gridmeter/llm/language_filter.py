@@ -32,7 +32,7 @@ LEAST_SHARE = 2e-5
 HASHES = 4
 #: Bits for each n-gram of the fullest language.
 BITS_PER_GRAM = 12
-BLOCK_CHARS = 1 << 21
+BLOCK_CHARS = 1 << 19
 UNKNOWN = "und"
 
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmeter.llm.wordtable import shared_table, vocabulary
+from gridmeter.llm.wordtable import column_texts, shared_table, vocabulary
 from gridmeter.session import run_location
 
 NO_ROOM = np.iinfo(np.int64).max
@@ -79,7 +79,7 @@ def token_pieces(
         table = shared_table(vocabulary(tokenizer))
         for batch in batches:
             rows, held = [], 0
-            for doc, ids in zip(batch.column(0).to_pylist(), table.encode_each(batch.column(1).to_pylist())):
+            for doc, ids in zip(batch.column(0).to_pylist(), table.encode_each(column_texts(batch.column(1)))):
                 data = np.append(ids, np.uint32(end_id)).astype("<u4").tobytes()
                 rows += [(doc, i, i * capacity, data[at : at + 4 * capacity]) for i, at in enumerate(range(0, len(data), 4 * capacity))]
                 held += len(data)

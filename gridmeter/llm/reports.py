@@ -11,8 +11,10 @@ from gridmeter.llm import (
     language_filter,
     order_minhash,
     packing,
+    piece_bpe,
     quality_rules,
     shingle_links,
+    token_alignment,
     token_counts,
     trie_bpe,
     vector_links,
@@ -96,3 +98,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean log score of every document's words under the corpus's own word-pair model."""
     return backoff_scores.backoff_scores(_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how usual those links are in the corpus."""
+    aligned = token_alignment.align_tokens(_table(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    found = token_alignment.link_agreement(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def pieces_encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's sentencepiece ids, begin and end included, and of the text they decode to."""
+    decoded = piece_bpe.decode_pieces(piece_bpe.encode_pieces(_table(spark, data_dir, "documents")))
+    return decoded.select(
+        F.col("doc_id").cast("long"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmeter.llm.wordtable import WordTable, byte_letters, vocabulary
+from gridmeter.llm.wordtable import WordTable, byte_letters, column_texts, vocabulary
 
 NEVER = 1 << 60
 #: Rows handed back to Spark together hold about this many ids.
@@ -140,13 +140,13 @@ def _decoder(path: str) -> Decoder:
     return Decoder(path)
 
 
-def _in_parts(docs: list, values, size, kind: pa.DataType):
-    """Record batches of (document, value), closed once their sizes add up to ``OUTPUT_IDS``."""
+def _in_parts(rows: int, values, size, kind: pa.DataType):
+    """(first row, end row, values) of arrays that are closed once their sizes add up to ``OUTPUT_IDS``."""
     held, start, total = [], 0, 0
     for i, value in enumerate(values):
         held.append(value)
         total += size(value)
-        if total >= OUTPUT_IDS or i == len(docs) - 1:
+        if total >= OUTPUT_IDS or i == rows - 1:
             yield start, i + 1, pa.array(held, kind)
             held, start, total = [], i + 1, 0
 
@@ -159,9 +159,8 @@ def encode_texts(
     def encode(batches):
         table = _trie_table(vocabulary(tokenizer))
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            values = (ids.astype("<u4").tobytes() for ids in table.encode_each(texts))
-            for start, end, ids in _in_parts(texts, values, lambda v: len(v) // 4, pa.binary()):
+            values = (ids.astype("<u4").tobytes() for ids in table.encode_each(column_texts(batch.column(1))))
+            for start, end, ids in _in_parts(len(batch), values, lambda v: len(v) // 4, pa.binary()):
                 yield pa.RecordBatch.from_arrays([batch.column(0)[start:end], ids], ["doc_id", "ids"])
 
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(encode, "doc_id long, ids binary")
@@ -173,9 +172,8 @@ def decode_ids(encoded: DataFrame, tokenizer: str = "word_bpe_49k.json") -> Data
     def decode(batches):
         decoder = _decoder(vocabulary(tokenizer))
         for batch in batches:
-            ids = batch.column(1).to_pylist()
-            values = (decoder(np.frombuffer(v or b"", "<u4")) for v in ids)
-            for start, end, texts in _in_parts(ids, values, lambda v: len(v) // 4, pa.string()):
+            values = (decoder(np.frombuffer(v or b"", "<u4")) for v in column_texts(batch.column(1)))
+            for start, end, texts in _in_parts(len(batch), values, lambda v: len(v) // 4, pa.string()):
                 columns = [batch.column(0)[start:end], batch.column(1)[start:end], texts]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
 

@@ -17,35 +17,41 @@ import json
 import os
 import re
 import sys
-import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-from tokenizers import Tokenizer
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Regex, Tokenizer
+from tokenizers.normalizers import Replace
 
 MARK, LETTER, DIGIT, SPACE, OTHER = range(5)
 #: Lone surrogates cannot occur in a text, so they mark text ends and special tokens.
 TEXT_END = "\udfff"
 FIRST_SPECIAL = 0xD800
-#: White_Space of the Unicode character database.
-WHITE_SPACE = "\t\n\v\f\r \x85\xa0  -     　"
+#: Stands for the characters that a pattern matches; of no class itself.
+PRIVATE = "\ue000"
 #: Characters split and encoded at once; bounds memory at about 60 bytes a character.
-BLOCK_CHARS = 1 << 21
+BLOCK_CHARS = 1 << 19
+#: Bytes of an Arrow column turned into Python strings at once.
+SLICE_BYTES = 1 << 21
 #: Distinct pre-tokens held before the table starts anew.
 MAX_WORDS = 1 << 20
 
 
 @lru_cache(maxsize=1)
 def character_kinds() -> np.ndarray:
-    """The class of each code point: mark, letter, digit, white space or other."""
+    """The class of each code point: mark, letter, digit, white space or other.
+
+    The tokenizers library tells them itself, since its Unicode tables may be newer than Python's.
+    """
     kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
-    for i in range(sys.maxunicode + 1):
-        first = unicodedata.category(chr(i))[0]
-        if first in "LN":
-            kinds[i] = LETTER if first == "L" else DIGIT
-    for m in re.finditer(r"(.)(?:-(.))?", WHITE_SPACE, re.S):
-        kinds[ord(m[1]) : ord(m[2] or m[1]) + 1] = SPACE
+    every = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), slice(0xD800, 0xE000))
+    text = every.tobytes().decode("utf-32-le")
+    for pattern, kind in ((r"\p{L}", LETTER), (r"\p{N}", DIGIT), (r"\s", SPACE)):
+        changed = Replace(Regex(pattern), PRIVATE).normalize_str(text)
+        kinds[every[np.frombuffer(changed.encode("utf-32-le"), "<u4") != every]] = kind
     kinds[0xD800:0xE000] = MARK
     return kinds
 
@@ -101,16 +107,17 @@ class WordTable:
     """Ids of the distinct pre-tokens seen so far, and the texts encoded through them.
 
     ``encode_words`` turns a list of distinct pre-tokens into their ids and
-    the number of ids of each; it defaults to the library's own model.
+    the number of ids of each; it defaults to the library's own model.  Special
+    tokens' strings inside texts give their ids, or are plain text without ``specials``.
     """
 
-    def __init__(self, path: str, encode_words: Callable | None = None):
+    def __init__(self, path: str, encode_words: Callable | None = None, specials: bool = True):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         self.tokenizer = Tokenizer.from_file(path)
         self.byte_level = spec["normalizer"] is None
         self.normalize = None if self.byte_level else self.tokenizer.normalizer.normalize_str
-        self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.specials = {t["content"]: t["id"] for t in spec["added_tokens"] if specials}
         self.special = re.compile("|".join(map(re.escape, sorted(self.specials, key=len, reverse=True))) or "(?!)")
         self.encode_words = encode_words or library_words(path)
         self.n_ids = self.tokenizer.get_vocab_size()
@@ -190,7 +197,7 @@ class WordTable:
         per_text = np.bincount(text_of, counts, len(texts)).astype(np.int64)
         return gather(self.flat, self.first[rows], counts), per_text
 
-    def encode_blocks(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def encode_blocks(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """(ids, text numbers, counts) for blocks of about ``BLOCK_CHARS`` characters.
 
         A longer text comes in several parts, cut where its encoding can't change.
@@ -211,10 +218,10 @@ class WordTable:
         ids, counts = self.encode(part)
         return ids, np.array(numbers), counts
 
-    def encode_each(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+    def encode_each(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text in turn; null counts as empty."""
         held, last = [], 0
-        for ids, numbers, counts in self.encode_blocks([t or "" for t in texts]):
+        for ids, numbers, counts in self.encode_blocks(t or "" for t in texts):
             for i, own in zip(numbers.tolist(), np.split(ids, np.cumsum(counts)[:-1])):
                 if i != last:
                     yield held[0] if len(held) == 1 else np.concatenate(held)
@@ -240,6 +247,17 @@ def safe_parts(text: str, size: int) -> Iterator[str]:
     yield text[at:] if at else text
 
 
+def column_texts(column: pa.Array) -> Iterator[str | None]:
+    """The texts of an Arrow column, of which Python holds about ``SLICE_BYTES`` at a time."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(column):
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, side="right")))
+        yield from column[start:end].to_pylist()
+        start = end
+
+
 @lru_cache(maxsize=1)
 def byte_letters() -> dict[int, str]:
     """The printable character that stands for each byte in byte-level vocabularies.

@@ -55,6 +55,22 @@ def test_encode_and_decode(docs, name):
     assert got == {i: (x, tokenizer.decode(x, skip_special_tokens=False)) for i, x in enumerate(ids)}
 
 
+def test_every_character_encodes_as_the_library():
+    """Each character between letters, beside digits and alone, also those newer than Python's Unicode tables."""
+    points = [i for i in range(0x33480) if not 0xD800 <= i < 0xE000]
+    texts = ["".join(f"a{c}b 1{c}{c}. {c} " for c in map(chr, points[at : at + 64])) for at in range(0, len(points), 64)]
+    tokenizer = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    ids = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert all(a == b.tolist() for a, b in zip(ids, WordTable(vocabulary("word_bpe_49k.json")).encode_each(texts), strict=True))
+
+
+def test_special_strings_as_plain_text():
+    tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    table = WordTable(vocabulary("byte_bpe_50k.json"), specials=False)
+    assert next(table.encode_each([TEXTS[2]])).tolist() == tokenizer.encode(TEXTS[2], add_special_tokens=False).ids
+
+
 def test_safe_parts_join_to_the_text():
     text = "one two  three\nfour " * 50
     parts = list(safe_parts(text, 40))
