@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
 #: Bytes hashed at once; bounds memory at about 40 bytes each.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 BLANKS = b" \t\n\v\f\r"
 
 
