@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from gridmeter.functions.numeric import BILLION, UNITS, WIDE, col_of, exact, exact_div, round_exact, to_double
+from gridmeter.functions.numeric import BILLION, UNITS, WIDE, col_of, exact, exact_div, round_exact, short_count, to_double
 
 # Units of a kWh count times a price count: 1e-18 pence; pounds are 100 pence.
 PENCE_UNIT = BILLION * BILLION
 GBP_UNIT = PENCE_UNIT * 100
+# Watts to the thousandth.
+WATTS = DecimalType(28, 3)
 
 
 def kwh_exact(wattage: Column | str = "wattage", slot_hours: float = 1) -> Column:
@@ -21,13 +24,24 @@ def kwh_exact(wattage: Column | str = "wattage", slot_hours: float = 1) -> Colum
 
     Half away from zero on the exact value; null when wattage is null.
     """
-    w, millionth = exact(wattage), 10**6
-    if slot_hours != 1:
-        w, millionth = w.cast(WIDE) * F.lit(int(round(slot_hours * 10**6))), 10**12
-    magnitude = exact_div(F.abs(w) + F.lit(millionth // 2), F.lit(millionth)).cast(UNITS) * F.lit(1000)
+    if slot_hours == 1:
+        return _hourly_kwh(col_of(wattage))
+    w, half = exact(wattage).cast(WIDE) * F.lit(int(round(slot_hours * 10**6))), 10**12 // 2
+    magnitude = exact_div(F.abs(w) + F.lit(half), F.lit(10**12)).cast(UNITS) * F.lit(1000)
     return F.when(w < 0, -magnitude).otherwise(magnitude).cast(UNITS)
 
 
+def _hourly_kwh(watts: Column) -> Column:
+    """Energy of one hour, in whole-number arithmetic for ordinary wattages and in decimals for all others."""
+    short, count = short_count(watts)
+    magnitude = exact_div(F.abs(count) + F.lit(500_000), F.lit(1_000_000)) * F.lit(1000)
+    # A millionth of a kWh is a thousandth of a watt for an hour.  A double has at most 17 digits that count.
+    small = F.round(watts.try_cast(DecimalType(38, 30)), 3).cast(WATTS)
+    large = F.round(watts.try_cast(DecimalType(38, 12)), 3).cast(WATTS)
+    other = F.when(F.abs(watts) < F.lit(1e6), small).otherwise(large)
+    return F.when(short, F.when(count < 0, -magnitude).otherwise(magnitude).cast(UNITS)).otherwise((other * F.lit(10**6)).cast(UNITS))
+
+
 def kwh(wattage: Column | str = "wattage", slot_hours: float = 1) -> Column:
     """kWh of one reading as a double."""
     return to_double(kwh_exact(wattage, slot_hours))

@@ -32,13 +32,18 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact(c: Column | str) -> Column:
-    """Billionths of a stored double as an integer decimal, ready to be summed; null for NaN and infinity."""
+def short_count(c: Column | str) -> tuple[Column, Column]:
+    """Whether a stored double is a small whole count of billionths, and that count as a long."""
     x = col_of(c)
     count = F.rint(x * F.lit(float(BILLION)))
-    wide = (x.try_cast(DecimalType(27, 9)) * F.lit(BILLION)).cast(UNITS)
-    same = (F.abs(x) < F.lit(LONG_LIMIT)) & (count / F.lit(float(BILLION)) == x)
-    return F.when(same, count.cast("long").cast(UNITS)).otherwise(wide)
+    return (F.abs(x) < F.lit(LONG_LIMIT)) & (count / F.lit(float(BILLION)) == x), count.cast("long")
+
+
+def exact(c: Column | str) -> Column:
+    """Billionths of a stored double as an integer decimal, ready to be summed; null for NaN and infinity."""
+    same, count = short_count(c)
+    wide = (col_of(c).try_cast(DecimalType(27, 9)) * F.lit(BILLION)).cast(UNITS)
+    return F.when(same, count.cast(UNITS)).otherwise(wide)
 
 
 def exact_div(a: Column, b: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gridmeter import schemas
+from gridmeter.operators.spread import spread_join
 
 
 def property_pairs(devices: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def device_join(df: DataFrame, devices: DataFrame) -> DataFrame:
 def readings_with_devices(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Each reading with the property data of every distinct register row of its meter."""
     register = devices.select(*schemas.DEVICES.fieldNames()).distinct()
-    return readings.join(register, "device_id", "inner").select(
+    return spread_join(readings, register, ["device_id"]).select(
         *schemas.READING_COLUMNS, "location", "property_type", "occupants"
     )
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from gridmeter.functions import calendar as cal
 from gridmeter.functions.numeric import exact, mean_double
 from gridmeter.operators.enrich import clean_readings
+from gridmeter.operators.spread import spread_join
 
 HOLDOUT_PERCENT = 20
 # Spikes are several times a meter's usual load for the hour and dropouts
@@ -53,7 +54,7 @@ def device_baselines(train: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _features(rows: DataFrame, hourly: DataFrame, overall: DataFrame) -> DataFrame:
     with_hour = rows.withColumn("hour_of_day", cal.hour_of_day("timestamp"))
-    joined = with_hour.join(hourly, ["device_id", "hour_of_day"], "left").join(overall, "device_id", "left")
+    joined = spread_join(spread_join(with_hour, hourly, ["device_id", "hour_of_day"], "left"), overall, ["device_id"], "left")
     base_h = F.coalesce(F.col("hour_median"), F.col("device_median"), F.col("wattage"))
     base_d = F.coalesce(F.col("device_median"), F.col("wattage"))
     eps = F.lit(1.0)

@@ -18,9 +18,9 @@ from gridmeter.operators import anomalies, billing, profiles, runs
 from gridmeter.operators.enrich import enrich
 from gridmeter.operators.quality import constraint_check
 from gridmeter.operators.summary import table_counts
-from gridmeter.plans.loads import LoadRejected, committed_table, incremental_load
+from gridmeter.plans.loads import LOADED_TABLES, LoadRejected, committed_table, incremental_load, loaded_table, loaded_totals
 from gridmeter.session import run_location
-from gridmeter.sources import sinks, tables
+from gridmeter.sources import releases, tables
 
 
 def analytics_reports(readings: DataFrame, tariffs: DataFrame, devices: DataFrame) -> dict[str, DataFrame]:
@@ -177,23 +177,19 @@ def csv_full_refresh(
     failed = [r["rule"] for r in checks.where(F.col("violations") > 0).collect()]
     if failed:
         raise LoadRejected("load refused: " + ", ".join(sorted(set(failed))))
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("readings", "tariff_rates") + (("devices",) if devices is not None else ())}
-    sinks.table_refresh(enrich(readings), paths["readings"], schemas.ENRICHED_READINGS)
-    sinks.table_refresh(tariffs, paths["tariff_rates"], schemas.TARIFFS)
-    if devices is not None:
-        sinks.table_refresh(devices, paths["devices"], schemas.DEVICES)
-    return table_counts({name: spark.read.parquet(p) for name, p in paths.items()})
+    frames = {"readings": enrich(readings), "tariff_rates": tariffs} | ({"devices": devices} if devices is not None else {})
+    releases.replace_tables(spark, out_dir, {name: tables.conform(df, LOADED_TABLES[name][0]) for name, df in frames.items()})
+    return table_counts({name: loaded_table(spark, out_dir, name) for name in frames})
 
 
 def csv_refresh_with_rejects(spark: SparkSession, readings_csv: str, tariffs_csv: str, devices_csv: str, out_dir: str) -> DataFrame:
-    """Replace the three tables from CSV files and keep refused rows in a table ``rejects``.
+    """Replace the three tables from CSV files at once and keep refused rows in a table ``rejects``.
 
     A reading is refused unless all its fields are filled, and so is every
     register row of a meter whose rows differ.  Repeated register rows are
     taken once.  Returns, per table, its rows, its refused rows and a control
     total, as counted in the written tables.
     """
-    base = out_dir.rstrip("/")
     readings = tables.csv_ingest(spark, readings_csv)
     filled = F.lit(True)
     for field in schemas.READINGS.fields:
@@ -211,25 +207,16 @@ def csv_refresh_with_rejects(spark: SparkSession, readings_csv: str, tariffs_csv
         row = F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
         return df.select(F.lit(table).alias("table_name"), row.alias("row_json"), occurrences.cast("long").alias("occurrences"))
 
-    sinks.table_refresh(enrich(readings.where(filled)), f"{base}/readings", schemas.ENRICHED_READINGS)
-    sinks.table_refresh(tables.csv_table(spark, tariffs_csv, schemas.TARIFFS), f"{base}/tariff_rates", schemas.TARIFFS)
-    sinks.table_refresh(meters.where("variants = 1").select("row.*"), f"{base}/devices", schemas.DEVICES)
     rejects = refused(readings.where(~filled), "readings", schemas.READING_COLUMNS, F.lit(1))
     rejects = rejects.unionByName(refused(refused_rows, "devices", columns, F.col("occurrences")))
-    rejects.write.mode("overwrite").parquet(f"{base}/rejects")
-
-    written = {
-        "readings": (schemas.ENRICHED_READINGS, "kwh"),
-        "tariff_rates": (schemas.TARIFFS, "rate_pence_per_kwh"),
-        "devices": (schemas.DEVICES, "occupants"),
+    frames = {
+        "readings": enrich(readings.where(filled)),
+        "tariff_rates": tables.csv_table(spark, tariffs_csv, schemas.TARIFFS),
+        "devices": meters.where("variants = 1").select("row.*"),
     }
-    counts = [
-        spark.read.schema(schema).parquet(f"{base}/{name}")
-        .agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(measure), F.lit(0)).cast("double").alias("control_total"))
-        .withColumn("table_name", F.lit(name))
-        for name, (schema, measure) in written.items()
-    ]
-    kept = spark.read.schema(rejects.schema).parquet(f"{base}/rejects").groupBy("table_name").agg(F.sum("occurrences").alias("refused"))
-    return reduce(DataFrame.unionByName, counts).join(kept, "table_name", "left").select(
+    frames = {name: tables.conform(df, LOADED_TABLES[name][0]) for name, df in frames.items()}
+    releases.replace_tables(spark, out_dir, {**frames, "rejects": rejects})
+    kept = releases.read_table(spark, out_dir, "rejects", rejects.schema).groupBy("table_name").agg(F.sum("occurrences").alias("refused"))
+    return loaded_totals(spark, out_dir).join(kept, "table_name", "left").select(
         "table_name", "row_count", F.coalesce("refused", F.lit(0)).cast("long").alias("rejected_count"), "control_total"
     )

@@ -8,6 +8,7 @@ session's checkpoint folder.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from gridmeter import schemas
 from gridmeter.functions.sqltext import DOW, HOUR, ISO_WEEK, KWH
+from gridmeter.operators.corrections import bill_corrections
 from gridmeter.operators.enrich import enrich
 from gridmeter.operators.summary import table_counts
-from gridmeter.session import checkpoint_root, run_location
+from gridmeter.session import run_location
 from gridmeter.sources import lines as landed
-from gridmeter.sources import sinks, tables
+from gridmeter.sources import releases, sinks, tables
 from gridmeter.sources.lines import VALID_LINES_SQL, VALIDATED_LINES_SQL
 
 
@@ -27,18 +29,6 @@ class LoadRejected(RuntimeError):
     """A strict load found invalid input and wrote nothing."""
 
 
-def _snapshot(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once in the shared checkpoint folder.
-
-    A load writes several tables from one set of lines; reading them from
-    one reliable checkpoint means every write sees the same lines even if
-    more land in the source meanwhile, and a lost executor is recovered
-    from the checkpoint rather than by re-reading the source.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 # Full refresh of enriched readings
 
 
@@ -72,47 +62,74 @@ def load_with_quarantine(lines: DataFrame, readings_path: str, quarantine_path:
 
     Returns the line count per (target, reason), read back from the tables.
     """
-    validated = _snapshot(landed.validated_lines(lines))
-    good, bad = landed.valid_readings(validated), landed.quarantined_lines(validated)
-    good.write.mode("overwrite").parquet(readings_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    with sinks.stored(landed.validated_lines(lines), "validated_lines") as validated:
+        good, bad = landed.valid_readings(validated), landed.quarantined_lines(validated)
+        good.write.mode("overwrite").parquet(readings_path)
+        bad.write.mode("overwrite").parquet(quarantine_path)
     # With a declared schema a table without any rows can be read as well.
     read = lines.sparkSession.read
     return _load_counts(read.schema(good.schema).parquet(readings_path), read.schema(bad.schema).parquet(quarantine_path))
 
 
-# Strict full load
+# Loads that replace all three tables at once
+
+#: The tables of a full load: schema, and the measure that a control total adds up.
+LOADED_TABLES = {
+    "readings": (schemas.ENRICHED_READINGS, "kwh"),
+    "tariff_rates": (schemas.TARIFFS, "rate_pence_per_kwh"),
+    "devices": (schemas.DEVICES, "occupants"),
+}
+
+
+def loaded_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """``readings``, ``tariff_rates`` or ``devices`` as the last finished load into ``out_dir`` left it."""
+    return releases.read_table(spark, out_dir, name, LOADED_TABLES[name][0])
+
+
+def loaded_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``table_name, row_count, control_total`` of the three tables as a reader finds them now."""
+
+    def totals(name: str, measure: str) -> DataFrame:
+        total = F.coalesce(F.sum(measure), F.lit(0)).cast("double").alias("control_total")
+        found = loaded_table(spark, out_dir, name).agg(F.count(F.lit(1)).alias("row_count"), total)
+        return found.select(F.lit(name).alias("table_name"), "row_count", "control_total")
+
+    return reduce(DataFrame.unionByName, [totals(name, measure) for name, (_, measure) in LOADED_TABLES.items()])
+
+
+def atomic_refresh(readings: DataFrame, tariffs: DataFrame, devices: DataFrame, out_dir: str) -> None:
+    """Replace the readings (enriched), tariff and device tables under ``out_dir`` together.
+
+    Readers find the tables of one finished load.  A load that stops part way
+    changes nothing for them.
+    """
+    frames = {"readings": enrich(readings), "tariff_rates": tariffs, "devices": devices}
+    conformed = {name: tables.conform(df, LOADED_TABLES[name][0]) for name, df in frames.items()}
+    releases.replace_tables(readings.sparkSession, out_dir, conformed)
 
 
 def full_load(lines: DataFrame, tariffs: DataFrame, devices: DataFrame, out_dir: str) -> DataFrame:
-    """Validate everything, then replace the readings, tariff and device tables.
+    """Validate everything, then replace the readings, tariff and device tables together.
 
-    Fails with :class:`LoadRejected`, before anything is written, when any
+    Fails with :class:`LoadRejected`, before anything is replaced, when any
     line is invalid, a tariff field is null or a device id occurs twice.
     Returns the row count of each table.
     """
-    validated = _snapshot(landed.validated_lines(lines))
-    bad_lines = validated.where(F.col("reason").isNotNull()).limit(1).count()
-    repeated_ids = devices.groupBy("device_id").count().where(F.col("count") > 1).limit(1).count()
-    null_tariff = tariffs.where(
-        F.greatest(*[F.col(c).isNull() for c in schemas.TARIFFS.fieldNames()])
-    ).limit(1).count()
-    problems = []
-    if bad_lines:
-        problems.append("invalid lines")
-    if repeated_ids:
-        problems.append("repeated device_id in devices")
-    if null_tariff:
-        problems.append("null tariff fields")
-    if problems:
-        raise LoadRejected("load refused: " + ", ".join(problems))
-    readings = landed.valid_readings(validated).select(*schemas.ENRICHED_READINGS.fieldNames())
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("readings", "tariff_rates", "devices")}
-    sinks.table_refresh(readings, paths["readings"], schemas.ENRICHED_READINGS)
-    sinks.table_refresh(tariffs, paths["tariff_rates"], schemas.TARIFFS)
-    sinks.table_refresh(devices, paths["devices"], schemas.DEVICES)
     spark = lines.sparkSession
-    return table_counts({name: spark.read.parquet(p) for name, p in paths.items()})
+    repeated_ids = devices.groupBy("device_id").count().where("count > 1")
+    null_tariff = tariffs.where(F.greatest(*[F.col(c).isNull() for c in schemas.TARIFFS.fieldNames()]))
+    with sinks.stored(landed.validated_lines(lines), "validated_lines") as validated:
+        found = {
+            "invalid lines": validated.where("reason is not null"),
+            "repeated device_id in devices": repeated_ids,
+            "null tariff fields": null_tariff,
+        }
+        problems = [problem for problem, rows in found.items() if not rows.isEmpty()]
+        if problems:
+            raise LoadRejected("load refused: " + ", ".join(problems))
+        frames = {"readings": landed.valid_readings(validated), "tariff_rates": tariffs, "devices": devices}
+        releases.replace_tables(spark, out_dir, {name: tables.conform(df, LOADED_TABLES[name][0]) for name, df in frames.items()})
+    return table_counts({name: loaded_table(spark, out_dir, name) for name in LOADED_TABLES})
 
 
 # Incremental load of new export files
@@ -160,20 +177,20 @@ def incremental_load(lines: DataFrame, table_dir: str, max_files: int | None = N
         )
         pending = pending.join(first, "file_name", "left_semi")
     batch_id = uuid.uuid4().hex
-    validated = _snapshot(landed.validated_lines(pending).withColumn("batch_id", F.lit(batch_id)))
-    landed.valid_readings(validated).withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(
-        "batch_id"
-    ).parquet(f"{table_dir}/readings")
-    landed.quarantined_lines(validated).withColumn("batch_id", F.lit(batch_id)).write.mode(
-        "append"
-    ).partitionBy("batch_id").parquet(f"{table_dir}/quarantine")
-    record = validated.groupBy("file_name").agg(
-        F.max("landed_at").alias("landed_at"),
-        F.count_if(F.col("reason").isNull()).cast("long").alias("valid_lines"),
-        F.count_if(F.col("reason").isNotNull()).cast("long").alias("invalid_lines"),
-        F.lit(batch_id).alias("batch_id"),
-    )
-    record.write.mode("append").parquet(f"{table_dir}/loaded_files")
+    with sinks.stored(landed.validated_lines(pending).withColumn("batch_id", F.lit(batch_id)), "validated_lines") as validated:
+        landed.valid_readings(validated).withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(
+            "batch_id"
+        ).parquet(f"{table_dir}/readings")
+        landed.quarantined_lines(validated).withColumn("batch_id", F.lit(batch_id)).write.mode(
+            "append"
+        ).partitionBy("batch_id").parquet(f"{table_dir}/quarantine")
+        record = validated.groupBy("file_name").agg(
+            F.max("landed_at").alias("landed_at"),
+            F.count_if(F.col("reason").isNull()).cast("long").alias("valid_lines"),
+            F.count_if(F.col("reason").isNotNull()).cast("long").alias("invalid_lines"),
+            F.lit(batch_id).alias("batch_id"),
+        )
+        record.write.mode("append").parquet(f"{table_dir}/loaded_files")
     return _loaded_log(spark, table_dir).drop("batch_id")
 
 
@@ -211,14 +228,10 @@ def _keyed_lines(lines: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNull()).select(*KEYED_COLUMNS)
 
 
-def _keep_latest(df: DataFrame) -> DataFrame:
-    """Per (device_id, timestamp), the line landed last (then file_name, line_no)."""
-    values = ["voltage", "current", "wattage", "is_anomaly", "file_name", "line_no", "landed_at"]
-    order = F.struct("landed_at", "file_name", "line_no")
-    picked = df.groupBy("device_id", "timestamp").agg(
-        F.max_by(F.struct(*values), order).alias("_row")
-    )
-    return picked.select("device_id", "timestamp", *[F.col(f"_row.{c}").alias(c) for c in values])
+#: What makes one line of a key win over another.
+LANDING_ORDER = ("landed_at", "file_name", "line_no")
+#: Files written for each day that a merge touches, at most.
+FILES_A_DAY = 8
 
 
 KEYED_SCHEMA = StructType(
@@ -239,24 +252,29 @@ KEYED_SCHEMA = StructType(
 def key_merge(table_dir: str, batch: DataFrame) -> DataFrame:
     """Upsert one batch of landed lines into the keyed readings table.
 
-    The new version is the latest line per key over the current version
-    and the batch's valid lines.  Picking the latest line is associative
-    and idempotent, so the table does not depend on batch sizes, and
-    re-applying a batch after a restart changes nothing.
+    The table is kept by calendar day, and only days with new lines are read and
+    written again.  Each key keeps its line landed last, then that of the greatest
+    file name and line number.  Picking the latest line is associative and
+    idempotent, so the table does not depend on batch sizes, and re-applying a
+    batch after a restart changes nothing.
     """
     spark = batch.sparkSession
-    versions = sinks.committed_versions(spark, table_dir)
-    incoming = _keyed_lines(batch)
-    if versions:
-        current = spark.read.schema(KEYED_SCHEMA).parquet(sinks.version_path(table_dir, versions[-1]))
-        incoming = current.unionByName(incoming)
-    nxt = (versions[-1] + 1) if versions else 0
-    sinks.write_version(_keep_latest(incoming), table_dir, nxt)
-    return spark.read.schema(KEYED_SCHEMA).parquet(sinks.version_path(table_dir, nxt))
+    day = F.date_format("timestamp", "yyyy-MM-dd").alias("day")
+    with sinks.stored(_keyed_lines(batch), "keyed_lines") as incoming:
+        # One row for each calendar day.
+        days = [r["day"] for r in incoming.select(day).distinct().collect()]
+        current = releases.read_table(spark, table_dir, "readings", KEYED_SCHEMA, days)
+        slot = F.pmod(F.xxhash64("device_id"), F.lit(FILES_A_DAY)).alias("slot")
+        rows = current.unionByName(incoming).select(day, slot, *KEYED_COLUMNS).repartition("day", "slot")
+        values = F.struct(*[c for c in KEYED_COLUMNS if c not in ("device_id", "timestamp")])
+        latest = rows.groupBy("day", "slot", "device_id", "timestamp").agg(F.max_by(values, F.struct(*LANDING_ORDER)).alias("line"))
+        releases.replace_parts(spark, table_dir, "readings", latest.select("day", "device_id", "timestamp", "line.*"), "day", days)
+    return keyed_table(spark, table_dir)
 
 
 def keyed_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return sinks.read_latest(spark, table_dir, KEYED_SCHEMA)
+    """The keyed readings table as the last finished merge left it."""
+    return releases.read_table(spark, table_dir, "readings", KEYED_SCHEMA)
 
 
 # Jobs over a folder of meter tables
@@ -297,6 +315,10 @@ def readings_key_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_merge(base, tables.reading_lines(spark, data_dir))
 
 
+def bill_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bill_corrections(tables.reading_lines(spark, data_dir), tables.tariffs(spark, data_dir))
+
+
 def resent_line_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.resent_line_repair(tables.reading_lines(spark, data_dir))
 

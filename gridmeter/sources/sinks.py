@@ -9,6 +9,8 @@ readers take the newest complete one.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 from gridmeter import schemas
 from gridmeter.functions import calendar as cal
 from gridmeter.operators.enrich import enrich
+from gridmeter.session import run_location
 from gridmeter.sources.tables import conform
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
@@ -113,6 +116,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+@contextmanager
+def stored(df: DataFrame, job: str):
+    """``df`` written once to the shared checkpoint folder, for as long as the block runs.
+
+    A load that writes several tables from it reads the same rows each time, even
+    if more arrive in the source meanwhile or an executor is lost.
+    """
+    spark = df.sparkSession
+    place = run_location(spark, job)
+    df.write.parquet(place)
+    try:
+        yield spark.read.schema(df.schema).parquet(place)
+    finally:
+        fs, path = _fs(spark, place)
+        fs.delete(path, True)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 

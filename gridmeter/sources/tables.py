@@ -9,17 +9,21 @@ correctly and the rest of the library can rely on the types.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gridmeter import schemas
 
 
 #: An empty CSV field is read as this and so as null, which keeps it apart from quoted empty text.
 CSV_NULL = "\0"
+#: Columns of a CSV file beyond this many are not looked at.
+MAX_CSV_COLUMNS = 64
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -87,22 +91,43 @@ def device_table(spark: SparkSession, source) -> DataFrame:
 
 
 def csv_ingest(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed reading CSV files, binding each file's columns by its own header.
+    """Read headed reading CSV files in one pass, binding each file's columns by its own header.
 
     All fields are read as text and then cast, and files may order their
     columns differently.  Timestamps are wall-clock text such as
     ``2024-01-05 15:00:00``; text that is not a valid time becomes null.
-    A file without ``is_anomaly`` gets the flag 0 for every row.
+    A file without ``is_anomaly`` gets the flag 0 for every row.  A header that
+    lacks another column is an error that names the file.
+
+    Quoted fields may hold line breaks, so each file is read by one task.
     """
-    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
-    is_header = F.forall(F.array(*[F.lit(c) for c in ("timestamp", "device_id", "wattage")]), lambda c: F.contains("value", c))
-    layouts: dict[str, list[str]] = {}
-    # One row per file, as in the list of files that the driver plans the read from.
-    for row in lines.where(is_header).distinct().collect():
-        layouts.setdefault(row["value"], []).append(row["file"])
-    if not layouts:
-        raise ValueError("no CSV file has a header with the reading columns")
-    return reduce(DataFrame.unionByName, [_typed_csv(spark, sorted(files)) for _, files in sorted(layouts.items())])
+    fields = StructType([StructField(f"c{i}", StringType()) for i in range(MAX_CSV_COLUMNS)])
+    raw = spark.read.schema(fields).options(header=False, multiLine=True, nullValue=CSV_NULL).csv(path)
+    text = StructType([StructField(name, StringType()) for name in schemas.READING_COLUMNS])
+    bound = raw.select("*", F.col("_metadata.file_path").alias("file")).mapInArrow(_bind_by_header, text)
+    return bound.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schemas.READINGS.fields])
+
+
+def _bind_by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The reading columns of whole files in a row, each of which begins with its header."""
+    current, places = None, {}
+    for batch in batches:
+        files = batch.column("file")
+        runs = pc.run_end_encode(files) if len(batch) else None
+        start = 0
+        for file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()) if runs else ():
+            if file != current:
+                header = [(column[start].as_py() or "").strip("\ufeff ") for column in batch.columns[:-1]]
+                places = {name: header.index(name) for name in schemas.READING_COLUMNS if name in header}
+                missing = set(schemas.READING_COLUMNS) - {"is_anomaly"} - set(places)
+                if missing:
+                    raise ValueError(f"{file} has no column {', '.join(sorted(missing))} in its header")
+                current, start = file, start + 1
+            rows = batch.slice(start, end - start)
+            flags = pa.repeat("0", len(rows))
+            columns = [rows.column(places[name]) if name in places else flags for name in schemas.READING_COLUMNS]
+            yield pa.RecordBatch.from_arrays(columns, schemas.READING_COLUMNS)
+            start = end
 
 
 def csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -111,22 +136,6 @@ def csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return raw.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _typed_csv(spark: SparkSession, files: list[str]) -> DataFrame:
-    """Readings from CSV files that share one header."""
-    raw = spark.read.options(header=True, inferSchema=False, nullValue=CSV_NULL).csv(files)
-    cols = {c.strip(): c for c in raw.columns}
-    exprs = []
-    for field in schemas.READINGS.fields:
-        if field.name in cols:
-            src = F.col(f"`{cols[field.name]}`")
-            exprs.append(src.try_cast(field.dataType).alias(field.name))
-        elif field.name == "is_anomaly":
-            exprs.append(F.lit(0).cast("int").alias(field.name))
-        else:
-            raise ValueError(f"CSV has no column {field.name!r}")
-    return raw.select(exprs)
-
-
 def sql_query(spark: SparkSession, sql: str, named: dict[str, DataFrame]) -> DataFrame:
     """Run a Spark SQL query (named subqueries included) over DataFrames under the given names.
 

@@ -1,6 +1,6 @@
 """Bills under two tariffs, complete hours, forecasts and repaired lines against hand-worked results."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from gridmeter import schemas
 from gridmeter.operators import billing, hours
-from gridmeter.plans import jobs
+from gridmeter.operators.corrections import bill_corrections
+from gridmeter.plans import jobs, loads
 from gridmeter.sources import lines, tables
 from tests import fixture_rows as fx
 
@@ -106,4 +107,29 @@ def test_refused_csv_rows_are_kept_apart(spark, scratch):
     for _ in range(2):
         found = jobs.csv_refresh_with_rejects(spark, *[f"{scratch}/csv/{n}" for n in ("readings", "tariffs", "devices")], f"{scratch}/out")
         assert {tuple(r) for r in found.collect()} == {("readings", 2, 2, 2.0), ("tariff_rates", 1, 0, 12.5), ("devices", 1, 3, 2.0)}
-    assert spark.read.parquet(f"{scratch}/out/devices").first()["location"] == ""
+    assert loads.loaded_table(spark, f"{scratch}/out", "devices").first()["location"] == ""
+
+
+def test_bills_corrected_for_late_and_resent_lines(spark):
+    def line(file, at, watts, landed, meter="M", flag="0"):
+        return (file, 1, fx.ts(landed), at, meter, "230", "1", str(watts), flag)
+
+    rows = [
+        line("a", "2024-01-31 07:00:00", 1000, "2024-02-01 07:00:00"),
+        # Resent with another value on the day after the bill was issued, and a late one at that very instant.
+        line("b", "2024-01-31 07:00:00", 3000, "2024-02-03 07:00:00"),
+        line("c", "2024-01-15 22:00:00", 500, "2024-02-02 00:00:00"),
+        line("d", "2024-01-16 22:00:00", 500, "2024-02-01 23:59:59"),
+        # Flagged readings cost nothing, but their month has a bill.
+        line("e", "2024-02-10 08:00:00", 9000, "2024-02-11 07:00:00", flag="1"),
+        # A resent line takes its flag along: the bill issued held it as clean.
+        line("f", "2024-01-20 08:00:00", 2000, "2024-01-21 07:00:00", meter="N"),
+        line("g", "2024-01-20 08:00:00", 2000, "2024-03-01 07:00:00", meter="N", flag="1"),
+        line("h", "not a time", 2000, "2024-01-21 07:00:00", meter="N"),
+    ]
+    lines_ = spark.createDataFrame(rows, schemas.READING_LINES)
+    # 20 p by day, and 20 p late in a second band of 4 p.
+    tariffs = fx.tariffs(spark, [*fx.TARIFF, ("extra", 22, 24, 4.0)])
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in bill_corrections(lines_, tariffs).collect()}
+    january, february = date(2024, 1, 1), date(2024, 2, 1)
+    assert got == {("M", january): (0.32, 0.84, 0.52), ("M", february): (0.0, 0.0, 0.0), ("N", january): (0.4, 0.0, -0.4)}

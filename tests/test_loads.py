@@ -66,16 +66,57 @@ def test_full_load_refuses_then_loads(spark, scratch):
     devices = fx.devices(spark)
     with pytest.raises(loads.LoadRejected):
         loads.full_load(line_frame(spark), fx.tariffs(spark), devices, scratch)
-    assert not os.path.exists(f"{scratch}/readings")
+    assert loads.loaded_table(spark, scratch, "readings").isEmpty()
     good = line_frame(spark, LINES[:2])
     twice = devices.unionByName(devices.limit(1))
     with pytest.raises(loads.LoadRejected):
         loads.full_load(good, fx.tariffs(spark), twice, scratch)
     counts = {r[0]: r[1] for r in loads.full_load(good, fx.tariffs(spark), devices, scratch).collect()}
     assert counts == {"readings": 2, "tariff_rates": 4, "devices": 3}
-    first = sorted(map(tuple, spark.read.parquet(f"{scratch}/readings").collect()), key=str)
+    first = sorted(map(tuple, loads.loaded_table(spark, scratch, "readings").collect()), key=str)
     loads.full_load(good, fx.tariffs(spark), devices, scratch)
-    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/readings").collect()), key=str) == first
+    assert sorted(map(tuple, loads.loaded_table(spark, scratch, "readings").collect()), key=str) == first
+
+
+def test_stopped_load_leaves_all_old_tables(spark, scratch):
+    readings, tariffs, devices = fx.readings(spark), fx.tariffs(spark), fx.devices(spark)
+    loads.atomic_refresh(readings, tariffs, devices, scratch)
+    pinned = loads.loaded_table(spark, scratch, "readings")
+
+    def totals():
+        return {r[0]: tuple(r)[1:] for r in loads.loaded_totals(spark, scratch).collect()}
+
+    first = totals()
+    assert first["tariff_rates"] == (4, 90.0) and first["devices"] == (3, 10.0) and first["readings"][0] == 14
+    for broken in ("tariff_rates", "devices"):
+        # The readings are written before this table fails.
+        fails = F.raise_error(F.lit("stopped"))
+        frames = [
+            readings.limit(2),
+            tariffs.withColumn("rate_pence_per_kwh", fails) if broken == "tariff_rates" else tariffs.limit(1),
+            devices.withColumn("occupants", fails),
+        ]
+        with pytest.raises(Exception, match="stopped"):
+            loads.atomic_refresh(*frames, scratch)
+        assert totals() == first
+    loads.atomic_refresh(readings.limit(2), tariffs.limit(1), devices.limit(0), scratch)
+    assert {name: t[0] for name, t in totals().items()} == {"readings": 2, "tariff_rates": 1, "devices": 0}
+    assert pinned.count() == 14
+
+
+def test_loads_leave_no_copies_of_their_lines(spark, scratch):
+    loads.load_with_quarantine(line_frame(spark), f"{scratch}/r", f"{scratch}/q")
+    assert not glob.glob(f"{sinks.run_location(spark, 'x').rsplit('/', 2)[0].removeprefix('file:')}/validated_lines/*")
+
+
+def test_key_merge_rewrites_only_days_with_new_lines(spark, scratch):
+    lines = line_frame(spark, LINES[:2])
+    loads.key_merge(scratch, lines)
+    before = {p for p in loads.keyed_table(spark, scratch).inputFiles()}
+    later = lines.withColumn("timestamp", F.lit("2031-05-06 07:00:00"))
+    merged = loads.key_merge(scratch, later)
+    assert before < set(merged.inputFiles())
+    assert merged.where("timestamp >= '2031-05-06'").count() == later.select("device_id").distinct().count()
 
 
 def test_incremental_load_exactly_once(spark, scratch):
@@ -151,6 +192,23 @@ def test_csv_files_with_different_column_orders(spark, scratch):
     assert got == [("KILN-1", 250.0, 0.4, 100.5, 0), ("KILN-2", 240.0, 0.3, 90.0, 1)]
 
 
+def test_csv_header_without_a_needed_column_is_an_error(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/good.csv", "w") as fh:
+        fh.write("timestamp,device_id,voltage,current,wattage\n2024-01-05 10:00:00,KILN-1,250,0.4,100.5\n")
+    with open(f"{scratch}/in/odd.csv", "w") as fh:
+        fh.write("timestamp,device_id,voltage,current,watts\n2024-01-05 10:00:00,KILN-1,250,0.4,100.5\n")
+    with pytest.raises(Exception, match="odd.csv has no column wattage"):
+        tables.csv_ingest(spark, f"{scratch}/in").collect()
+
+
+def test_csv_keeps_line_breaks_and_quotes_in_ids(spark, scratch):
+    rows = [("2024-01-05 15:00:00", name, 250.0, 3.2, 800.0, 0) for name in ("two\nlines", 'a "b", c', "timestamp", "")]
+    sinks.csv_export(fx.readings(spark, rows), f"{scratch}/out")
+    got = {r["device_id"] for r in tables.csv_ingest(spark, f"{scratch}/out").collect()}
+    assert got == {"two\nlines", 'a "b", c', "timestamp", ""}
+
+
 def test_csv_export_sorts_written_seconds_and_keeps_spaces(spark, scratch):
     rows = [(dt.datetime(2024, 1, 5, 10, 0, 0, 100000), "b", 1.0, 1.0, 1.0, 0), (dt.datetime(2024, 1, 5, 10, 0, 0, 900000), " a ", 1.0, 1.0, 1.0, 0)]
     sinks.csv_export(spark.createDataFrame(rows, schemas.READINGS), f"{scratch}/out")

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gridmeter.functions.energy import kwh_exact
+from gridmeter.functions.energy import kwh, kwh_exact
 from gridmeter.functions.numeric import exact, mean_double, round_exact, round_ratio
 from gridmeter.operators.enrich import expected_current
 
@@ -66,3 +66,11 @@ def test_more_than_six_decimals_count(spark):
     assert [r[0] for r in df.select(round_exact(exact("w"), 1)).collect()] == [0.0, 48318.1, 5000000.1]
     assert [int(r[0]) for r in df.select(exact("w")).collect()] == [49999990, 48318123456780, 5000000123456780]
     assert int(spark.createDataFrame([(0.00049999,)], "w double").select(kwh_exact("w")).first()[0]) == 0
+
+
+def test_energy_of_extreme_wattages(spark):
+    # Energy in kWh, rounded to six decimals on the stored value.
+    cases = {1e18: 1e15, -2.5e18: -2.5e15, 0.0005: 1e-6, 0.00049999999999: 0.0, -0.0005: -1e-6, 123456789.1234567: 123456.789123, 1e-40: 0.0, 799.9995: 0.8}
+    rows = spark.createDataFrame([(w,) for w in cases] + [(float("nan"),), (float("inf"),), (None,)], "wattage double")
+    got = [r[0] for r in rows.coalesce(1).select(kwh("wattage")).collect()]
+    assert got == [*cases.values(), None, None, None]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from gridmeter.operators import anomalies, billing, devices, enrich, profiles, quality, runs, summary
+from gridmeter.operators import anomalies, billing, corrections, devices, enrich, profiles, quality, runs, summary
 from gridmeter.plans import reports
 from gridmeter.sources import lines
 from gridmeter.plans import loads
@@ -70,6 +70,7 @@ CASES = [
     (loads.readings_load_with_quarantine_job, loads.READINGS_LOAD_WITH_QUARANTINE_SQL),
     (loads.readings_incremental_load_job, loads.READINGS_INCREMENTAL_LOAD_SQL),
     (loads.readings_key_merge_job, loads.READINGS_KEY_MERGE_SQL),
+    (loads.bill_corrections_job, corrections.BILL_CORRECTIONS_SQL),
 ]
 
 
