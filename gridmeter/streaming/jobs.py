@@ -1,11 +1,11 @@
 """Streaming jobs: ingest, hourly load, weekly anomaly rate, watermarked daily
 energy, per-meter totals and sustained-load alerts.
 
-Result tables are written from ``foreachBatch`` into one folder per batch
-id, which a replayed batch rewrites with the same content, so each table
-is exactly-once even though ``foreachBatch`` itself is at-least-once.
-Aggregates run in update mode: a batch folder holds the rows the batch
-changed, and :func:`read_updates` takes the newest row per key.
+Result tables are written from ``foreachBatch`` so that a replayed batch leaves
+the same content, and each table is exactly-once even though ``foreachBatch``
+itself is at-least-once.  Aggregates run in update mode.  Small tables keep one
+folder per batch with the rows it changed, of which :func:`read_updates` takes
+the newest per key; the hourly table is merged day by day instead.
 """
 
 from __future__ import annotations
@@ -23,9 +23,11 @@ from gridmeter.functions.numeric import WIDE, exact, mean_double, pct, to_double
 from gridmeter.functions.sqltext import KWH, W, sql_mean, sql_pct
 from gridmeter.operators import runs as run_ops
 from gridmeter.sources import lines as landed
-from gridmeter.sources import sinks
+from gridmeter.sources import releases, sinks
 from gridmeter.sources.lines import VALID_LINES_SQL
 
+#: Files written for each day that a batch changes, at most.
+DAY_FILES = 8
 WATERMARK_DELAY = "48 hours 1 millisecond"
 
 
@@ -80,6 +82,30 @@ def read_updates(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFr
     return sinks.latest_by_key(spark.read.parquet(table_dir), keys, "batch_id").drop("batch_id")
 
 
+def current_rows_sink(table_dir: str, keys: list[str], time_col: str):
+    """foreachBatch sink that keeps one current row for each key, in parts by the day of ``time_col``.
+
+    Update mode hands over the full new row of every key that a batch changed.
+    Only the days of those rows are read and written again, and a replayed batch
+    leaves the same table.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        day = F.date_format(time_col, "yyyy-MM-dd").alias("day")
+        with sinks.stored(batch, "changed_rows") as changed:
+            # One row for each calendar day.
+            days = [r["day"] for r in changed.select(day).distinct().collect()]
+            if not days:
+                return
+            kept = releases.read_table(spark, table_dir, "current", batch.schema, days).join(changed, keys, "left_anti")
+            slot = F.pmod(F.xxhash64(keys[0]), F.lit(DAY_FILES)).alias("slot")
+            rows = kept.unionByName(changed).select("*", day, slot).repartition("day", "slot").drop("slot")
+            releases.replace_parts(spark, table_dir, "current", rows, "day", days)
+
+    return write
+
+
 # Ingest
 
 
@@ -113,7 +139,8 @@ def hourly_load(stream: DataFrame, table_dir: str, checkpoint: str) -> Streaming
     """Per meter and clock hour: lines, clean lines, mean clean wattage, anomalies.
 
     Late lines are kept whatever their delay, so there is no watermark and
-    the state keeps every (meter, hour) seen.
+    the state keeps every (meter, hour) seen.  :func:`read_hourly_load` gives
+    the current table.
     """
     v = valid_lines(stream)
     clean = F.col("is_anomaly") == 0
@@ -133,7 +160,25 @@ def hourly_load(stream: DataFrame, table_dir: str, checkpoint: str) -> Streaming
         mean_double(F.col("_s"), F.col("_n")).alias("avg_wattage"),
         F.col("anomaly_count").cast("long"),
     )
-    return _start(out, checkpoint, batch_folder_sink(table_dir))
+    return _start(out, checkpoint, current_rows_sink(table_dir, ["device_id", "window_start"], "window_start"))
+
+
+HOURLY_LOAD = StructType(
+    [
+        StructField("device_id", StringType()),
+        StructField("window_start", TimestampNTZType()),
+        StructField("window_end", TimestampNTZType()),
+        StructField("line_count", LongType()),
+        StructField("clean_lines", LongType()),
+        StructField("avg_wattage", DoubleType()),
+        StructField("anomaly_count", LongType()),
+    ]
+)
+
+
+def read_hourly_load(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each meter's hours as they stand after the last finished batch."""
+    return releases.read_table(spark, table_dir, "current", HOURLY_LOAD)
 
 
 def anomaly_by_week(stream: DataFrame, table_dir: str, checkpoint: str) -> StreamingQuery:
@@ -302,43 +347,50 @@ def high_load_alerts(
     """Alerts for runs of at least ``min_lines`` clean lines above ``watts``.
 
     Runs follow reading time, not arrival, so a late line can extend or
-    split a run.  Each batch appends its valid lines to the line history
-    (``lines/batch_id=<id>``).  For every meter with new clean lines it
-    finds the cut: the last clean low line before the earliest new one.
-    Runs that start before the cut cannot change; the meter's runs from
-    the cut on are found again over the
-    history from the cut, and replace the old ones in a new alert version.
-    For lines that arrive roughly in time order the recomputed span is
-    short, whatever the length of the history.
+    split a run.  For every meter with new clean lines each batch finds the
+    cut: the last clean low line before the earliest new one.  Runs that start
+    before the cut cannot change; those from the cut on are found again and
+    replace the old ones in a new alert version.
+
+    Each batch adds its clean lines to the line history, by day, and the last
+    low line of every meter and day to a much smaller table.  The cut's day
+    comes from that table, so only the history from that day on is read.
     """
     v = valid_lines(stream)
     out_dir = out_dir.rstrip("/")
+    is_low = ~F.coalesce(F.col("wattage") > F.lit(watts), F.lit(False))
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The batch and its per-meter cuts feed several jobs below; keep them
-        # for the duration of this batch instead of re-parsing the files.
-        batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{out_dir}/lines/batch_id={batch_id}")
-        history = (
-            spark.read.parquet(f"{out_dir}/lines")
-            .where((F.col("batch_id") <= batch_id) & (F.col("is_anomaly") == 0))
-            .select(*schemas.READING_COLUMNS)
-        )
-        earliest = (
-            batch.where(F.col("is_anomaly") == 0).groupBy("device_id").agg(F.min("timestamp").alias("_tmin"))
-        )
-        is_low = ~F.coalesce(F.col("wattage") > F.lit(watts), F.lit(False))
-        cuts = (
-            history.join(earliest, "device_id", "inner")
-            .where(is_low & (F.col("timestamp") < F.col("_tmin")))
-            .groupBy("device_id")
-            .agg(F.max("timestamp").alias("_cut"))
-        )
-        scope = earliest.join(cuts, "device_id", "left").select("device_id", "_cut").persist()
-        affected = history.join(scope, "device_id", "inner").where(
-            F.col("_cut").isNull() | (F.col("timestamp") >= F.col("_cut"))
-        ).select(*schemas.READING_COLUMNS)
+        with sinks.stored(batch.where("is_anomaly = 0").withColumn("day", cal.calendar_date("timestamp")), "alert_lines") as new:
+            _revise(spark, new, batch_id)
+
+    def _so_far(spark: SparkSession, name: str, batch_id: int) -> DataFrame:
+        return spark.read.parquet(f"{out_dir}/{name}").where(F.col("batch_id") <= batch_id)
+
+    def _revise(spark: SparkSession, new: DataFrame, batch_id: int) -> None:
+        if new.isEmpty():
+            return
+        new.write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/lines/batch_id={batch_id}")
+        days = new.groupBy("device_id", "day").agg(F.max(F.when(is_low, F.col("timestamp"))).alias("last_low"))
+        days.write.mode("overwrite").parquet(f"{out_dir}/days/batch_id={batch_id}")
+
+        earliest = new.groupBy("device_id").agg(F.min("timestamp").alias("_tmin"))
+        before = _so_far(spark, "days", batch_id).join(earliest, "device_id").where(F.col("day") <= F.to_date("_tmin"))
+        earlier_low = F.when(F.col("day") < F.to_date("_tmin"), F.col("last_low"))
+        # Without an earlier day that has a low line, the meter's history counts from its first day.
+        start = F.coalesce(F.to_date(F.max(earlier_low)), F.min("day")).alias("_day")
+        starts = before.groupBy("device_id", "_tmin").agg(start)
+        with sinks.stored(starts, "alert_starts") as starts:
+            first_day = starts.agg(F.min("_day")).first()[0]
+            history = _so_far(spark, "lines", batch_id).where(F.col("day") >= F.lit(first_day)).join(starts, "device_id").where("day >= _day")
+            low = history.where(is_low & (F.col("timestamp") < F.col("_tmin")))
+            cuts = low.groupBy("device_id").agg(F.max("timestamp").alias("_cut"))
+            with sinks.stored(starts.join(cuts, "device_id", "left").select("device_id", "_cut"), "alert_cuts") as scope:
+                _replace_alerts(spark, history.select(*schemas.READING_COLUMNS), scope, batch_id)
+
+    def _replace_alerts(spark: SparkSession, history: DataFrame, scope: DataFrame, batch_id: int) -> None:
+        affected = history.join(scope, "device_id").where("_cut IS NULL OR timestamp >= _cut").select(*schemas.READING_COLUMNS)
         found = run_ops.whole_runs(affected, watts).withColumnsRenamed({"readings": "line_count", "peak": "max_wattage"})
         fresh = found.where(F.col("line_count") >= min_lines).select(*ALERT_COLUMNS)
         previous = sinks.read_latest(spark, f"{out_dir}/alerts", _alert_schema(), before=batch_id)
@@ -349,8 +401,6 @@ def high_load_alerts(
             ).select(*ALERT_COLUMNS)
             fresh = untouched.unionByName(kept).unionByName(fresh)
         sinks.write_version(fresh, f"{out_dir}/alerts", batch_id)
-        scope.unpersist()
-        batch.unpersist()
 
     return _start(v, checkpoint, revise, mode="append")
 
@@ -368,7 +418,8 @@ def _alert_schema():
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.read_latest(spark, f"{out_dir.rstrip('/')}/alerts", _alert_schema())
+    found = sinks.read_latest(spark, f"{out_dir.rstrip('/')}/alerts", _alert_schema())
+    return sinks.empty_frame(spark, _alert_schema()) if found is None else found
 
 
 # Final results of the streams stated in plain SQL (DuckDB dialect) over

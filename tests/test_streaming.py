@@ -73,7 +73,8 @@ def test_hourly_load_and_weekly_rate_equal_batch(spark, scratch):
     land(spark, landing, "f2", [("2024-01-10 10:30:00", "M1", "500", "0"), ("2024-01-01 10:30:00", "M1", "500", "0")])
     run(jobs.hourly_load(jobs.landed_lines_stream(spark, f"{landing}/*/*.parquet", 1), f"{scratch}/h", f"{scratch}/hc"))
     hourly = {(r["window_start"]): (r["line_count"], r["clean_lines"], r["avg_wattage"], r["anomaly_count"])
-              for r in jobs.read_updates(spark, f"{scratch}/h", ["device_id", "window_start"]).collect()}
+              for r in jobs.read_hourly_load(spark, f"{scratch}/h").collect()}
+    assert len(hourly) == 2
     assert hourly[dt.datetime(2024, 1, 10, 10)] == (3, 2, 750.0, 1)
     run(jobs.anomaly_by_week(jobs.landed_lines_stream(spark, f"{landing}/*/*.parquet"), f"{scratch}/w", f"{scratch}/wc"))
     weekly = sorted(tuple(r) for r in jobs.read_updates(spark, f"{scratch}/w", ["iso_year", "iso_week"]).collect())
