@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A right side of at most this many rows and bytes of text is sent to every task.
+#: A right side of at most this many rows, and bytes of texts and arrays, is sent to every task.
 BROADCAST_ROWS = 50_000
 BROADCAST_BYTES = 32 << 20
 #: No task gets much more than one part in this many of the rows because of their key.
@@ -14,8 +14,9 @@ SHARES = 1000
 
 def is_small(df: DataFrame) -> bool:
     """Whether ``df`` may be broadcast; looks at ``BROADCAST_ROWS`` rows at most."""
-    text = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields if f.dataType.typeName() == "string"]
-    size = sum(text, F.lit(0)).cast("long")
+    sizes = {"string": F.octet_length, "binary": F.octet_length, "array": lambda name: 8 * F.size(name)}
+    long = [F.coalesce(sizes[kind](f.name), F.lit(0)) for f in df.schema.fields if (kind := f.dataType.typeName()) in sizes]
+    size = sum(long, F.lit(0)).cast("long")
     rows, size = df.limit(BROADCAST_ROWS + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
     return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
 
