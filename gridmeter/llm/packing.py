@@ -5,8 +5,8 @@ of open sequences per residual gap becomes smallest.  That keeps the gaps
 spread out, so that a later document finds one it fills exactly.  Longer
 documents go first, and short ones then close what is left open.
 
-Pieces are dealt into groups of about ``group_rows`` by a hash of their key,
-and each group is packed by one task.  A group leaves at most a few sequences
+Pieces are dealt into groups of about ``group_rows`` by a hash of their place in
+the stored table, so ids may repeat or be null, and each group is packed by one task.  A group leaves at most a few sequences
 partly filled.
 
 Cases: a null or empty text is one piece that holds the end token alone.
@@ -106,7 +106,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_rows: int = 1 << 14) ->
         return rows.drop_columns(["sequence_id", "offset"]).append_column("sequence_id", pa.array(first + sequence)).append_column("offset", pa.array(offset))
 
     dealt = pieces.withColumns(
-        {"sequence_id": F.shiftleft(F.expr(f"pmod(xxhash64(doc_id, piece), {groups})"), 32), "offset": F.lit(0).cast("long")}
+        {"sequence_id": F.shiftleft(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)), 32), "offset": F.lit(0).cast("long")}
     )
     return dealt.groupBy("sequence_id").applyInArrow(pack, dealt.schema)
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from gridmeter.llm.cells import into_cells, whole_cells
 from gridmeter.llm.components import connected_components
 from gridmeter.llm.wordhash import hash_words, mix, text_blocks
+from gridmeter.operators.spread import spread_join
 from gridmeter.session import run_location
 
 WORDS = 5
@@ -265,6 +266,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     more = cell_links(spark.read.parquet(f"{place}/grouped"), percent, sets)
     groups = connected_components(links.union(more)).withColumnRenamed("node", "head")
 
-    named = sketches.join(heads.select("digest", F.col("doc_id").alias("head")), "digest", "left").join(groups, "head", "left")
-    component = F.coalesce("component_id", "head", "doc_id")
-    return named.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+    component = F.coalesce("component_id", "head")
+    named = heads.select("digest", F.col("doc_id").alias("head")).join(groups, "head", "left").select("digest", component.alias("component_id"))
+    named.write.parquet(f"{place}/named")
+    # A text may have any number of copies.
+    found = spread_join(sketches.select("doc_id", "n_shingles", "digest"), spark.read.parquet(f"{place}/named"), ["digest"], "left")
+    component = F.coalesce("component_id", "doc_id")
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))

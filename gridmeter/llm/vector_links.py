@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from gridmeter.llm.cells import into_cells, whole_cells
 from gridmeter.llm.components import connected_components
+from gridmeter.operators.spread import spread_join
 from gridmeter.session import run_location
 
 TABLES, WIDTH, STEP = 32, 14, 3.0
@@ -134,9 +135,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id",
     heads = heads.select("node", "copies").join(counts, "node", "left").join(groups, "node", "left")
     heads.select("node", "copies", "links", "component_id").write.parquet(f"{place}/groups")
 
-    # Each vector finds its representative again by its own value.
+    # Each vector finds its representative again by its own value, of which there may be any number of copies.
     named = every.where("embedding is not null").groupBy("embedding").agg(F.min("vec_id").alias("node"))
-    named = every.join(named, "embedding", "left").join(spark.read.parquet(f"{place}/groups"), "node", "left")
+    named.join(spark.read.parquet(f"{place}/groups"), "node", "left").write.parquet(f"{place}/named")
+    named = spread_join(every, spark.read.parquet(f"{place}/named"), ["embedding"], "left")
     component = F.coalesce("component_id", "node", "vec_id")
     return named.select(
         "vec_id",

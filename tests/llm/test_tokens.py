@@ -124,6 +124,13 @@ def test_packing_fills_sequences_without_gaps(spark, docs):
     assert max(placed.values()) <= 64 and len(placed) == -(-sum(lengths) // 64)
 
 
+def test_documents_without_ids_are_packed_in_many_groups(spark):
+    place = f"{tempfile.mkdtemp()}/pieces"
+    spark.range(4000).selectExpr("cast(null as long) AS doc_id", "0 AS piece", "id % 30 + 1 AS length").write.parquet(place)
+    rows = packing.pack_pieces(spark.read.parquet(place), 64, group_rows=100).selectExpr("sequence_id >> 32 AS part").groupBy("part").count().collect()
+    assert len(rows) == 40 and max(r["count"] for r in rows) < 200
+
+
 def test_empty_table(spark, docs):
     none = docs.limit(0)
     assert trie_bpe.encode_texts(none).count() == token_counts.token_counts(none).count() == packing.pack_documents(none).count() == 0
