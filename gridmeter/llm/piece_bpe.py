@@ -34,7 +34,7 @@ from gridmeter.llm.wordtable import vocabulary
 
 BLANK = "▁"
 #: Distinct parts, and pairs of neighbours, held before the tables start anew.
-MAX_PARTS = 1 << 18
+MAX_PARTS = 1 << 19
 MAX_PAIRS = 1 << 20
 #: Longer parts are encoded each time instead of being held.
 MAX_HELD = 64

@@ -33,6 +33,8 @@ from gridmeter.llm.wordhash import text_blocks
 from gridmeter.llm.wordtable import BLOCK_CHARS, WordTable, safe_parts, vocabulary
 from gridmeter.session import run_location
 
+#: Bytes of text aligned at once; bounds memory at about 150 bytes each.
+BLOCK_BYTES = 1 << 18
 #: Pairs of ids that make up this share of all links are sent to every task: at most 1 / LEAST_SHARE rows.
 LEAST_SHARE = 4e-6
 
@@ -136,7 +138,7 @@ def align_tokens(
     def build(batches):
         aligner = _shared_aligner(vocabulary(tokenizer_a), vocabulary(tokenizer_b))
         for batch in batches:
-            for rows, texts in text_blocks(batch, 1):
+            for rows, texts in text_blocks(batch, 1, BLOCK_BYTES):
                 found = aligner(texts) if len(texts) > 1 else aligner.long_text(texts[0])
                 yield pa.RecordBatch.from_arrays([batch.column(0)[rows], *found.columns], ["doc_id", *COLUMNS])
 

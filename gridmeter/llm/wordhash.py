@@ -77,13 +77,13 @@ def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes) if hashes else np.empty(0, np.uint64), counts
 
 
-def text_blocks(batch: pa.RecordBatch, column: int) -> Iterator[tuple[slice, list[bytes]]]:
-    """Rows of a batch whose texts hold about ``BLOCK_BYTES`` together, null as empty."""
+def text_blocks(batch: pa.RecordBatch, column: int, limit: int = BLOCK_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
+    """Rows of a batch whose texts hold about ``limit`` bytes together, null as empty."""
     texts = pc.fill_null(batch.column(column), "").cast(pa.binary())
     sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(texts):
         before = sizes[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(sizes, before + BLOCK_BYTES, side="right")))
+        end = max(start + 1, int(np.searchsorted(sizes, before + limit, side="right")))
         yield slice(start, end), texts[start:end].to_pylist()
         start = end
