@@ -33,8 +33,9 @@ from gridmeter.llm.wordhash import text_blocks
 from gridmeter.llm.wordtable import vocabulary
 
 BLANK = "▁"
-#: Distinct parts, and pairs of neighbours, held before the tables start anew.
-MAX_PARTS = 1 << 19
+#: Distinct parts held before a new table is begun; the table before it is kept for parts that come back.
+MAX_PARTS = 1 << 17
+#: Pairs of neighbours held before their table starts anew.
 MAX_PAIRS = 1 << 20
 #: Longer parts are encoded each time instead of being held.
 MAX_HELD = 64
@@ -80,6 +81,7 @@ class PieceEncoder:
         self.shorter = {i: self._next_shorter(i) for i in text_ids}
         self.apart: dict[tuple[int, int], bool] = {}
         self.held: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
         """The pieces that merging leaves of a short text: best score first, then the leftmost."""
@@ -148,16 +150,18 @@ class PieceEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, without begin and end."""
-        held = self.held
-        if len(held) > MAX_PARTS:
-            held.clear()
+        if len(self.held) > MAX_PARTS:
+            self.held, self.before = {}, self.held
+        held, before = self.held, self.before
         if len(self.apart) > MAX_PAIRS:
             self.apart.clear()
         out = []
         for part in self.parts.findall(self.model.normalize(text)):
             ids = held.get(part)
             if ids is None:
-                ids = np.array(self.encode_part(part), "<u4").tobytes()
+                ids = before.get(part)
+                if ids is None:
+                    ids = np.array(self.encode_part(part), "<u4").tobytes()
                 if len(part) <= MAX_HELD:
                     held[part] = ids
             out.append(ids)
