@@ -43,24 +43,53 @@ def test_tree_paths_become_rules():
     assert quality_rules.tree_rules(tree, ["x", "y"]) == [(a,), (a, ("x", "<=", 2.0)), (a, ("x", ">", 2.0)), (b,)]
 
 
-@pytest.mark.parametrize(("head", "least_share"), [(1000, 1e-6), (2, 1e-6), (1000, 0.2), (2, 1.0)])
-def test_backoff_scores_match_brute_force(spark, monkeypatch, head, least_share):
-    monkeypatch.setattr(backoff_scores, "HEAD", head)
-    monkeypatch.setattr(backoff_scores, "LEAST_SHARE", least_share)
-    texts = ["The cat sat", "the cat ran the cat sat", "a dog ran", "", None, "dog", "the  CAT\nsat", "emu egg", "emu egg"]
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    words = [(t or "").lower().split() for t in texts]
-    total = sum(map(len, words))
-    one, two = Counter(w for x in words for w in x), Counter(p for x in words for p in zip(x, x[1:]))
-    share = lambda w: max(one[w] - 1, 1) / total
-    pair = lambda a, b: (two[a, b] - 1) / one[a] if two[a, b] > 1 else 0.4 * share(b)
-    got = {r["doc_id"]: r for r in backoff_scores.backoff_scores(docs).collect()}
-    assert len(got) == len(texts)
-    for i, x in enumerate(words):
-        assert got[i]["n_words"] == len(x)
-        if x:
-            mean = (math.log(share(x[0])) + sum(math.log(pair(*p)) for p in zip(x, x[1:]))) / len(x)
-            assert got[i]["score"] == pytest.approx(mean)
-        else:
-            assert got[i]["score"] is None
+TEXTS = ["The cat sat", "the cat ran the cat sat", "a dog ran", "", None, "dog", "the  CAT\nsat", "emu egg", "emu egg", "a cat ran the cat sat on"]
+
+
+def by_brute_force(texts, corpus, order, own):
+    """Number of words and mean log score of each text, word by word."""
+    split = lambda t: (t or "").lower().split()
+    seen = Counter(tuple(w[i : i + k]) for w in map(split, corpus) for k in range(1, order + 1) for i in range(len(w) - k + 1))
+    total = sum(len(split(t)) for t in corpus)
+
+    def score(gram):
+        others = seen[gram] - own
+        if len(gram) == 1:
+            return max(others, 1) / total
+        return others / seen[gram[:-1]] if others > 0 else 0.4 * score(gram[1:])
+
+    for words in map(split, texts):
+        logs = [math.log(score(tuple(words[max(0, i - order + 1) : i + 1]))) for i in range(len(words))]
+        yield len(words), pytest.approx(sum(logs) / len(logs)) if logs else None
+
+
+def scores(found):
+    return [(r["n_words"], r["score"]) for r in found.orderBy("doc_id").collect()]
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
+@pytest.mark.parametrize("block_bytes", [1 << 21, 12])
+def test_backoff_scores_match_brute_force(spark, monkeypatch, order, block_bytes):
+    # Blocks of 12 bytes cut the longer texts between words.
+    monkeypatch.setattr(backoff_scores, "BLOCK_BYTES", block_bytes)
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    assert scores(backoff_scores.backoff_scores(docs, order=order)) == list(by_brute_force(TEXTS, TEXTS, order, 1))
+    others = ["the cat sat on a dog", "zebra", "dog ran the cat", None]
+    new = spark.createDataFrame(list(enumerate(others)), "doc_id long, text string")
+    counts = backoff_scores.ngram_counts(docs, order)
+    assert scores(backoff_scores.backoff_scores(new, counts, order)) == list(by_brute_force(others, TEXTS, order, 0))
+
+
+def test_backoff_scores_of_odd_tables(spark):
+    rows = [(1, "a b", 5), (1, "a b", 6), (None, "a", 7), (None, " ", 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_words int")
+    found = {r["doc_id"]: r["n_words"] for r in backoff_scores.backoff_scores(docs).collect()}
+    assert found == {1: 4, None: 1}
     assert backoff_scores.backoff_scores(docs.limit(0)).count() == 0
+
+
+def test_ngrams_are_shuffled_once(spark):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    found = backoff_scores.backoff_scores(docs)
+    found.collect()
+    assert "ReusedExchange" in found._jdf.queryExecution().toString()
