@@ -7,12 +7,13 @@ over its words, so odd text scores low.
 
 Texts are stored in blocks of about ``BLOCK_BYTES``.  Each block counts its own
 n-grams of every length up to ``order``, so a frequent one is sent once for each
-block and not for each occurrence.  They are spread by hash, counted, and joined
-with their counts, which return to the blocks and are summed per document there.
-The n-gram without words counts all words.
+block and not for each occurrence.  They are dealt to parts by hash.  Each part of
+the stored table of counts is joined with the n-grams dealt to it, and the counts
+return to the blocks, where scores are summed per document.  The number of parts
+follows the size of the corpus.  The n-gram without words counts all words.
 
 A corpus is scored by its own counts with each occurrence taken off its own count,
-or by the ``ngram_counts`` of another corpus, which can be written and reread.
+or by the ``count_ngrams`` of another corpus.
 
 Cases: texts without words have 0 words and a null score.  A text's first word
 is scored by its share of all words, and an unknown word as if it occurred once.
@@ -23,6 +24,7 @@ Texts longer than a block are cut between words and keep their context.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +38,42 @@ BACKOFF = 0.4
 #: Longest n-gram, in words.
 ORDER = 2
 BLOCK_BYTES = 1 << 21
+#: Text whose n-grams make up one part of the table of counts.
+PART_BYTES = 1 << 23
 #: Key of the n-gram without words.
 NOTHING = np.int64(0)
 
 BLOCK_COLUMNS = "ids array<long>, sizes array<long>, lead int, text binary"
 
 
+@dataclass
+class NgramCounts:
+    """Occurrences of every n-gram of up to ``order`` words.
+
+    ``table`` has the columns ``part``, ``keys`` and ``times``: the hashes of one
+    part in order, and the count of each, both packed.
+    """
+
+    table: DataFrame
+    order: int
+    parts: int
+
+
+def planes(values: np.ndarray) -> bytes:
+    """64-bit integers as eight runs of bytes, which compress well where neighbours are alike."""
+    return np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def from_planes(packed: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(8, -1).T).view("<i8").ravel() for x in packed.to_pylist()]
+
+
+def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each key; keys in order have their parts in order."""
+    high = (keys.view(np.uint64) ^ np.uint64(1 << 63)) >> np.uint64(32)
+    return ((high * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
+
+
 def _pieces(text: bytes, context: int) -> Iterator[tuple[int, bytes]]:
     """Parts of a long text that end between words, each after the ``context`` words before it and their number."""
     at, lead = 0, []
@@ -67,16 +99,15 @@ def store_blocks(docs: DataFrame, place: str, order: int, id_col: str, text_col:
                     parts = parts or [(ids[rows], [0], 0, b"")]
                 else:
                     parts = [(ids[rows], [len(t) for t in texts], 0, b"".join(texts))]
-                for part in parts:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([x], t) for x, t in zip(part, types)], ["ids", "sizes", "lead", "text"]
-                    )
+                for *part, text in parts:
+                    values = [*part, pa.compress(text, "zstd", asbytes=True)]
+                    yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(values, types)], ["ids", "sizes", "lead", "text"])
 
     types = [pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(), pa.binary()]
     texts = docs.select(F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("doc_id"))
     blocks = texts.mapInArrow(block, BLOCK_COLUMNS).withColumn("block", F.monotonically_increasing_id())
     # Small row groups: a reader holds a whole one.
-    blocks.write.option("parquet.block.size", 8 * BLOCK_BYTES).option("compression", "zstd").parquet(place)
+    blocks.write.option("parquet.block.size", 8 * BLOCK_BYTES).parquet(place)
     return docs.sparkSession.read.parquet(place)
 
 
@@ -85,6 +116,7 @@ class Grams:
 
     def __init__(self, sizes: list[int], lead: int, text: bytes, order: int):
         ends = np.cumsum(sizes).tolist()
+        text = pa.decompress(text, ends[-1], "zstd", asbytes=True) if ends[-1] else b""
         words, self.counts = hash_words([text[e - s : e] for s, e in zip(sizes, ends)])
         first = np.repeat(np.cumsum(self.counts) - self.counts, self.counts)
         #: Number of words before each word in its text.
@@ -111,53 +143,73 @@ class Grams:
         return np.insert(found, at, NOTHING), np.insert(n, at, self.own.sum())
 
 
-def block_ngrams(blocks: DataFrame, order: int) -> DataFrame:
-    """``block, key, n``: how often each n-gram occurs in each block, spread by the n-gram's hash."""
+def block_ngrams(blocks: DataFrame, order: int, parts: int) -> DataFrame:
+    """``part, block, keys, n``: how often each n-gram occurs in each block, by the n-gram's part."""
 
-    def count(batches):
+    def deal(batches):
         for batch in batches:
             for block, sizes, lead, text in zip(*batch.columns):
                 keys, n = Grams(sizes.as_py(), lead.as_py(), text.as_py(), order).counted()
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block.as_py())), pa.array(keys), pa.array(n)], ["block", "key", "n"])
+                found, starts = np.unique(part_of(keys, parts), return_index=True)
+                slices = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(keys)])]
+                packed = [[planes(x[s]) for s in slices] for x in (keys, n)]
+                numbers = [pa.array(found), pa.array(np.full(len(found), block.as_py()))]
+                yield pa.RecordBatch.from_arrays([*numbers, *[pa.array(x, pa.binary()) for x in packed]], ["part", "block", "keys", "n"])
+
+    return blocks.select("block", "sizes", "lead", "text").mapInArrow(deal, "part long, block long, keys binary, n binary")
+
+
+def _count(ngrams: DataFrame, place: str) -> DataFrame:
+    """Add up each part's n-grams over all blocks, and store the table."""
+
+    def count(rows: pa.Table) -> pa.Table:
+        keys, at = np.unique(np.concatenate(from_planes(rows["keys"])), return_inverse=True)
+        times = np.bincount(at, np.concatenate(from_planes(rows["n"])), len(keys))
+        return pa.table({"part": rows["part"][:1], "keys": [planes(keys)], "times": [planes(times)]})
 
-    found = blocks.select("block", "sizes", "lead", "text").mapInArrow(count, "block long, key long, n long")
-    # Nothing is null.  Spark would infer so for one side of a join only, and then not share this shuffle.
-    return found.where("n is not null and key is not null").repartition("key")
+    ngrams.groupBy("part").applyInArrow(count, "part long, keys binary, times binary").write.parquet(place)
+    return ngrams.sparkSession.read.parquet(place)
 
 
-def ngram_counts(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``key, times``: occurrences of every n-gram of up to ``order`` words, by its hash."""
+def _parts(blocks: DataFrame) -> int:
+    size = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0] or 0
+    return 1 + size // PART_BYTES
+
+
+def count_ngrams(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id", text_col: str = "text") -> NgramCounts:
+    """Count the n-grams of a corpus, to score other documents by."""
     place = run_location(docs.sparkSession, "ngram_counts")
-    ngrams = block_ngrams(store_blocks(docs, place, order, id_col, text_col), order)
-    return ngrams.groupBy("key").agg(F.sum("n").alias("times"))
+    blocks = store_blocks(docs, f"{place}/blocks", order, id_col, text_col)
+    parts = _parts(blocks)
+    return NgramCounts(_count(block_ngrams(blocks, order, parts), f"{place}/counts"), order, parts)
 
 
 def backoff_scores(
-    docs: DataFrame, counts: DataFrame | None = None, order: int = ORDER, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, counts: NgramCounts | None = None, order: int = ORDER, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``doc_id, n_words, score`` of every document.
-
-    ``counts`` are the ``ngram_counts`` of another corpus, taken with the same
-    ``order``; without them the documents are scored by each other.
-    """
-    blocks = store_blocks(docs, run_location(docs.sparkSession, "backoff_scores"), order, id_col, text_col)
-    ngrams = block_ngrams(blocks, order)
-    if counts is None:
-        # A block knows its own counts, so only n-grams of several blocks need an answer.  Both sides of
-        # the join read the same columns, so that Spark spreads the n-grams once.
-        shared = ngrams.groupBy("key").agg(F.sum("n").alias("times"), F.count("block").alias("blocks")).where("blocks > 1")
-        answers = ngrams.join(shared, "key").select("block", "key", (F.col("times") - F.col("n")).alias("times")).where("times > 0")
-    else:
-        answers = ngrams.select("block", "key").join(counts, "key").select("block", "key", "times")
+    """``doc_id, n_words, score`` of every document, by ``counts`` or else by each other."""
+    place = run_location(docs.sparkSession, "backoff_scores")
+    order = counts.order if counts else order
+    blocks = store_blocks(docs, f"{place}/blocks", order, id_col, text_col)
+    ngrams = block_ngrams(blocks, order, counts.parts if counts else _parts(blocks))
+    table = counts.table if counts else _count(ngrams, f"{place}/counts")
     # An occurrence in the counted corpus doesn't speak for itself.
     itself = int(counts is None)
 
+    def look_up(ngrams: pa.Table, counted: pa.Table) -> pa.Table:
+        """The count of each n-gram of one part, in the order in which its block sent them."""
+        keys, times = (np.concatenate([*from_planes(counted[c]), [0]]).astype(np.int64) for c in ("keys", "times"))
+        found = []
+        for wanted in from_planes(ngrams["keys"]):
+            at = np.searchsorted(keys[:-1], wanted)
+            found.append(planes(np.where(keys[at] == wanted, times[at], 0)))
+        return pa.table({"block": ngrams["block"], "part": ngrams["part"], "times": pa.array(found, pa.binary())})
+
     def score(answers: pa.Table, block: pa.Table) -> pa.Table:
         ids, sizes, lead, text = (block[c][0].as_py() for c in ("ids", "sizes", "lead", "text"))
         grams = Grams(sizes, lead, text, order)
-        keys, times = grams.counted()
-        times *= itself
-        times[np.searchsorted(keys, answers["key"].to_numpy())] += answers["times"].to_numpy()
+        keys, _ = grams.counted()
+        times = np.concatenate(from_planes(answers.sort_by("part")["times"]))
 
         def count(wanted: np.ndarray) -> np.ndarray:
             return times[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)]
@@ -179,6 +231,8 @@ def backoff_scores(
             }
         )
 
+    answers = ngrams.select("part", "block", "keys").groupBy("part").cogroup(table.groupBy("part"))
+    answers = answers.applyInArrow(look_up, "block long, part long, times binary").where("block is not null")
     scored = answers.groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(score, "doc_id long, n_words long, total double")
     summed = scored.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
     return summed.select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("score"))

@@ -72,12 +72,13 @@ def scores(found):
 def test_backoff_scores_match_brute_force(spark, monkeypatch, order, block_bytes):
     # Blocks of 12 bytes cut the longer texts between words.
     monkeypatch.setattr(backoff_scores, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(backoff_scores, "PART_BYTES", 4 * block_bytes)
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     assert scores(backoff_scores.backoff_scores(docs, order=order)) == list(by_brute_force(TEXTS, TEXTS, order, 1))
     others = ["the cat sat on a dog", "zebra", "dog ran the cat", None]
     new = spark.createDataFrame(list(enumerate(others)), "doc_id long, text string")
-    counts = backoff_scores.ngram_counts(docs, order)
-    assert scores(backoff_scores.backoff_scores(new, counts, order)) == list(by_brute_force(others, TEXTS, order, 0))
+    counts = backoff_scores.count_ngrams(docs, order)
+    assert scores(backoff_scores.backoff_scores(new, counts)) == list(by_brute_force(others, TEXTS, order, 0))
 
 
 def test_backoff_scores_of_odd_tables(spark):
@@ -86,10 +87,3 @@ def test_backoff_scores_of_odd_tables(spark):
     found = {r["doc_id"]: r["n_words"] for r in backoff_scores.backoff_scores(docs).collect()}
     assert found == {1: 4, None: 1}
     assert backoff_scores.backoff_scores(docs.limit(0)).count() == 0
-
-
-def test_ngrams_are_shuffled_once(spark):
-    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
-    found = backoff_scores.backoff_scores(docs)
-    found.collect()
-    assert "ReusedExchange" in found._jdf.queryExecution().toString()
