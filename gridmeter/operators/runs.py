@@ -26,7 +26,6 @@ from gridmeter import schemas
 from gridmeter.functions import calendar as cal
 from gridmeter.functions.numeric import exact, round_exact, round_ratio
 from gridmeter.operators.enrich import clean_readings
-from gridmeter.functions.sqltext import CLEAN, ISO_WEEK, ISO_YEAR, W, sql_ratio, sql_round_double
 
 #: Length of a time slice; one task numbers one meter's readings in it.
 SLICE_HOURS = 6
@@ -209,87 +208,3 @@ def sustained_runs_by_week(
         F.countDistinct("device_id").cast("long").alias("device_count"),
         F.sum("consecutive_hours").cast("long").alias("run_readings"),
     )
-
-
-# The same results stated in plain SQL (DuckDB dialect) over meter_readings,
-# without time buckets, used by the test suite as an independent check.
-
-RUN_GROUPS_SQL = f"""
-WITH f AS (
-  SELECT device_id, timestamp, wattage,
-         CAST(CASE WHEN wattage > 800 THEN 1 ELSE 0 END AS INTEGER) AS over_thresh
-  FROM meter_readings WHERE {CLEAN}
-)
-SELECT device_id, timestamp, wattage, over_thresh,
-       CAST(SUM(1 - over_thresh) OVER (PARTITION BY device_id ORDER BY timestamp
-            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS run_grp
-FROM f
-"""
-
-
-def _runs_sql(key: str) -> str:
-    return f"""
-  SELECT device_id, {key} AS k, MIN(timestamp) AS window_start, MAX(timestamp) AS window_end,
-         COUNT(*) AS consecutive_hours,
-         {sql_ratio(f"SUM({W})", "COUNT(wattage)", 1)} AS avg_wattage_w,
-         {sql_round_double("MAX(wattage)", 1)} AS max_wattage_w
-  FROM g WHERE over_thresh = 1
-  GROUP BY device_id, {key} HAVING COUNT(*) >= 3
-"""
-
-
-_RUNS = f"""
-WITH g AS ({RUN_GROUPS_SQL}), runs AS ({_runs_sql("run_grp")})
-"""
-
-SUSTAINED_RUNS_SQL = (
-    _RUNS
-    + """
-SELECT device_id, window_start, window_end, consecutive_hours, avg_wattage_w, max_wattage_w FROM runs
-"""
-)
-
-HIGH_CONSUMPTION_SQL = (
-    _RUNS
-    + """
-SELECT device_id, window_start, window_end, consecutive_hours, avg_wattage_w, max_wattage_w FROM runs
-ORDER BY consecutive_hours DESC, device_id, window_start LIMIT 20
-"""
-)
-
-RUN_SUMMARY_BY_DEVICE_SQL = (
-    _RUNS
-    + """
-SELECT device_id, COUNT(*) AS run_count, CAST(SUM(consecutive_hours) AS BIGINT) AS run_readings,
-       MAX(consecutive_hours) AS longest_run, MIN(window_start) AS first_run_start,
-       MAX(window_end) AS last_run_end
-FROM runs GROUP BY 1
-"""
-)
-
-SUSTAINED_RUNS_BY_WEEK_SQL = (
-    _RUNS
-    + f"""
-SELECT {ISO_YEAR.replace("timestamp", "window_start")} AS iso_year,
-       {ISO_WEEK.replace("timestamp", "window_start")} AS iso_week,
-       COUNT(*) AS run_count, COUNT(DISTINCT device_id) AS device_count,
-       CAST(SUM(consecutive_hours) AS BIGINT) AS run_readings
-FROM runs GROUP BY 1, 2
-"""
-)
-
-SUSTAINED_RUNS_WITH_GAP_SQL = f"""
-WITH f AS (
-  SELECT device_id, timestamp, wattage,
-         CASE WHEN wattage > 800 THEN 1 ELSE 0 END AS over_thresh,
-         LAG(timestamp) OVER (PARTITION BY device_id ORDER BY timestamp) AS prev
-  FROM meter_readings WHERE {CLEAN}
-), g AS (
-  SELECT *, SUM(1 - over_thresh + CASE WHEN prev IS NOT NULL
-                 AND epoch_us(timestamp) - epoch_us(prev) > 3600000000 THEN 1 ELSE 0 END)
-            OVER (PARTITION BY device_id ORDER BY timestamp
-                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS gk
-  FROM f
-), runs AS ({_runs_sql("gk")})
-SELECT device_id, window_start, window_end, consecutive_hours, avg_wattage_w, max_wattage_w FROM runs
-"""

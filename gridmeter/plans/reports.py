@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmeter.operators import anomalies, approx, billing, enrich, hours, learn, profiles, quality, runs, summary
+from gridmeter.operators import anomalies, approx, billing, enrich, hours, learn, profiles, quality, runs, summary, usage
 from gridmeter.operators.devices import readings_with_devices
 from gridmeter.session import run_location
 from gridmeter.sources import tables
@@ -285,6 +285,18 @@ def hourly_energy_forecast(spark, data_dir):
     return hours.hourly_energy_forecast(_r(spark, data_dir), run_location(spark, "hourly_energy_forecast") + "/model")
 
 
+def monthly_invoices(spark, data_dir):
+    return usage.monthly_invoices(gap_filled_hourly_energy(spark, data_dir), _t(spark, data_dir), _d(spark, data_dir))
+
+
+def network_peak_shares(spark, data_dir):
+    return usage.network_peak_shares(gap_filled_hourly_energy(spark, data_dir))
+
+
+def peer_comparison(spark, data_dir):
+    return usage.peer_comparison(gap_filled_hourly_energy(spark, data_dir), _d(spark, data_dir))
+
+
 # Approximate aggregates
 
 

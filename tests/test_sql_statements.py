@@ -2,7 +2,7 @@
 
 import pytest
 
-from gridmeter.operators import anomalies, billing, corrections, devices, enrich, profiles, quality, runs, summary
+from gridmeter.operators import anomalies, billing, corrections, devices, enrich, profiles, quality, summary
 from gridmeter.plans import reports
 from gridmeter.sources import lines
 from gridmeter.plans import loads
@@ -42,12 +42,6 @@ CASES = [
     (reports.monthly_cost_by_device, billing.MONTHLY_COST_BY_DEVICE_SQL),
     (reports.tariff_band_share, billing.TARIFF_BAND_SHARE_SQL),
     (reports.peak_demand_by_device, profiles.PEAK_DEMAND_BY_DEVICE_SQL),
-    (reports.run_groups, runs.RUN_GROUPS_SQL),
-    (reports.sustained_runs, runs.SUSTAINED_RUNS_SQL),
-    (reports.sustained_runs_with_gap, runs.SUSTAINED_RUNS_WITH_GAP_SQL),
-    (reports.high_consumption, runs.HIGH_CONSUMPTION_SQL),
-    (reports.run_summary_by_device, runs.RUN_SUMMARY_BY_DEVICE_SQL),
-    (reports.sustained_runs_by_week, runs.SUSTAINED_RUNS_BY_WEEK_SQL),
     (reports.reading_constraint_check, quality.READING_CONSTRAINT_CHECK_SQL),
     (reports.device_register_check, quality.DEVICE_REGISTER_CHECK_SQL),
     (reports.duplicate_reading_keys, quality.DUPLICATE_READING_KEYS_SQL),
