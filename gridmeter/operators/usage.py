@@ -79,3 +79,36 @@ def peer_comparison(hours: DataFrame, devices: DataFrame) -> DataFrame:
         .join(typical, group)
         .select("device_id", *group, "daily_kwh", "peer_count", "typical_kwh", lower.alias("lower_pct"))
     )
+
+
+def consumption_shifts(hours: DataFrame, min_days: int = 14) -> DataFrame:
+    """The day from which each meter's use differs most from before, season aside.
+
+    Only whole days count.  A day's use is divided by that date's norm, the mean over
+    all meters of use relative to their own mean, so weather and holidays that
+    everyone shares don't look like a shift.  The chosen day splits a meter's days
+    into two sides, of at least ``min_days`` each, with the least squared deviation
+    from their own means; the earliest wins a tie.  A meter has one row per date
+    here, so its windows are bounded by the calendar.
+    """
+    meter = Window.partitionBy("device_id")
+    days = hours.groupBy("device_id", cal.calendar_date("hour_start").alias("date")).agg(F.count(F.lit(1)).alias("hours"), F.sum("energy_kwh").alias("kwh"))
+    relative = days.where("hours = 24").withColumn("mean", F.avg("kwh").over(meter)).where("mean > 0")
+    norms = relative.groupBy("date").agg(F.avg(F.col("kwh") / F.col("mean")).alias("norm")).where("norm > 0")
+    adjusted = relative.join(norms, "date").select("device_id", "date", (F.col("kwh") / F.col("norm")).alias("kwh"))
+
+    sides = {
+        "before": meter.orderBy("date").rowsBetween(Window.unboundedPreceding, -1),
+        "after": meter.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, Window.currentRow),
+    }
+    splits = adjusted
+    for side, rows in sides.items():
+        count = F.count("kwh").over(rows)
+        splits = splits.withColumns(
+            {f"{side}_days": count, f"{side}_kwh": F.avg("kwh").over(rows), f"{side}_deviation": count * F.var_pop("kwh").over(rows)}
+        )
+    possible = splits.where((F.col("before_days") >= min_days) & (F.col("after_days") >= min_days))
+    deviation = F.round(F.col("before_deviation") + F.col("after_deviation"), 6)
+    best = possible.groupBy("device_id").agg(F.min_by(F.struct("date", "before_kwh", "after_kwh"), F.struct(deviation, "date")).alias("best"))
+    change = F.when(F.col("best.before_kwh") != 0, 100 * (F.col("best.after_kwh") / F.col("best.before_kwh") - 1))
+    return best.select("device_id", F.col("best.date").alias("change_date"), "best.before_kwh", "best.after_kwh", change.alias("change_pct"))

@@ -18,6 +18,7 @@ from gridmeter import schemas
 from gridmeter.functions.sqltext import DOW, HOUR, ISO_WEEK, KWH
 from gridmeter.operators.corrections import bill_corrections
 from gridmeter.operators.enrich import enrich
+from gridmeter.operators.simulate import simulated_readings
 from gridmeter.operators.summary import table_counts
 from gridmeter.session import run_location
 from gridmeter.sources import lines as landed
@@ -330,6 +331,13 @@ def readings_csv_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.csv_ingest(spark, path)
 
 
+def simulated_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write half a year of made-up readings for the registered meters as sorted CSV files, and read them."""
+    path = run_location(spark, "simulated_readings")
+    sinks.csv_export(simulated_readings(tables.devices(spark, data_dir)), path)
+    return tables.csv_ingest(spark, path)
+
+
 def readings_month_partitioned_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_location(spark, "readings_month_partitioned_write")
     sinks.write_month_partitioned(tables.readings(spark, data_dir), path)

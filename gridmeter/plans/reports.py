@@ -297,6 +297,10 @@ def peer_comparison(spark, data_dir):
     return usage.peer_comparison(gap_filled_hourly_energy(spark, data_dir), _d(spark, data_dir))
 
 
+def consumption_shifts(spark, data_dir):
+    return usage.consumption_shifts(gap_filled_hourly_energy(spark, data_dir))
+
+
 # Approximate aggregates
 
 

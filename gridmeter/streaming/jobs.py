@@ -5,16 +5,16 @@ Result tables are written from ``foreachBatch`` so that a replayed batch leaves
 the same content, and each table is exactly-once even though ``foreachBatch``
 itself is at-least-once.  Aggregates run in update mode.  Small tables keep one
 folder per batch with the rows it changed, of which :func:`read_updates` takes
-the newest per key; the hourly table is merged day by day instead.
+the newest per key; the hourly and daily tables are merged day by day instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, DecimalType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from gridmeter import schemas
 from gridmeter.functions import calendar as cal
@@ -28,7 +28,8 @@ from gridmeter.sources.lines import VALID_LINES_SQL
 
 #: Files written for each day that a batch changes, at most.
 DAY_FILES = 8
-WATERMARK_DELAY = "48 hours 1 millisecond"
+#: How far a line's reading time may lie behind the newest one that landed before it.
+ALLOWED_DELAY_HOURS = 48
 
 
 def landed_lines_stream(spark: SparkSession, landing_glob: str, files_per_batch: int | None = None) -> DataFrame:
@@ -99,13 +100,19 @@ def current_rows_sink(table_dir: str, keys: list[str], time_col: str):
             if not days:
                 return
             kept = releases.read_table(spark, table_dir, "current", batch.schema, days).join(changed, keys, "left_anti")
-            slot = F.pmod(F.xxhash64(keys[0]), F.lit(DAY_FILES)).alias("slot")
-            rows = kept.unionByName(changed).select("*", day, slot).repartition("day", "slot").drop("slot")
-            releases.replace_parts(spark, table_dir, "current", rows, "day", days)
+            _replace_days(spark, table_dir, kept.unionByName(changed), time_col, days)
 
     return write
 
 
+def _replace_days(spark: SparkSession, table_dir: str, rows: DataFrame, time_col: str, days: list[str]) -> None:
+    """Replace the listed days of the current table, each with a few files that split its meters."""
+    day = F.date_format(time_col, "yyyy-MM-dd").alias("day")
+    slot = F.pmod(F.xxhash64("device_id"), F.lit(DAY_FILES)).alias("slot")
+    dealt = rows.select("*", day, slot).repartition("day", "slot").drop("slot")
+    releases.replace_parts(spark, table_dir, "current", dealt, "day", days)
+
+
 # Ingest
 
 
@@ -200,54 +207,93 @@ def anomaly_by_week(stream: DataFrame, table_dir: str, checkpoint: str) -> Strea
     return _start(out, checkpoint, batch_folder_sink(table_dir))
 
 
+DAILY_ENERGY = StructType(
+    [
+        StructField("device_id", StringType()),
+        StructField("date", DateType()),
+        StructField("line_count", LongType()),
+        StructField("kwh", WIDE),
+        # The two figures as they stood before the batch that last changed the day.
+        StructField("lines_before", LongType()),
+        StructField("kwh_before", WIDE),
+        StructField("batch_id", LongType()),
+    ]
+)
+NEWEST_READING = StructType([StructField("newest", TimestampNTZType())])
+
+
 def daily_energy_watermarked(stream: DataFrame, table_dir: str, checkpoint: str) -> StreamingQuery:
-    """Daily clean kWh per meter, dropping lines older than the 48-hour watermark.
-
-    The watermark follows the greatest reading time of valid lines (clean
-    or not) in earlier batches.  Spark's event time must be a TIMESTAMP, so
-    the wall-clock reading time is mapped one-to-one onto the instant with
-    the same digits in UTC (``event_time``); differences on it equal those
-    on the wall clock under any session zone.
-
-    The state is keyed by (meter, event time), so Spark's late-data rule
-    applies to each line's own time; a day window as the key would keep
-    late lines until the whole day closed.  Spark drops a line at or before
-    the watermark, so the delay carries one extra millisecond to keep a
-    line exactly 48 hours behind.  :func:`read_daily_energy` sums the kept
-    groups per day; state for times behind the watermark is dropped.
+    """Daily clean kWh per meter, without lines that land more than 48 hours behind.
+
+    Each export file has its own watermark: the greatest reading time of valid
+    lines, clean or not, in all files that landed before it, less 48 hours.  So
+    the result doesn't depend on how many files a batch holds.  A file is judged
+    whole, so its lines must land together, and batches must come in landing order.
+
+    Late lines go before anything is summed.  What is kept between batches is one
+    row for each meter and day, of which a batch rewrites only the days it adds
+    to, and the greatest reading time so far.
     """
-    v = valid_lines(stream).withColumn("event_time", F.timestamp_micros(cal.epoch_micros("timestamp")))
-    v = v.withWatermark("event_time", WATERMARK_DELAY)
-    # Clean lines are counted conditionally: a filter here would be pushed
-    # below the watermark, which must follow every valid line.
-    clean = F.col("is_anomaly") == 0
-    agg = v.groupBy("device_id", "event_time", cal.calendar_date("timestamp").alias("date")).agg(
-        F.count_if(clean).cast("long").alias("line_count"),
-        F.sum(F.when(clean, kwh_exact("wattage"))).cast(WIDE).alias("kwh"),
+
+    allowed = F.make_dt_interval(hours=F.lit(ALLOWED_DELAY_HOURS))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        with sinks.stored(batch, "daily_energy_lines") as lines:
+            files = lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"), F.max("timestamp").alias("newest"))
+            before = sinks.read_latest(spark, f"{table_dir}/newest", NEWEST_READING, before=batch_id)
+            if before is not None:
+                files = files.unionByName(before, allowMissingColumns=True)
+            # One row for each file of the batch, after the row of all earlier batches.
+            earlier = Window.orderBy(F.asc_nulls_first("landed_at"), "file_name").rowsBetween(Window.unboundedPreceding, -1)
+            marks = files.select("file_name", (F.max("newest").over(earlier) - allowed).alias("watermark"))
+            in_time = lines.join(marks, "file_name").where("is_anomaly = 0 and (watermark is null or timestamp >= watermark)")
+            added = in_time.groupBy("device_id", cal.calendar_date("timestamp").alias("date")).agg(
+                F.count(F.lit(1)).alias("line_count"), F.sum(kwh_exact("wattage")).cast(WIDE).alias("kwh")
+            )
+            with sinks.stored(added, "daily_energy_added") as added:
+                _add_to_days(spark, table_dir, added, batch_id)
+            sinks.write_version(files.agg(F.max("newest").alias("newest")), f"{table_dir}/newest", batch_id)
+
+    kept = ["file_name", "landed_at", "timestamp", "device_id", "wattage", "is_anomaly"]
+    return _start(valid_lines(stream).select(*kept), checkpoint, add, mode="append")
+
+
+def _add_to_days(spark: SparkSession, table_dir: str, added: DataFrame, batch_id: int) -> None:
+    """Add a batch's sums to the stored days; a replayed batch starts from the figures before it."""
+    # One row for each calendar day.
+    days = [str(r["date"]) for r in added.select("date").distinct().collect()]
+    if not days:
+        return
+    replayed = F.col("batch_id") == batch_id
+    old = releases.read_table(spark, table_dir, "current", DAILY_ENERGY, days).select(
+        "device_id",
+        "date",
+        F.when(replayed, F.col("lines_before")).otherwise(F.col("line_count")).alias("lines_before"),
+        F.when(replayed, F.col("kwh_before")).otherwise(F.col("kwh")).alias("kwh_before"),
     )
-    # Judge late lines against the watermark of all earlier batches, not the
-    # one before last (Spark's rule when several stateful operators may be
-    # chained; this query has one).  The stream copies the setting at start.
-    spark = stream.sparkSession
-    key = "spark.sql.streaming.statefulOperator.allowMultiple"
-    saved = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
-        return _start(agg, checkpoint, batch_folder_sink(table_dir))
-    finally:
-        if saved is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, saved)
+    both = old.unionByName(added, allowMissingColumns=True).groupBy("device_id", "date")
+    sums = both.agg(*[F.sum(name).alias(name) for name in ("lines_before", "kwh_before", "line_count", "kwh")])
+
+    def total(now: str, before: str):
+        return F.coalesce(F.col(now) + F.col(before), now, before).cast(DAILY_ENERGY[now].dataType).alias(now)
+
+    rows = sums.select(
+        "device_id",
+        "date",
+        total("line_count", "lines_before"),
+        total("kwh", "kwh_before"),
+        "lines_before",
+        "kwh_before",
+        F.lit(batch_id).cast("long").alias("batch_id"),
+    ).where("line_count > 0")
+    _replace_days(spark, table_dir, rows, "date", days)
 
 
 def read_daily_energy(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Daily clean kWh per meter from the watermarked stream's table."""
-    groups = read_updates(spark, table_dir, ["device_id", "event_time"]).where(F.col("line_count") > 0)
-    return groups.groupBy("device_id", "date").agg(
-        F.sum("line_count").cast("long").alias("line_count"),
-        to_double(F.sum("kwh")).alias("daily_kwh"),
-    )
+    """Daily clean kWh per meter as it stands after the last finished batch."""
+    found = releases.read_table(spark, table_dir, "current", DAILY_ENERGY)
+    return found.select("device_id", "date", "line_count", to_double(F.col("kwh")).alias("daily_kwh"))
 
 
 # Per-meter totals merged batch by batch

@@ -1,8 +1,11 @@
 """Streaming jobs on small landed files: restarts, late lines and the watermark."""
 
 import datetime as dt
+import os
 import time
 
+import pytest
+
 from gridmeter import schemas
 from gridmeter.streaming import jobs
 
@@ -56,15 +59,28 @@ def test_totals_survive_restart_without_double_counting(spark, scratch):
     assert step() == {"M1": (3, 2, 1.25), "M2": (1, 1, 0.1)}
 
 
-def test_watermark_drops_lines_older_than_48_hours(spark, scratch):
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_watermark_drops_lines_older_than_48_hours(spark, scratch, files_per_batch):
     landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+
+    def step():
+        run(jobs.daily_energy_watermarked(jobs.landed_lines_stream(spark, f"{landing}/*/*.parquet", files_per_batch), out, ck))
+        return {(r["device_id"], r["date"].isoformat()): (r["line_count"], r["daily_kwh"]) for r in jobs.read_daily_energy(spark, out).collect()}
+
     land(spark, landing, "f1", [("2024-01-10 00:00:00", "M1", "1000", "0")])
-    land(spark, landing, "f2", [("2024-01-07 23:00:00", "M1", "1000", "0"), ("2024-01-08 00:00:00", "M1", "2000", "0")])
+    land(spark, landing, "f2", [("2024-01-07 23:59:59.999999", "M1", "1000", "0"), ("2024-01-08 00:00:00", "M1", "2000", "0")])
+    # The flagged line moves the watermark on, though only for later files.
     land(spark, landing, "f3", [("2024-01-10 05:00:00", "M1", "1000", "1"), ("2024-01-08 01:00:00", "M1", "500", "0")])
-    run(jobs.daily_energy_watermarked(jobs.landed_lines_stream(spark, f"{landing}/*/*.parquet", 1), out, ck))
-    got = {(r["device_id"], r["date"].isoformat()): (r["line_count"], r["daily_kwh"])
-           for r in jobs.read_daily_energy(spark, out).collect()}
-    assert got == {("M1", "2024-01-10"): (1, 1.0), ("M1", "2024-01-08"): (2, 2.5)}
+    first = {("M1", "2024-01-10"): (1, 1.0), ("M1", "2024-01-08"): (2, 2.5)}
+    assert step() == first
+    land(spark, landing, "f4", [("2024-01-08 04:59:59", "M1", "1000", "0"), ("2024-01-08 05:00:00", "M1", "250", "0"), ("2024-01-10 07:00:00", "M2", "0", "0")])
+    second = {("M1", "2024-01-10"): (1, 1.0), ("M1", "2024-01-08"): (3, 2.75), ("M2", "2024-01-10"): (1, 0.0)}
+    assert step() == second
+    # A stop before Spark noted the last batch as done runs that batch again.
+    last = max(int(name) for name in os.listdir(f"{ck}/commits") if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{ck}/commits/{name}")
+    assert step() == second
 
 
 def test_hourly_load_and_weekly_rate_equal_batch(spark, scratch):

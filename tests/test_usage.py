@@ -1,6 +1,8 @@
 """Bills and comparisons from complete hours, by hand-worked rows and by laws over the given tables."""
 
 import datetime as dt
+import math
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +56,67 @@ def test_peers_share_type_and_household_size(spark):
     ]
 
 
+def days_of(spark, uses):
+    """Even hourly energy for each meter's daily uses, from 1 January on; None leaves out an hour of the day."""
+    start = dt.datetime(2024, 1, 1)
+    rows = [
+        (meter, start + dt.timedelta(days=day, hours=hour), (use or 24.0) / 24, 0)
+        for meter, daily in uses.items()
+        for day, use in enumerate(daily)
+        for hour in range(24 if use is not None else 23)
+    ]
+    return spark.createDataFrame(rows, HOURS)
+
+
+def test_shift_of_one_meter_among_steady_ones(spark):
+    # Everybody uses twice as much from the fifth day on; only "b" also halves its use on the seventh.
+    season = [1, 1, 1, 1, 2, 2, 2, 2, 2, 2]
+    steady = {f"m{i:03}": [24.0 * s for s in season] for i in range(60)}
+    uses = steady | {"b": [48.0 * s * (0.5 if day >= 6 else 1) for day, s in enumerate(season)], "short": [24.0] * 3}
+    found = {r["device_id"]: r for r in usage.consumption_shifts(days_of(spark, uses), min_days=2).collect()}
+    assert "short" not in found
+    assert found["b"]["change_date"] == dt.date(2024, 1, 7)
+    assert found["b"]["change_pct"] == pytest.approx(-50, abs=2)
+    assert abs(found["m000"]["change_pct"]) < 3
+
+
+def brute_force_shifts(rows, min_days):
+    """Every split of every meter, by the definition."""
+    days = {}
+    for r in rows:
+        days.setdefault(r["device_id"], {}).setdefault(r["hour_start"].date(), []).append(r["energy_kwh"])
+    uses = {m: {d: math.fsum(h) for d, h in by_day.items() if len(h) == 24} for m, by_day in days.items()}
+    means = {m: statistics.fmean(u.values()) for m, u in uses.items() if u}
+    means = {m: mean for m, mean in means.items() if mean > 0}
+    shares = {}
+    for m, mean in means.items():
+        for d, use in uses[m].items():
+            shares.setdefault(d, []).append(use / mean)
+    norms = {d: statistics.fmean(s) for d, s in shares.items()}
+    found = {}
+    for m in means:
+        series = sorted((d, use / norms[d]) for d, use in uses[m].items() if norms[d] > 0)
+        splits = []
+        for at in range(min_days, len(series) - min_days + 1):
+            sides = [[use for _, use in part] for part in (series[:at], series[at:])]
+            centres = [statistics.fmean(side) for side in sides]
+            spread = sum(math.fsum((use - c) ** 2 for use in side) for side, c in zip(sides, centres))
+            splits.append((round(spread, 6), series[at][0], *centres))
+        if splits:
+            found[m] = min(splits)[1:]
+    return found
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_shifts_equal_brute_force(spark, data_root, folder):
+    hours = reports.gap_filled_hourly_energy(spark, f"{data_root}/{folder}").collect()
+    expected = brute_force_shifts(hours, 14)
+    found = {r["device_id"]: (r["change_date"], r["before_kwh"], r["after_kwh"]) for r in reports.consumption_shifts(spark, f"{data_root}/{folder}").collect()}
+    assert found and found.keys() == expected.keys()
+    for meter, (date, before, after) in expected.items():
+        assert found[meter] == (date, pytest.approx(before), pytest.approx(after))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_shares_add_up_to_the_network(spark, data_root, folder):
     found = reports.network_peak_shares(spark, f"{data_root}/{folder}")
