@@ -26,8 +26,9 @@ from gridmeter.sources import lines as landed
 from gridmeter.sources import releases, sinks
 from gridmeter.sources.lines import VALID_LINES_SQL
 
-#: Files written for each day that a batch changes, at most.
-DAY_FILES = 8
+#: Files written for each day that a batch changes, at most: 24 rows for each meter need more than one.
+HOURLY_FILES = 8
+DAILY_FILES = 1
 #: How far a line's reading time may lie behind the newest one that landed before it.
 ALLOWED_DELAY_HOURS = 48
 
@@ -100,15 +101,15 @@ def current_rows_sink(table_dir: str, keys: list[str], time_col: str):
             if not days:
                 return
             kept = releases.read_table(spark, table_dir, "current", batch.schema, days).join(changed, keys, "left_anti")
-            _replace_days(spark, table_dir, kept.unionByName(changed), time_col, days)
+            _replace_days(spark, table_dir, kept.unionByName(changed), time_col, days, HOURLY_FILES)
 
     return write
 
 
-def _replace_days(spark: SparkSession, table_dir: str, rows: DataFrame, time_col: str, days: list[str]) -> None:
-    """Replace the listed days of the current table, each with a few files that split its meters."""
+def _replace_days(spark: SparkSession, table_dir: str, rows: DataFrame, time_col: str, days: list[str], files: int) -> None:
+    """Replace the listed days of the current table, each with up to ``files`` files that split its meters."""
     day = F.date_format(time_col, "yyyy-MM-dd").alias("day")
-    slot = F.pmod(F.xxhash64("device_id"), F.lit(DAY_FILES)).alias("slot")
+    slot = F.pmod(F.xxhash64("device_id"), F.lit(files)).alias("slot")
     dealt = rows.select("*", day, slot).repartition("day", "slot").drop("slot")
     releases.replace_parts(spark, table_dir, "current", dealt, "day", days)
 
@@ -287,7 +288,7 @@ def _add_to_days(spark: SparkSession, table_dir: str, added: DataFrame, batch_id
         "kwh_before",
         F.lit(batch_id).cast("long").alias("batch_id"),
     ).where("line_count > 0")
-    _replace_days(spark, table_dir, rows, "date", days)
+    _replace_days(spark, table_dir, rows, "date", days, DAILY_FILES)
 
 
 def read_daily_energy(spark: SparkSession, table_dir: str) -> DataFrame:
