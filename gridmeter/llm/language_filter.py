@@ -7,7 +7,9 @@ hold an n-gram.  A text goes to the language that holds most of its n-grams,
 after taking off the hits that a filter of that fill gives by chance.
 
 An n-gram is frequent if it makes up at least ``LEAST_SHARE`` of a language's
-n-grams.  That bounds each filter, whatever the size of the corpus.
+n-grams.  That bounds each filter, whatever the size of the corpus.  Languages that
+write with thousands of characters have few frequent n-grams, so a text's score is
+its share of held n-grams relative to the share that the language's own texts reach.
 
 Cases: a null text or one without a letter is ``und`` with score 0.  Ties go to
 the language that comes first by name.  Rows without text or language teach
@@ -29,6 +31,8 @@ from gridmeter.llm.wordtable import LETTER, TEXT_END, character_kinds, safe_part
 GRAM = 4
 #: At most 1 / LEAST_SHARE n-grams enter a language's filter.
 LEAST_SHARE = 2e-5
+#: Shares of held n-grams are never compared with less than this.
+LEAST_REACH = 0.1
 HASHES = 4
 #: Bits for each n-gram of the fullest language.
 BITS_PER_GRAM = 12
@@ -65,11 +69,15 @@ def _gram_blocks(texts: list[str | None]):
 
 @dataclass
 class LanguageFilters:
-    """The bit-sliced filters; ``slices[bit]`` holds one bit for each language."""
+    """The bit-sliced filters; ``slices[bit]`` holds one bit for each language.
+
+    ``reach`` is the share of n-grams that a new text of each language should find in its filter.
+    """
 
     languages: list[str]
     slices: np.ndarray
     chance: np.ndarray
+    reach: np.ndarray
 
     @staticmethod
     def places(grams: np.ndarray, bits: int) -> list[np.ndarray]:
@@ -77,7 +85,7 @@ class LanguageFilters:
         return [((grams + np.uint64(i) * step) % np.uint64(bits)).astype(np.int64) for i in range(HASHES)]
 
     @classmethod
-    def build(cls, grams: dict[str, np.ndarray]) -> LanguageFilters:
+    def build(cls, grams: dict[str, np.ndarray], reach: dict[str, float]) -> LanguageFilters:
         names = sorted(grams)
         bits = max([64, *(BITS_PER_GRAM * len(g) for g in grams.values())])
         slices = np.zeros((bits, (len(names) + 7) // 8), np.uint8)
@@ -85,10 +93,10 @@ class LanguageFilters:
             for at in cls.places(grams[name], bits):
                 slices[at, i // 8] |= np.uint8(1 << i % 8)
         fill = np.unpackbits(slices, axis=1, count=len(names), bitorder="little").mean(axis=0)
-        return cls(names, slices, fill**HASHES)
+        return cls(names, slices, fill**HASHES, np.array([max(LEAST_REACH, reach[name]) for name in names]))
 
     def decide(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """The language of each text and the corrected share of its n-grams that the language holds."""
+        """The language of each text and its score: the corrected share of held n-grams, relative to the language's reach."""
         hits, total = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         for numbers, grams in _gram_blocks(texts):
             held = np.bitwise_and.reduce([self.slices[at] for at in self.places(grams, len(self.slices))])
@@ -100,7 +108,7 @@ class LanguageFilters:
         share = (hits / np.maximum(total, 1)[:, None] - self.chance) / (1 - np.minimum(self.chance, 0.99))
         best = share.argmax(axis=1)
         names = [self.languages[b] if n else UNKNOWN for b, n in zip(best.tolist(), total.tolist())]
-        return names, np.where(total > 0, np.clip(share.max(axis=1), 0, 1), 0.0)
+        return names, np.where(total > 0, np.clip(share.max(axis=1) / self.reach[best], 0, 1), 0.0)
 
 
 def learn_filters(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageFilters:
@@ -122,11 +130,15 @@ def learn_filters(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     counts = known.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counts = counts.persist()
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= LEAST_SHARE * F.col("total")).select("lang", "gram").toArrow()
+    # An n-gram seen once would be new to the filter without the text it came from.
+    share = F.when(F.col("n") > 1, F.col("n") / F.col("total")).otherwise(0.0).alias("share")
+    frequent = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= LEAST_SHARE * F.col("total")).select("lang", "gram", share).toArrow()
     counts.unpersist()
     names = np.array(frequent["lang"].to_pylist(), object)
     grams = frequent["gram"].to_numpy().view(np.uint64)
-    return LanguageFilters.build({name: grams[names == name] for name in sorted(set(names))})
+    shares = frequent["share"].to_numpy()
+    rows = {name: names == name for name in sorted(set(names))}
+    return LanguageFilters.build({name: grams[at] for name, at in rows.items()}, {name: float(shares[at].sum()) for name, at in rows.items()})
 
 
 def identify(

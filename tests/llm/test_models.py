@@ -1,11 +1,13 @@
 """Learnt operators by held-out accuracy, and corpus scores against brute force."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import LEAST_LANGUAGE
 from gridmeter.llm import backoff_scores, language_filter, quality_rules
 
 
@@ -64,3 +66,21 @@ def test_backoff_scores_match_brute_force(spark, monkeypatch, head, least_share)
         else:
             assert got[i]["score"] is None
     assert backoff_scores.backoff_scores(docs.limit(0)).count() == 0
+
+
+def test_clean_texts_in_a_script_of_thousands_of_characters(spark):
+    # Made up for the test: sentences of words that are one or two of 3,000 ideographs, common ones more often.
+    chance = random.Random(7)
+    signs = [chr(0x4E00 + i) for i in range(3000)]
+    weights = [1 / (i + 3) for i in range(len(signs))]
+    words = ["".join(chance.choices(signs, weights, k=chance.choice([1, 2, 2]))) for _ in range(4000)]
+    often = [1 / (i + 3) for i in range(len(words))]
+    texts = ["".join(chance.choices(words, often, k=400)) for _ in range(400)]
+    english = "the meter was read again in the morning and the figures were sent to the office "
+    learnt = [(text, "zh") for text in texts[:350]] + [(english * 5, "en")] * 3
+    filters = language_filter.learn_filters(spark.createDataFrame(learnt, "text string, lang string"))
+    clean = language_filter.identify(spark.createDataFrame([(text,) for text in texts[350:]], "text string"), filters).collect()
+    assert all(r["lang_pred"] == "zh" and r["score"] >= LEAST_LANGUAGE for r in clean)
+    # Ideographs in no order that the language knows.
+    noise = ["".join(chance.choices(signs, k=700)) for _ in range(50)]
+    assert all(r["score"] < LEAST_LANGUAGE for r in language_filter.identify(spark.createDataFrame([(text,) for text in noise], "text string"), filters).collect())
