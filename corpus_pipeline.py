@@ -19,7 +19,7 @@ from gridmeter.session import run_location
 
 #: Documents scored below this go.
 LEAST_QUALITY = 0.3
-#: Share of a text's n-grams that its language must know.
+#: Share of a text's n-grams that its language must know, relative to what texts of that language reach.
 LEAST_LANGUAGE = 0.15
 
 
