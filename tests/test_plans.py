@@ -2,7 +2,7 @@
 
 from gridmeter.operators import billing, runs
 from gridmeter.plans import reports
-from gridmeter.sources import tables
+from gridmeter.sources import sinks, tables
 
 
 def plan(df):
@@ -46,3 +46,9 @@ def test_run_windows_are_partitioned_by_slice(spark, sf001):
     p = plan(runs.run_groups(tables.readings(spark, sf001)))
     assert "windowspecdefinition(device_id" in p
     assert "SinglePartition" not in p
+
+
+def test_csv_readings_are_parsed_without_python(spark, sf001, scratch):
+    sinks.csv_export(tables.readings(spark, sf001), f"{scratch}/csv")
+    p = plan(tables.csv_ingest(spark, f"{scratch}/csv"))
+    assert "FileScan csv" in p and "MapInArrow" not in p
