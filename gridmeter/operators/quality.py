@@ -197,23 +197,16 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
 def daily_completeness(readings: DataFrame) -> DataFrame:
     """Per meter and day: rows, clock hours reported and missing, flags and null wattage.
 
-    Rows are first summed per meter-hour (at most 24 per meter-day), then
-    per day.
+    The hours of a day are the bits of one number, so tasks hold one row for
+    each meter-day and not for each meter-hour.
     """
-    hourly = readings.groupBy(
-        "device_id",
-        cal.calendar_date("timestamp").alias("date"),
-        cal.hour_of_day("timestamp").alias("_hour"),
-    ).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_if(F.col("is_anomaly") == 1).alias("_anom"),
-        F.count_if(F.col("wattage").isNull()).alias("_nullw"),
-    )
-    daily = hourly.groupBy("device_id", "date").agg(
-        F.sum("_rows").cast("long").alias("row_count"),
-        F.count(F.lit(1)).cast("int").alias("hours_reported"),
-        F.sum("_anom").cast("long").alias("anomaly_rows"),
-        F.sum("_nullw").cast("long").alias("null_wattage_rows"),
+    # Readings without a time share one hour.
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.coalesce(cal.hour_of_day("timestamp"), F.lit(24)))
+    daily = readings.groupBy("device_id", cal.calendar_date("timestamp").alias("date")).agg(
+        F.count(F.lit(1)).cast("long").alias("row_count"),
+        F.bit_count(F.bit_or(hour_bit)).cast("int").alias("hours_reported"),
+        F.count_if(F.col("is_anomaly") == 1).cast("long").alias("anomaly_rows"),
+        F.count_if(F.col("wattage").isNull()).cast("long").alias("null_wattage_rows"),
     )
     return daily.select(
         "device_id",

@@ -48,6 +48,10 @@ def test_run_windows_are_partitioned_by_slice(spark, sf001):
     assert "SinglePartition" not in p
 
 
+def test_completeness_holds_one_group_for_each_meter_day(spark, sf001):
+    assert plan(reports.daily_completeness(spark, sf001)).count("Exchange hashpartitioning") == 1
+
+
 def test_csv_readings_are_parsed_without_python(spark, sf001, scratch):
     sinks.csv_export(tables.readings(spark, sf001), f"{scratch}/csv")
     p = plan(tables.csv_ingest(spark, f"{scratch}/csv"))
