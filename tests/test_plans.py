@@ -1,5 +1,7 @@
 """Physical-plan checks: pushdown, join strategies, one top-k, no Python."""
 
+import re
+
 from gridmeter.operators import billing, runs
 from gridmeter.plans import reports
 from gridmeter.sources import sinks, tables
@@ -52,6 +54,11 @@ def test_completeness_holds_one_group_for_each_meter_day(spark, sf001):
     assert plan(reports.daily_completeness(spark, sf001)).count("Exchange hashpartitioning") == 1
 
 
+def test_daily_bills_hold_one_group_for_each_meter_day(spark, sf001):
+    p = plan(reports.daily_cost_by_device(spark, sf001))
+    assert len(re.findall(r"Exchange hashpartitioning\(device_id", p)) == 1
+
+
 def test_csv_readings_are_parsed_without_python(spark, sf001, scratch):
     sinks.csv_export(tables.readings(spark, sf001), f"{scratch}/csv")
     p = plan(tables.csv_ingest(spark, f"{scratch}/csv"))
