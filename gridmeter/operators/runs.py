@@ -17,6 +17,7 @@ slice, however many readings it holds.
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +31,8 @@ from gridmeter.operators.enrich import clean_readings
 #: Length of a time slice; one task numbers one meter's readings in it.
 SLICE_HOURS = 6
 HOUR_MICROS = 3_600_000_000
+#: Readings that one task puts in order, about; their sorting and grouping takes some 500 bytes each.
+TASK_ROWS = 1_000_000
 
 
 def _micros(hours) -> int:
@@ -38,16 +41,22 @@ def _micros(hours) -> int:
     return int(round(float(hours) * HOUR_MICROS))
 
 
-def _sliced(readings: DataFrame, watts: float, slice_hours: float) -> DataFrame:
-    """Clean rows with their high-load flag and the start of their time slice."""
+def _tasks(readings: DataFrame) -> int:
+    """Number of tasks that keeps each at about ``TASK_ROWS`` readings, however well they compress."""
+    return max(readings.sparkSession.sparkContext.defaultParallelism, math.ceil(readings.count() / TASK_ROWS))
+
+
+def _sliced(readings: DataFrame, watts: float, slice_hours: float, tasks: int) -> DataFrame:
+    """Clean rows with their high-load flag and the start of their time slice, dealt to tasks by slice."""
     at = cal.epoch_micros("timestamp")
-    return clean_readings(readings).select(
+    rows = clean_readings(readings).select(
         "device_id",
         "timestamp",
         "wattage",
         F.when(F.col("wattage") > F.lit(watts), 1).otherwise(0).cast("int").alias("over_thresh"),
         (at - F.pmod(at, F.lit(_micros(slice_hours)))).alias("_slice"),
     )
+    return rows.repartition(tasks, "device_id", "_slice")
 
 
 def _earlier_slices(*keys: str):
@@ -58,7 +67,7 @@ def run_groups(
     readings: DataFrame, watts: float = schemas.THRESHOLD_WATTS, slice_hours: float = SLICE_HOURS
 ) -> DataFrame:
     """Each clean reading with its high-load flag and run group."""
-    rows = _sliced(readings, watts, slice_hours)
+    rows = _sliced(readings, watts, slice_hours, _tasks(readings))
     low = (1 - F.col("over_thresh")).cast("long")
     lows = rows.groupBy("device_id", "_slice").agg(F.sum(low).alias("_lows"))
     earlier = F.coalesce(F.sum("_lows").over(_earlier_slices("device_id")), F.lit(0))
@@ -82,7 +91,8 @@ def whole_runs(readings: DataFrame, watts: float, max_gap=None, slice_hours: flo
     """
     in_slice = Window.partitionBy("device_id", "_slice")
     in_order = in_slice.orderBy("timestamp")
-    rows = _sliced(readings, watts, slice_hours)
+    tasks = _tasks(readings)
+    rows = _sliced(readings, watts, slice_hours, tasks)
     breaks = (1 - F.col("over_thresh")).cast("long")
     if max_gap is not None:
         at = cal.epoch_micros("timestamp")
@@ -109,7 +119,7 @@ def whole_runs(readings: DataFrame, watts: float, max_gap=None, slice_hours: flo
     )
     # Only pieces that touch a slice's edge can go on in another slice; the others stay in seats of their own.
     inner = (piece > 0) & (piece < F.col("_all"))
-    pieces = pieces.withColumn("_seat", F.when(inner, F.col("_slice")))
+    pieces = pieces.withColumn("_seat", F.when(inner, F.col("_slice"))).repartition(tasks, "device_id", "_seat")
     earlier = _earlier_slices("device_id", "_seat")
     offset = F.coalesce(F.sum(F.when(F.col("_speaks"), F.col("_all"))).over(earlier), F.lit(0))
     if max_gap is not None:

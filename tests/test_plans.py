@@ -2,9 +2,12 @@
 
 import re
 
-from gridmeter.operators import billing, runs
+from pyspark.sql import functions as F
+
+from gridmeter.operators import billing, learn, quality, runs, spread
 from gridmeter.plans import reports
 from gridmeter.sources import sinks, tables
+from tests import fixture_rows as fx
 
 
 def plan(df):
@@ -50,16 +53,32 @@ def test_run_windows_are_partitioned_by_slice(spark, sf001):
     assert "SinglePartition" not in p
 
 
-def test_completeness_holds_one_group_for_each_meter_day(spark, sf001):
-    assert plan(reports.daily_completeness(spark, sf001)).count("Exchange hashpartitioning") == 1
+def hourly_readings(spark, days=30):
+    """Made-up hourly readings of three meters, one in fifty of them a flagged spike."""
+    row, spike = F.col("id"), F.col("id") % 50 == 7
+    watts = F.when(spike, 9000.0).otherwise(300.0 + 10 * (row % 83))
+    time = F.lit("2024-01-05 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(hours=F.floor(row / 3).cast("int"))
+    made = {"timestamp": time, "device_id": F.concat(F.lit("KILN-"), row % 3), "voltage": F.lit(250.0), "current": watts / 250, "wattage": watts, "is_anomaly": spike.cast("int")}
+    return spark.range(72 * days).select([c.alias(name) for name, c in made.items()])
+
+
+def test_run_tasks_grow_with_the_readings(spark, monkeypatch):
+    monkeypatch.setattr(runs, "TASK_ROWS", 10)
+    r = hourly_readings(spark)
+    for df in (runs.run_summary_by_device(r),):
+        assert len(re.findall(r"hashpartitioning\(device_id#\d+, _(?:slice|seat)#\d+L?, 216\)", plan(df))) == 2
+
+
+def test_completeness_holds_one_group_for_each_meter_day(spark):
+    assert plan(quality.daily_completeness(hourly_readings(spark))).count("Exchange hashpartitioning") == 1
 
 
-def test_daily_bills_hold_one_group_for_each_meter_day(spark, sf001):
-    p = plan(reports.daily_cost_by_device(spark, sf001))
+def test_daily_bills_hold_one_group_for_each_meter_day(spark):
+    p = plan(billing.daily_cost_by_device(hourly_readings(spark), fx.tariffs(spark)))
     assert len(re.findall(r"Exchange hashpartitioning\(device_id", p)) == 1
 
 
-def test_csv_readings_are_parsed_without_python(spark, sf001, scratch):
-    sinks.csv_export(tables.readings(spark, sf001), f"{scratch}/csv")
+def test_csv_readings_are_parsed_without_python(spark, scratch):
+    sinks.csv_export(hourly_readings(spark), f"{scratch}/csv")
     p = plan(tables.csv_ingest(spark, f"{scratch}/csv"))
     assert "FileScan csv" in p and "MapInArrow" not in p
