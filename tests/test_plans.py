@@ -65,7 +65,7 @@ def hourly_readings(spark, days=30):
 def test_run_tasks_grow_with_the_readings(spark, monkeypatch):
     monkeypatch.setattr(runs, "TASK_ROWS", 10)
     r = hourly_readings(spark)
-    for df in (runs.run_summary_by_device(r),):
+    for df in (runs.run_summary_by_device(r), runs.sustained_runs_by_week(r)):
         assert len(re.findall(r"hashpartitioning\(device_id#\d+, _(?:slice|seat)#\d+L?, 216\)", plan(df))) == 2
 
 
