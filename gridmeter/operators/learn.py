@@ -20,6 +20,7 @@ from gridmeter.functions import calendar as cal
 from gridmeter.functions.numeric import exact, mean_double
 from gridmeter.operators.enrich import clean_readings
 from gridmeter.operators.spread import spread_join
+from gridmeter.sources.sinks import stored
 
 HOLDOUT_PERCENT = 20
 # Spikes are several times a meter's usual load for the hour and dropouts
@@ -52,18 +53,25 @@ def device_baselines(train: DataFrame) -> tuple[DataFrame, DataFrame]:
     return hourly, overall
 
 
-def _features(rows: DataFrame, hourly: DataFrame, overall: DataFrame) -> DataFrame:
-    with_hour = rows.withColumn("hour_of_day", cal.hour_of_day("timestamp"))
-    joined = spread_join(spread_join(with_hour, hourly, ["device_id", "hour_of_day"], "left"), overall, ["device_id"], "left")
-    base_h = F.coalesce(F.col("hour_median"), F.col("device_median"), F.col("wattage"))
-    base_d = F.coalesce(F.col("device_median"), F.col("wattage"))
-    eps = F.lit(1.0)
-    ratio = F.col("wattage") / F.greatest(F.abs(base_h), eps)
+def _hourly_ratios(rows: DataFrame, hourly: DataFrame, overall: DataFrame) -> DataFrame:
+    """``rows`` with ``ratio_hour``, their wattage over the meter's typical one.
+
+    Both baselines are put into one row per meter, so that large inputs are
+    joined, and shuffled, once.
+    """
+    medians = [F.max(F.when(F.col("hour_of_day") == hour, F.col("hour_median"))) for hour in range(24)]
+    by_hour = hourly.groupBy("device_id").agg(F.array(*medians).alias("hour_medians"))
+    joined = spread_join(rows, overall.join(by_hour, "device_id", "left"), ["device_id"], "left")
+    base = F.coalesce(F.get("hour_medians", cal.hour_of_day("timestamp")), F.col("device_median"), F.col("wattage"))
+    ratio = F.col("wattage") / F.greatest(F.abs(base), F.lit(1.0))
+    return joined.select(*rows.columns, ratio.alias("ratio_hour"))
+
+
+def _features(rows: DataFrame) -> DataFrame:
+    ratio = F.col("ratio_hour")
     log_ratio = F.log(F.greatest(ratio, F.lit(1e-6)))
-    return joined.select(
+    return rows.select(
         "*",
-        ratio.alias("ratio_hour"),
-        (F.col("wattage") / F.greatest(F.abs(base_d), eps)).alias("ratio_device"),
         F.log1p(F.greatest(ratio, F.lit(0.0))).alias("log_ratio_hour"),
         F.greatest(log_ratio, F.lit(0.0)).alias("spike"),
         F.greatest(-log_ratio, F.lit(0.0)).alias("dip"),
@@ -73,12 +81,15 @@ def _features(rows: DataFrame, hourly: DataFrame, overall: DataFrame) -> DataFra
 def train_anomaly_model(train: DataFrame, hourly: DataFrame, overall: DataFrame) -> PipelineModel:
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     model = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50)
-    data = _features(train, hourly, overall).withColumn("label", F.col("is_anomaly").cast("double"))
-    return Pipeline(stages=[assembler, model]).fit(data)
+    rows = train.select("device_id", "timestamp", "wattage", F.col("is_anomaly").cast("double").alias("label"))
+    # Training reads its rows several times; two numbers a row are kept for it, so none is joined again.
+    with stored(_hourly_ratios(rows, hourly, overall).select("label", "ratio_hour"), "training_rows") as examples:
+        return Pipeline(stages=[assembler, model]).fit(_features(examples))
 
 
 def score_readings(model: PipelineModel, rows: DataFrame, hourly: DataFrame, overall: DataFrame) -> DataFrame:
-    scored = model.transform(_features(rows, hourly, overall))
+    rows = rows.select("device_id", "timestamp", "wattage", "is_anomaly")
+    scored = model.transform(_features(_hourly_ratios(rows, hourly, overall)))
     score = vector_to_array("probability")[1]
     return scored.select(
         "device_id",

@@ -78,6 +78,15 @@ def test_daily_bills_hold_one_group_for_each_meter_day(spark):
     assert len(re.findall(r"Exchange hashpartitioning\(device_id", p)) == 1
 
 
+def test_large_baselines_are_joined_once(spark, scratch, monkeypatch):
+    r = hourly_readings(spark)
+    few = learn.anomaly_classifier(r, scratch)
+    monkeypatch.setattr(spread, "BROADCAST_ROWS", 0)
+    many = learn.score_with_saved_model(r.where(learn.holdout_flag(42)), scratch)
+    assert len(re.findall(r"Join \[[^]]*_share#", plan(many))) == 1
+    assert few.count() > 0 and few.exceptAll(many).isEmpty() and many.exceptAll(few).isEmpty()
+
+
 def test_csv_readings_are_parsed_without_python(spark, scratch):
     sinks.csv_export(hourly_readings(spark), f"{scratch}/csv")
     p = plan(tables.csv_ingest(spark, f"{scratch}/csv"))
