@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmeter import schemas
-from gridmeter.functions import calendar as cal
 
 #: Readings that one task makes, about.
-TASK_ROWS = 2_000_000
+TASK_ROWS = 1_000_000
 ANOMALY_SHARE = 0.015
 
 
@@ -43,22 +42,25 @@ def daily_shape(hour: Column) -> Column:
 def simulated_readings(
     devices: DataFrame, start: dt.date = dt.date(2024, 1, 1), end: dt.date = dt.date(2024, 7, 1), seed: int = 42, base_watts: float = 500
 ) -> DataFrame:
-    """One reading for each registered meter and hour from ``start`` up to ``end``.
+    """One reading for each registered meter and hour from ``start`` up to ``end``, ordered by time, then meter.
 
+    Hours are put in order before any number is drawn, so that sorting moves keys only.
     Meters differ in size, use more at weekends, and flag about 1.5 % of their
     readings as anomalies, half of them spikes and half dropouts.
     """
     hours = (end - start).days * 24
     meters = devices.select("device_id").where("device_id is not null").distinct()
-    tasks = max(1, math.ceil(meters.count() * hours / TASK_ROWS))
+    tasks = max(devices.sparkSession.sparkContext.defaultParallelism, math.ceil(meters.count() * hours / TASK_ROWS))
     slots = meters.repartition(tasks, "device_id").select("device_id", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("slot"))
+    timed = slots.repartitionByRange(tasks, "slot", "device_id").sortWithinPartitions("slot", "device_id")
     first = F.lit(f"{start} 00:00:00").cast("timestamp_ntz")
-    timed = slots.withColumn("timestamp", first + F.make_dt_interval(hours=F.col("slot")))
+    hour = F.col("slot") % 24
+    weekend = (F.floor(F.col("slot") / 24) + start.weekday()) % 7 >= 5
 
     row = ("device_id", "slot")
     size = _between(0.7, 1.55, seed, F.lit("size"), "device_id")
-    weekend = F.when(cal.is_weekend("timestamp"), _between(1.15, 1.25, seed, F.lit("weekend"), *row)).otherwise(1.0)
-    mean = base_watts * size * weekend * daily_shape(cal.hour_of_day("timestamp"))
+    uplift = F.when(weekend, _between(1.15, 1.25, seed, F.lit("weekend"), *row)).otherwise(1.0)
+    mean = base_watts * size * uplift * daily_shape(hour)
     usual = F.greatest(F.lit(50.0), mean * (1 + 0.1 * _normal(seed, F.lit("load"), *row)))
     chance = _between(0, 1, seed, F.lit("anomaly"), *row)
     factor = (
@@ -67,7 +69,7 @@ def simulated_readings(
         .otherwise(1.0)
     )
     drawn = timed.select(
-        "timestamp",
+        (first + F.make_dt_interval(hours=F.col("slot"))).alias("timestamp"),
         "device_id",
         (230 + 2.5 * _normal(seed, F.lit("voltage"), *row)).alias("voltage"),
         (usual * factor).alias("wattage"),

@@ -334,7 +334,7 @@ def readings_csv_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def simulated_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write half a year of made-up readings for the registered meters as sorted CSV files, and read them."""
     path = run_location(spark, "simulated_readings")
-    sinks.csv_export(simulated_readings(tables.devices(spark, data_dir)), path)
+    sinks.write_csv(simulated_readings(tables.devices(spark, data_dir)), path)
     return tables.csv_ingest(spark, path)
 
 

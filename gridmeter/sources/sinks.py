@@ -43,9 +43,13 @@ def csv_export(readings: DataFrame, path: str) -> None:
     """
     fraction = F.expr("make_dt_interval(0, 0, 0, extract(SECOND FROM timestamp) % 1)")
     out = conform(readings, schemas.READINGS).withColumn("timestamp", F.col("timestamp") - fraction)
-    out = out.orderBy("timestamp", "device_id")
+    write_csv(out.orderBy("timestamp", "device_id"), path)
+
+
+def write_csv(readings: DataFrame, path: str) -> None:
+    """Headed CSV files of readings that are in order already and timed to the second, written as they come."""
     (
-        out.write.mode("overwrite")
+        readings.write.mode("overwrite")
         .option("header", True)
         .option("timestampNTZFormat", TIMESTAMP_TEXT)
         .option("nullValue", "")

@@ -1,6 +1,7 @@
 """Simulated readings keep to their stated sizes, shapes and shares."""
 
 import datetime as dt
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,18 @@ def test_loads_follow_the_daily_shape(spark, devices):
     found.unpersist()
 
 
+def test_only_keys_are_sorted(devices):
+    drawn, _, moved = simulated_readings(devices)._jdf.queryExecution().executedPlan().toString().partition("rangepartitioning")
+    assert "xxhash64" in drawn and moved and "xxhash64" not in moved
+
+
+def test_files_are_in_order(spark, devices, scratch):
+    devices.write.parquet(f"{scratch}/devices.parquet")
+    files = sorted(loads.simulated_readings_job(spark, scratch).inputFiles())
+    keys = [tuple(line.split(",")[:2]) for f in files for line in open(urlparse(f).path).read().splitlines()[1:]]
+    assert len(files) > 1 and len(keys) == 20 * 182 * 24 and keys == sorted(keys)
+
+
 def test_written_and_read_back(spark, data_root):
     found = loads.simulated_readings_job(spark, f"{data_root}/odd")
     meters = spark.read.parquet(f"{data_root}/odd/devices.parquet").select("device_id").distinct().count()
