@@ -196,6 +196,11 @@ def csv_refresh_with_rejects(spark: SparkSession, readings_csv: str, tariffs_csv
         filled = filled & F.col(field.name).isNotNull()
         if field.dataType.typeName() == "double":
             filled = filled & ~F.isnan(field.name)
+    # Text is parsed once: this pass writes the good readings and sets the refused ones apart.
+    schema = LOADED_TABLES["readings"][0]
+    checked = tables.conform(enrich(readings), schema).withColumn("refused", ~filled)
+    good, bad = releases.write_split(spark, out_dir, checked, "refused")
+    refused_readings = releases.read_folder(spark, out_dir, bad, schema)
 
     columns = schemas.DEVICES.fieldNames()
     rows = tables.csv_table(spark, devices_csv, schemas.DEVICES).groupBy(*columns).agg(F.count(F.lit(1)).alias("occurrences"))
@@ -207,15 +212,14 @@ def csv_refresh_with_rejects(spark: SparkSession, readings_csv: str, tariffs_csv
         row = F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
         return df.select(F.lit(table).alias("table_name"), row.alias("row_json"), occurrences.cast("long").alias("occurrences"))
 
-    rejects = refused(readings.where(~filled), "readings", schemas.READING_COLUMNS, F.lit(1))
+    rejects = refused(refused_readings, "readings", schemas.READING_COLUMNS, F.lit(1))
     rejects = rejects.unionByName(refused(refused_rows, "devices", columns, F.col("occurrences")))
     frames = {
-        "readings": enrich(readings.where(filled)),
         "tariff_rates": tables.csv_table(spark, tariffs_csv, schemas.TARIFFS),
         "devices": meters.where("variants = 1").select("row.*"),
     }
     frames = {name: tables.conform(df, LOADED_TABLES[name][0]) for name, df in frames.items()}
-    releases.replace_tables(spark, out_dir, {**frames, "rejects": rejects})
+    releases.replace_tables(spark, out_dir, {**frames, "rejects": rejects}, {"readings": good})
     kept = releases.read_table(spark, out_dir, "rejects", rejects.schema).groupBy("table_name").agg(F.sum("occurrences").alias("refused"))
     return loaded_totals(spark, out_dir).join(kept, "table_name", "left").select(
         "table_name", "row_count", F.coalesce("refused", F.lit(0)).cast("long").alias("rejected_count"), "control_total"

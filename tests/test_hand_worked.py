@@ -10,7 +10,7 @@ from gridmeter import schemas
 from gridmeter.operators import billing, hours
 from gridmeter.operators.corrections import bill_corrections
 from gridmeter.plans import jobs, loads
-from gridmeter.sources import lines, tables
+from gridmeter.sources import lines, sinks, tables
 from tests import fixture_rows as fx
 
 
@@ -110,6 +110,37 @@ def test_refused_csv_rows_are_kept_apart(spark, scratch):
     assert loads.loaded_table(spark, f"{scratch}/out", "devices").first()["location"] == ""
 
 
+def test_csv_refresh_parses_each_reading_once(spark, scratch, monkeypatch):
+    parsed, ingest = spark.sparkContext.accumulator(0), tables.csv_ingest
+
+    def counted(*args):
+        def count(batches):
+            for batch in batches:
+                parsed.add(batch.num_rows)
+                yield batch
+
+        return ingest(*args).mapInArrow(count, schemas.READINGS)
+
+    monkeypatch.setattr(tables, "csv_ingest", counted)
+    sinks.csv_export(fx.readings(spark), f"{scratch}/readings")
+    fx.tariffs(spark).write.csv(f"{scratch}/tariffs", header=True)
+    fx.devices(spark).write.csv(f"{scratch}/devices", header=True)
+    jobs.csv_refresh_with_rejects(spark, *[f"{scratch}/{n}" for n in ("readings", "tariffs", "devices")], f"{scratch}/out")
+    assert parsed.value == fx.readings(spark).count()
+
+
+def test_csv_refresh_without_any_good_reading(spark, scratch):
+    # Made up: the first load has a good reading, the second only one without a wattage.
+    head = "timestamp,device_id,voltage,current,wattage,is_anomaly\n"
+    fx.tariffs(spark).write.csv(f"{scratch}/tariffs", header=True)
+    fx.devices(spark).write.csv(f"{scratch}/devices", header=True)
+    for watts, good, bad in (("500", 1, 0), ("", 0, 1)):
+        Path(scratch, "r.csv").write_text(f"{head}2024-01-01 00:00:00,M1,230,1,{watts},0\n")
+        found = jobs.csv_refresh_with_rejects(spark, f"{scratch}/r.csv", f"{scratch}/tariffs", f"{scratch}/devices", f"{scratch}/out")
+        assert found.where("table_name = 'readings'").first()[:3] == ("readings", good, bad)
+        assert loads.loaded_table(spark, f"{scratch}/out", "readings").count() == good
+
+
 def test_bills_corrected_for_late_and_resent_lines(spark):
     def line(file, at, watts, landed, meter="M", flag="0"):
         return (file, 1, fx.ts(landed), at, meter, "230", "1", str(watts), flag)
